@@ -12,18 +12,7 @@ STATE_FIELDS = ("location", "status", "operator_id", "temperature", "bearing_wea
 
 
 def machine_state_writer(readings: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """A writer that upserts every batch into the table."""
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        upsert_machine_state(batch, table)
-        table.discard_superseded()
-
-    needed = readings.select("machine_id", "timestamp", *STATE_FIELDS)
-    return needed.writeStream.foreachBatch(upsert)
-
-
-def upsert_machine_state(readings: DataFrame, table: VersionedTable) -> None:
-    """Fold readings into the table by ``machine_id``.
+    """A writer that upserts every batch into the table by ``machine_id``.
 
     Each field is stored with the time of the reading it came from, and the greatest pair of time
     and value wins. So a late reading never overwrites a newer one, and a replay changes nothing.
@@ -41,14 +30,15 @@ def upsert_machine_state(readings: DataFrame, table: VersionedTable) -> None:
             for field in STATE_FIELDS
         ],
     )
-    if table.exists():
-        candidates = candidates.unionByName(table.read())
-    table.replace(
-        candidates.groupBy("machine_id").agg(
-            F.min("first_seen_at").alias("first_seen_at"),
-            *[F.max(column).alias(column) for column in ("last_seen_at", *STATE_FIELDS)],
-        )
-    )
+    table.create(candidates.schema)
+    earliest = F.min("first_seen_at").alias("first_seen_at")
+    latest = [F.max(column).alias(column) for column in ("last_seen_at", *STATE_FIELDS)]
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        table.replace(batch.unionByName(table.read()).groupBy("machine_id").agg(earliest, *latest))
+        table.discard_superseded()
+
+    return candidates.writeStream.foreachBatch(upsert)
 
 
 def read_machine_state(table: VersionedTable) -> DataFrame:
