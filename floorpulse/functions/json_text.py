@@ -1,10 +1,11 @@
-"""Strict checks and lossless edits of JSON text, on top of ``from_json``.
+"""Strict checks and lossless edits of JSON text, on top of Spark's JSON functions.
 
-``from_json`` stops at the end of the first value and ignores what follows. To prove that a text
-is exactly one value, a last member is added to it, named after the text's own digest. The text
-cannot contain that name, so the parser only reports it after accepting every character before.
+Spark's parser stops at the end of the first value and ignores what follows. To prove that a text
+is exactly one object, a last member with an unguessable name is added to it. The parser only
+reports that member after accepting every character before, and it converts none of the others.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,39 +13,63 @@ from pyspark.sql import functions as F
 
 from floorpulse.functions.evaluation import let
 
-_MEMBERS = "map<string,string>"
-_SPACE = r"[ \t\n\r]*+"
-_EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
-_LAST_BRACE = rf"\}}{_SPACE}\z"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_QUOTED = rf""""{_STRING_BODY}"|'(?:[^'\\]++|\\.)*+'"""
+SPACE = r"[ \t\n\r]*+"
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_EMPTY_OBJECT = rf"\A{SPACE}\{{{SPACE}\}}{SPACE}\z"
+_UP_TO_LAST_BRACE = rf"(?s)\A(.*)\}}{SPACE}\z"
+_QUOTED = rf"{STRING}|'(?:[^'\\]++|\\.)*+'"
+_VALID_STRING_BODY = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+'
+_VALID_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\d.eE+-])"
 _ESCAPED_I = f"\\u{ord('I'):04x}"
 _EDITABLE_DEPTH = 32
 
 
+def is_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object; bare NaN and infinities count as numbers."""
+    sealed = _continued(text, F.lit(f'"{_SEAL}":true}}'))
+    # Along with Infinity, the parser would take +INF, -INF and +Infinity. An escaped I means the
+    # same inside a string and is an error outside one.
+    escaped = F.replace(sealed, F.lit("+I"), F.lit(f"+{_ESCAPED_I}"))
+    escaped = F.replace(escaped, F.lit("-IN"), F.lit(f"-{_ESCAPED_I}N"))
+    return _reaches_seal(sealed, non_finite=False) | _reaches_seal(escaped, non_finite=True)
+
+
 def is_json(text: Column) -> Column:
-    """True when the text is exactly one JSON value; bare NaN and infinities count as numbers."""
+    """True when the text is exactly one JSON value of any kind."""
     wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.array_size(object_keys(wrapped)).eqNullSafe(1)
+    return is_object(wrapped) & (F.array_size(object_keys(wrapped)) == 1)
 
 
 def object_keys(text: Column) -> Column:
-    """The top-level keys in order, repeats included; null unless the text is exactly one object."""
-    return _strict_members(text)["key"]
+    """The top-level keys of an object in order, repeats included."""
+    # The first is several times faster, but gives up at a bare NaN or infinity.
+    return F.coalesce(F.json_object_keys(text), F.map_keys(leading_members(text)))
 
 
 def leading_members(text: Column) -> Column:
     """The members, as text, of the object that a text begins with; single quotes are allowed."""
-    return F.from_json(text, _MEMBERS)
+    return F.from_json(text, "map<string,string>")
+
+
+def shape_of(text: Column) -> Column:
+    """The text with ``"0"`` for its string values and ``0`` for its numbers.
+
+    Keys, types and validity stay as they are, so texts of one shape need only be parsed once.
+    """
+    kept = rf'(?:[^"\d-]++|{STRING}{SPACE}:)*+'
+    value = rf'(?<quote>"){_VALID_STRING_BODY}"|{_VALID_NUMBER}'
+    return F.regexp_replace(text, rf"\G({kept})(?:{value})", "$1${quote}0${quote}")
 
 
 def member_types(text: Column) -> Column:
-    """``(key_name, json_type)`` of each distinct top-level key; null unless exactly one object.
+    """``(key_name, json_type)`` of each distinct top-level key of an object.
 
     The parser hands every value over as text, so strings get a leading ``s`` first: then the
     first character tells ``"12"`` from ``12``.
     """
-    marked = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
+    marked = F.regexp_replace(text, f'"({STRING[1:]})', '"s$1')
 
     def describe(member: Column) -> Column:
         value = member["value"]
@@ -59,8 +84,8 @@ def member_types(text: Column) -> Column:
         name = F.substr(member["key"], F.lit(2))
         return F.struct(name.alias("key_name"), kind.alias("json_type"))
 
-    distinct = let(_strict_members(marked), lambda members: last_per_key(members, members["key"]))
-    return F.transform(distinct, describe)
+    members = F.map_entries(leading_members(marked))
+    return F.transform(let(members, lambda found: last_per_key(found, found["key"])), describe)
 
 
 def has_repeats(keys: Column) -> Column:
@@ -93,12 +118,10 @@ def drop_superseded(text: Column, keys: Column) -> Column:
     return F.when(has_repeats(keys), let(members, rebuild)).otherwise(text)
 
 
-def set_members(text: Column, keys: Column, values: dict[str, Column]) -> Column:
-    """An object's text with the given top-level members set and all others left as written."""
-    added = F.substr(to_json_object([value.alias(key) for key, value in values.items()]), F.lit(2))
-    separator = F.when(F.array_size(keys) > 0, ",").otherwise("")
-    extended = F.concat(F.regexp_replace(text, _LAST_BRACE, ""), separator, added)
-    return drop_superseded(extended, F.concat(keys, F.lit(list(values))))
+def append_members(text: Column, values: dict[str, Column]) -> Column:
+    """An object's text with further members at its end, even if it has their keys already."""
+    added = to_json_object([value.alias(key) for key, value in values.items()])
+    return _continued(text, F.substr(added, F.lit(2)))
 
 
 def to_json_object(fields: Sequence[Column | str]) -> Column:
@@ -106,25 +129,15 @@ def to_json_object(fields: Sequence[Column | str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _strict_members(text: Column) -> Column:
-    seal = F.md5(text)
-    # The parser also takes +INF, -INF and +Infinity for numbers. An escaped I means the same
-    # inside a string and is an error outside one.
-    escaped = F.replace(text, F.lit("+I"), F.lit(f"+{_ESCAPED_I}"))
-    escaped = F.replace(escaped, F.lit("-IN"), F.lit(f"-{_ESCAPED_I}N"))
+def _continued(text: Column, ending: Column) -> Column:
+    """An object's text with more members and a new closing brace in place of its own."""
+    separator = F.when(text.rlike(_EMPTY_OBJECT), "").otherwise(",")
+    return F.concat(F.regexp_extract(text, _UP_TO_LAST_BRACE, 1), separator, ending)
 
-    def parse(name: Column) -> Column:
-        sealed = F.regexp_replace(escaped, _LAST_BRACE, F.concat(F.lit(',"'), name, F.lit('":0}')))
-        parsed = F.map_entries(F.from_json(sealed, _MEMBERS, {"allowSingleQuotes": "false"}))
-        return let(
-            parsed,
-            lambda members: F.when(
-                F.try_element_at(members, F.lit(-1))["key"] == name,
-                F.slice(members, 1, F.array_size(members) - 1),
-            ),
-        )
 
-    return F.when(text.rlike(_EMPTY_OBJECT), F.array()).otherwise(let(seal, parse))
+def _reaches_seal(sealed: Column, non_finite: bool) -> Column:
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(non_finite).lower()}
+    return F.from_json(sealed, f"{_SEAL} boolean", options)[_SEAL].isNotNull()
 
 
 def _member_pattern() -> str:
@@ -132,4 +145,4 @@ def _member_pattern() -> str:
     nested = "(?!)"
     for _ in range(_EDITABLE_DEPTH):
         nested = rf"""[\[{{](?:[^"'\[\]{{}}]++|{_QUOTED}|{nested})*+[\]}}]"""
-    return rf"""\G{_SPACE}[{{,]((?:[^"'\[\]{{}},]++|{_QUOTED}|{nested})++)(?=[,}}])"""
+    return rf"""\G{SPACE}[{{,]((?:[^"'\[\]{{}},]++|{_QUOTED}|{nested})++)(?=[,}}])"""

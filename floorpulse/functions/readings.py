@@ -1,5 +1,6 @@
-"""Tests on the fields of a reading."""
+"""Expressions over the fields of a reading."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -37,3 +38,9 @@ def finite(field: str) -> Column:
 def has_error() -> Column:
     """True when the reading carries an error code, false when the code is null or empty."""
     return present("error_code") & (F.col("error_code") != "")
+
+
+def stacked(values: Mapping[str, Column]) -> Column:
+    """A generator of one row per entry, with its name and its value; alias it with two names."""
+    cells = [cell for name, value in values.items() for cell in (F.lit(name), value)]
+    return F.stack(F.lit(len(values)), *cells)

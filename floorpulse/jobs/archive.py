@@ -32,7 +32,9 @@ def expire(table: VersionedTable, keep_from: date) -> list[str]:
 def compact(table: VersionedTable, file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the days whose files are on average smaller than ``file_bytes``, and name them."""
     days = [
-        day for day, (files, size) in table.footprint().items() if files > math.ceil(size / file_bytes)
+        day
+        for day, (files, size) in table.footprint().items()
+        if files > math.ceil(size / file_bytes)
     ]
     if days:
         table.replace_days(table.read(days))
@@ -65,11 +67,13 @@ class KeyedArchive:
         """
         decoded = checkpointed(decode(records, keep=LOG_POSITION))
         set_aside = self.without_id.read()
-        unidentified = decoded.where(~present("record_id")).join(set_aside, list(LOG_POSITION), "left_anti")
-        self.without_id.append(unidentified.select(set_aside.columns))
+        unidentified = decoded.where(~present("record_id"))
+        unseen = unidentified.join(set_aside, list(LOG_POSITION), "left_anti")
+        self.without_id.append(unseen.select(set_aside.columns))
 
         incoming = _candidates(decoded, from_log=True)
-        contested = self.readings.read().join(incoming.select("record_id").distinct(), "record_id", "left_semi")
+        ids = incoming.select("record_id").distinct()
+        contested = self.readings.read().join(ids, "record_id", "left_semi")
         days = self.readings.days_of(incoming.unionByName(contested, allowMissingColumns=True))
         if days:
             versions = incoming.unionByName(self.readings.read(days), allowMissingColumns=True)

@@ -20,7 +20,9 @@ from floorpulse.sources.storage import checkpointed
 from floorpulse.sources.versioned import VersionedTable
 
 
-def committed_positions(commits: DataFrame, group_id: str, topic: str = READINGS_TOPIC) -> DataFrame:
+def committed_positions(
+    commits: DataFrame, group_id: str, topic: str = READINGS_TOPIC
+) -> DataFrame:
     """Where a consumer group last stood in each partition of a topic."""
     own = of_topic(commits, topic).where(F.col("group_id") == group_id)
     return latest_commits(own).select("log_partition", "next_offset")

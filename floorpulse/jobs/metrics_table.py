@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from floorpulse.functions.epochs import utc_day
 from floorpulse.functions.readings import present
 from floorpulse.operators.decode import decode
-from floorpulse.operators.metrics import METRIC_FIELDS, METRIC_KEYS, combined_metrics, window_metrics
+from floorpulse.operators.metrics import (
+    METRIC_FIELDS,
+    METRIC_KEYS,
+    combined_metrics,
+    window_metrics,
+)
 from floorpulse.operators.skew import without_keys
 from floorpulse.schema import LOG_POSITION, WINDOW_SECONDS
 from floorpulse.sources.versioned import VersionedTable
@@ -31,7 +36,8 @@ class MetricsTable:
     ):
         self.window_seconds = window_seconds
         self.keys = tuple(keys)
-        self.windows = VersionedTable(spark, f"{path}/windows", utc_day(F.unix_seconds("window_start")))
+        day = utc_day(F.unix_seconds("window_start"))
+        self.windows = VersionedTable(spark, f"{path}/windows", day)
         self._merged = VersionedTable(spark, f"{path}/merged-records")
 
     def read(self) -> DataFrame:
@@ -43,7 +49,8 @@ class MetricsTable:
 
         Unlike in a stream, no reading is late and no window stays open.
         """
-        self.windows.replace_days(self._metrics(readings).withColumn("added_records", F.lit(0).cast("long")))
+        metrics = self._metrics(readings).withColumn("added_records", F.lit(0).cast("long"))
+        self.windows.replace_days(metrics)
 
     def merge_late(self, records: DataFrame, archive: DataFrame) -> None:
         """Fold one topic's log records in, except those whose ``record_id`` the archive has.
@@ -53,7 +60,8 @@ class MetricsTable:
         is offered again or the job fails between the two steps.
         """
         load = self._merged.progress(_LOADS) + 1
-        self._merged.append(self._unseen(records, archive).withColumn("load", F.lit(load)), {_LOADS: load})
+        unseen = self._unseen(records, archive).withColumn("load", F.lit(load))
+        self._merged.append(unseen, {_LOADS: load})
         pending = self._merged.read().where(F.col("load") > self.windows.progress(_LOADS))
         additions = self._metrics(pending).withColumn("added_records", F.col("record_count"))
         days = self.windows.days_of(additions)

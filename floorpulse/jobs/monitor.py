@@ -40,7 +40,10 @@ class LogReport:
 
 
 def monitor_log(
-    spark: SparkSession, log: MessageLog, topic: str = READINGS_TOPIC, sample_size: int = SAMPLE_SIZE
+    spark: SparkSession,
+    log: MessageLog,
+    topic: str = READINGS_TOPIC,
+    sample_size: int = SAMPLE_SIZE,
 ) -> LogReport:
     """Report the log's topics, the target's end offsets and a sample of it, also to the logger.
 
@@ -48,9 +51,8 @@ def monitor_log(
     """
     records = log.read(spark)
     partitions = checkpointed(partition_extents(records, topic))
-    topics = partitions.groupBy("topic").agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("is_target"), F.struct("log_partition", "end_offset"))))
-    )
+    target_end = F.when(F.col("is_target"), F.struct("log_partition", "end_offset"))
+    topics = partitions.groupBy("topic").agg(F.map_from_entries(F.collect_list(target_end)))
     ends_by_topic = dict(topics.collect())
     ends = ends_by_topic.get(topic, {})
     logger.info("Topics in the log: %s", sorted(ends_by_topic))
@@ -59,7 +61,8 @@ def monitor_log(
         return LogReport(partitions, 0, 0, [], None)
 
     logger.info("Topic %s exists; end offsets by partition: %s", topic, dict(sorted(ends.items())))
-    sample = tail_sample(records, topic, sample_size).orderBy("tail_rank", "log_partition").take(sample_size)
+    newest = tail_sample(records, topic, sample_size)
+    sample = newest.orderBy("tail_rank", "log_partition").take(sample_size)
     places = [(record.log_partition, record.log_offset) for record in sample]
     logger.info("Sampled its %d newest records, at (partition, offset) %s", len(sample), places)
     return LogReport(partitions, len(ends), sum(ends.values()), sample, _first_message(sample))

@@ -37,18 +37,12 @@ def sensor_windows(readings: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
 
 def fit_modes(windows: DataFrame, modes: int = 4, seed: int = 0) -> list[Centre]:
     """The centres in sensor units, by ascending power. Sensors weigh alike across their ranges."""
-    if windows.isEmpty():
-        return []
-    # The first centres are drawn by position, so a seed only repeats them on rows in a fixed order.
-    partitions = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = windows.repartition(partitions, *_WINDOW).sortWithinPartitions(*_WINDOW)
-    scaled = array_to_vector(F.array(*[F.col(name) / width for name, width in _WIDTHS.items()]))
-    learner = KMeans(k=modes, seed=seed, initSteps=modes, tol=1e-3)
-    centres = [
-        {name: float(value) * width for (name, width), value in zip(_WIDTHS.items(), centre)}
-        for centre in learner.fit(ordered.select(scaled.alias("features"))).clusterCenters()
-    ]
-    return sorted(centres, key=lambda centre: centre["avg_power"])
+    distinct = windows.select(*MODE_SENSORS).distinct().take(modes + 1)
+    if len(distinct) <= modes:
+        centres = [point.asDict() for point in distinct]
+    else:
+        centres = _k_means(windows, modes, seed)
+    return sorted(centres, key=lambda centre: (centre["avg_power"], *centre.values()))
 
 
 def with_mode(windows: DataFrame, centres: list[Centre]) -> DataFrame:
@@ -64,3 +58,15 @@ def with_mode(windows: DataFrame, centres: list[Centre]) -> DataFrame:
     return windows.withColumns(
         {"operating_mode": nearest["number"], "squared_distance": nearest["distance"]}
     )
+
+
+def _k_means(windows: DataFrame, modes: int, seed: int) -> list[Centre]:
+    # The first centres are drawn by position, so a seed only repeats them on rows in a fixed order.
+    partitions = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = windows.repartition(partitions, *_WINDOW).sortWithinPartitions(*_WINDOW)
+    scaled = array_to_vector(F.array(*[F.col(name) / width for name, width in _WIDTHS.items()]))
+    learner = KMeans(k=modes, seed=seed, initSteps=modes, tol=1e-3)
+    return [
+        {name: float(value) * width for (name, width), value in zip(_WIDTHS.items(), centre)}
+        for centre in learner.fit(ordered.select(scaled.alias("features"))).clusterCenters()
+    ]

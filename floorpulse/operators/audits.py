@@ -21,17 +21,27 @@ LATENESS_CHOICES = (0, 60, 300, 600, 1800, 3600, 21600, 86400)
 
 
 def payload_schema(deliveries: DataFrame) -> DataFrame:
-    """Which top-level keys and JSON types valid payloads have, how often, and since when."""
+    """Which top-level keys and JSON types valid payloads have, how often, and since when.
+
+    A fleet sends few shapes of message. Deliveries are counted per shape before the shuffle, and
+    only the shapes are validated and taken apart.
+    """
+    shape = F.col("shape")
+    shapes = deliveries.groupBy(json_text.shape_of(strict_text("payload")).alias("shape")).agg(
+        F.count("*").alias("message_count"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+    )
     # Every valid payload also yields one nameless member, whose count is the number of payloads.
     nameless = F.array(F.lit(None).cast("struct<key_name:string,json_type:string>"))
-    members = F.concat(json_text.member_types(strict_text("payload")), nameless)
+    members = F.when(json_text.is_object(shape), F.concat(json_text.member_types(shape), nameless))
     seen = checkpointed(
-        deliveries.select("received_at", F.inline(members))
+        shapes.select("*", F.inline(members))
         .groupBy("key_name", "json_type")
         .agg(
-            F.count("*").alias("message_count"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
     payloads = seen.where(~present("key_name")).select("message_count").scalar()
@@ -92,12 +102,13 @@ def lateness_losses(
     frontiers = with_running(batches, [], "batch", [DAY / batch_seconds], newest=F.max)
     overdue = F.col("newest_before") - F.col("window_end")
     lost = {delay: f"lost_{index}" for index, delay in enumerate(choices)}
+    counted = F.col("records")
     windows = (
         join_lookup(arrivals, frontiers.select("batch", "newest_before"), ["batch"])
         .groupBy("window_end", *METRIC_KEYS)
         .agg(
-            F.sum("records").alias("records"),
-            *[F.sum(F.when(overdue >= delay, F.col("records"))).alias(name) for delay, name in lost.items()],
+            F.sum(counted).alias("records"),
+            *[F.sum(F.when(overdue >= delay, counted)).alias(name) for delay, name in lost.items()],
         )
     )
     outcomes = [
@@ -127,14 +138,15 @@ def reconcile_outputs(
     watermark = cleaned.agg(F.max(second) - lateness_seconds).scalar()
     timed = second.isNotNull() & (second >= 0)
     still_open = (slot(second, window_seconds) + 1) * window_seconds > watermark
-    entries = cleaned.select(
+    readings = cleaned.select(
         "machine_id",
         F.lit(1).alias("cleaned_rows"),
         (~timed).cast("int").alias("timeless_rows"),
         (timed & still_open).cast("int").alias("open_rows"),
-    ).unionByName(
-        metrics.select("machine_id", F.lit(1).alias("window_rows"), F.col("record_count").alias("counted_rows")),
-        allowMissingColumns=True,
     )
-    counts = entries.drop("machine_id").columns
-    return entries.groupBy("machine_id").agg(*[F.sum(F.zeroifnull(name)).alias(name) for name in counts])
+    windows = metrics.select(
+        "machine_id", F.lit(1).alias("window_rows"), F.col("record_count").alias("counted_rows")
+    )
+    entries = readings.unionByName(windows, allowMissingColumns=True)
+    totals = [F.sum(F.zeroifnull(name)).alias(name) for name in entries.drop("machine_id").columns]
+    return entries.groupBy("machine_id").agg(*totals)

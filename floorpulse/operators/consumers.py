@@ -13,7 +13,7 @@ from floorpulse.sources.storage import checkpointed
 CONSUMER = ("group_id", *LOG_PARTITION)
 
 _STRETCH_BITS = 12
-_OFFSETS_PER_BLOCK = 2**28
+_OFFSET_BLOCK = 2**28
 _MICROS_PER_MINUTE = 60_000_000
 
 
@@ -42,7 +42,7 @@ def group_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy(*LOG_PARTITION, "next_offset")
         .agg(F.sum("records").alias("records"))
     )
-    consumed = with_running(marks, LOG_PARTITION, "next_offset", [_OFFSETS_PER_BLOCK], records=F.sum)
+    consumed = with_running(marks, LOG_PARTITION, "next_offset", [_OFFSET_BLOCK], records=F.sum)
     readable = positions.select("group_id", "topic").distinct().join(extents, "topic")
 
     position, end = F.col("next_offset"), F.col("end_offset")
@@ -108,17 +108,20 @@ def lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
 def _stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The log counted in stretches of offsets that no position falls into.
 
-    One pass serves all groups. Stretches are 4,096 offsets long, and single offsets near a position.
+    One pass serves all groups. Stretches hold 4,096 offsets, or a single one near a position.
     """
-    near = positions.select(
-        *LOG_PARTITION, F.shiftright("next_offset", _STRETCH_BITS).alias("stretch"), F.lit(True).alias("near")
+    stretch = [*LOG_PARTITION, "stretch"]
+    near = (
+        positions.withColumn("stretch", F.shiftright("next_offset", _STRETCH_BITS))
+        .select(*stretch, F.lit(True).alias("near"))
+        .distinct()
     )
     offsets = records.select(
         *LOG_PARTITION, "log_offset", F.shiftright("log_offset", _STRETCH_BITS).alias("stretch")
     )
     return (
-        join_lookup(offsets, near.distinct(), [*LOG_PARTITION, "stretch"], "left")
-        .groupBy(*LOG_PARTITION, "stretch", F.when(F.col("near"), F.col("log_offset")).alias("single"))
+        join_lookup(offsets, near, stretch, "left")
+        .groupBy(*stretch, F.when(F.col("near"), F.col("log_offset")).alias("single"))
         .agg(
             F.min("log_offset").alias("first_offset"),
             F.max("log_offset").alias("last_offset"),

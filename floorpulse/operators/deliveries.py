@@ -12,6 +12,8 @@ from floorpulse.schema import DEVICE_TOPIC_FILTER, READINGS_TOPIC
 
 PREVIEW_CHARACTERS = 100
 
+_STAMPS = "record_id string, source_topic string, processing_timestamp bigint"
+
 
 def subscribed(deliveries: DataFrame, topic_filter: str = DEVICE_TOPIC_FILTER) -> DataFrame:
     """The deliveries whose topic matches an MQTT topic filter."""
@@ -19,38 +21,33 @@ def subscribed(deliveries: DataFrame, topic_filter: str = DEVICE_TOPIC_FILTER) -
 
 
 def inspect_payloads(deliveries: DataFrame) -> DataFrame:
-    """Add each payload's top-level ``payload_keys``, or the ``reason`` why it is rejected.
+    """Add the ``reason`` why a payload is rejected, which is null for an acceptable one.
 
     A payload must be valid UTF-8 (else ``bad_utf8``), exactly one JSON value (``bad_json``) and
     an object (``not_object``). Its fields and their types are not checked here.
     """
-    text = strict_text("payload")
+    text = F.col("payload").cast("string")
     reason = (
-        F.when(F.col("payload_keys").isNotNull(), None)
-        .when(text.isNull(), "bad_utf8")
+        F.when(~F.is_valid_utf8(text), "bad_utf8")
+        .when(json_text.is_object(text), None)
         .when(json_text.is_json(text), "not_object")
         .otherwise("bad_json")
     )
-    parsed = deliveries.withColumn("payload_keys", computed_once(json_text.object_keys(text)))
-    return parsed.withColumn("reason", reason)
+    return deliveries.withColumn("reason", computed_once(reason))
 
 
 def accepted(inspected: DataFrame) -> DataFrame:
     """The inspected deliveries that can be forwarded."""
-    return inspected.where(F.col("payload_keys").isNotNull()).drop("reason")
+    return inspected.where(F.col("reason").isNull()).drop("reason")
 
 
 def rejected(inspected: DataFrame) -> DataFrame:
     """The other deliveries, with their original bytes, the reason and a readable preview."""
-    return (
-        inspected.where(F.col("payload_keys").isNull())
-        .drop("payload_keys")
-        .withColumns(
-            {
-                "payload_bytes": F.length("payload").cast("long"),
-                "preview": F.substring(strict_text("payload"), 1, PREVIEW_CHARACTERS),
-            }
-        )
+    return inspected.where(F.col("reason").isNotNull()).withColumns(
+        {
+            "payload_bytes": F.length("payload").cast("long"),
+            "preview": F.substring(strict_text("payload"), 1, PREVIEW_CHARACTERS),
+        }
     )
 
 
@@ -68,25 +65,28 @@ def stamp(
         "source_topic": F.col("topic"),
         "processing_timestamp": F.unix_seconds("received_at"),
     }
-    message = json_text.set_members(F.col("payload").cast("string"), F.col("payload_keys"), stamps)
-    return deliveries.select(
-        F.lit(target_topic).alias("topic"),
-        message.alias("message"),
-        F.col("received_at").alias("sent_at"),
-        F.col("delivery_id").alias("sequence"),
+    text, keys = F.col("_text"), F.col("_keys")
+    extended = json_text.append_members(F.col("payload").cast("string"), stamps)
+    return (
+        deliveries.withColumn("_text", extended)
+        .withColumn("_keys", json_text.object_keys(text))
+        .select(
+            F.lit(target_topic).alias("topic"),
+            json_text.drop_superseded(text, keys).alias("message"),
+            F.col("received_at").alias("sent_at"),
+            F.col("delivery_id").alias("sequence"),
+        )
     )
 
 
 def describe_forwarded(records: DataFrame) -> DataFrame:
     """The messages that the bridge wrote to a file log, with their stamps read from the text."""
-    message, members = F.col("log_value").cast("string"), F.col("members")
-    return records.withColumn("members", computed_once(json_text.leading_members(message))).select(
+    message = F.col("log_value").cast("string")
+    return records.select(
         F.col("log_offset").alias("delivery_id"),
         F.col("topic").alias("target_topic"),
-        members["record_id"].alias("record_id"),
-        members["source_topic"].alias("source_topic"),
-        members["processing_timestamp"].cast("long").alias("processing_timestamp"),
-        F.array_size(F.array_distinct(F.map_keys(members))).alias("key_count"),
+        F.inline(F.array(F.from_json(message, _STAMPS))),
+        F.array_size(F.array_distinct(json_text.object_keys(message))).alias("key_count"),
         message.alias("message"),
     )
 

@@ -63,10 +63,11 @@ def failure_intervals(readings: DataFrame, max_gap: int = INCIDENT_GAP_SECONDS)
     starts = F.when(~continues, second)
     incidents = F.count(starts)
     inside = F.sum(F.when(continues, step).otherwise(0))
+    between = F.max(second) - F.min(second) - inside
     return stepped.groupBy("machine_id").agg(
         incidents.alias("incident_count"),
         F.try_divide(inside, incidents).alias("mean_duration_seconds"),
-        F.try_divide(F.max(second) - F.min(second) - inside, incidents - 1).alias("mean_seconds_between"),
+        F.try_divide(between, incidents - 1).alias("mean_seconds_between"),
         F.timestamp_seconds(F.max(starts)).alias("last_incident_at"),
     )
 

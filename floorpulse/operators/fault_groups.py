@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from floorpulse.functions.epochs import slot
 from floorpulse.functions.readings import has_error, present
 from floorpulse.operators.graph import label_groups
-from floorpulse.operators.skew import with_group_values
+from floorpulse.operators.skew import join_lookup, with_group_values
 from floorpulse.schema import WINDOW_SECONDS
 from floorpulse.sources.storage import checkpointed
 
@@ -43,9 +43,11 @@ def shared_fault_groups(readings: DataFrame, window_seconds: int = WINDOW_SECOND
     link_counts = partners.groupBy("node").agg(
         (F.sum(F.bit_count("bits") * F.col("weight")) - 1).alias("link_count")
     )
-    sociable = machines.join(profiles.select("profile", "node").join(link_counts, "node"), "profile")
-    columns = ("machine_id", "occasion_count", "link_count")
-    grouped = label_groups(sociable.select(*columns, "node"), _edges(partners), "fault_group", "group_size")
+    counted = profiles.select("profile", "node").join(link_counts, "node")
+    sociable = join_lookup(machines, counted, ["profile"]).select(
+        "machine_id", "occasion_count", "link_count", "node"
+    )
+    grouped = label_groups(sociable, _edges(partners), "fault_group", "group_size")
     alone = machines.where(~present("profile")).withColumns(
         {"link_count": F.lit(0), "fault_group": F.col("machine_id"), "group_size": F.lit(1)}
     )
@@ -53,7 +55,7 @@ def shared_fault_groups(readings: DataFrame, window_seconds: int = WINDOW_SECOND
 
 
 def _describe_machines(attendance: DataFrame) -> DataFrame:
-    """A ``profile`` is a 128-bit digest of the shared occasions; null if they are fewer than two."""
+    """A ``profile`` is a 128-bit digest of the shared occasions; null for fewer than two."""
     shared = F.col("crowd") > 1
     digest = [F.bit_xor(F.when(shared, F.xxhash64(F.lit(seed), "occasion"))) for seed in (1, 2)]
     return attendance.groupBy("machine_id").agg(
@@ -91,13 +93,15 @@ def _partners(attendance: DataFrame, profiles: DataFrame) -> DataFrame:
             ["occasion", "salt"],
         )
     )
-    so_far = Window.partitionBy("node", *_WORD).orderBy(bits).rowsBetween(Window.unboundedPreceding, -1)
+    in_turn = Window.partitionBy("node", *_WORD).orderBy(bits)
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    also_at_busiest = F.col("once").bitwiseAND(F.zeroifnull(bits))
     return (
         met.withColumn("again", bits.bitwiseAND(F.zeroifnull(F.bit_or(bits).over(so_far))))
         .groupBy("node", *_WORD, F.col("busiest").alias("occasion"))
         .agg(F.bit_or(bits).alias("once"), F.bit_or("again").alias("twice"))
         .join(words, ["occasion", *_WORD], "left")
-        .select("node", *_WORD, F.col("twice").bitwiseOR(F.col("once").bitwiseAND(F.zeroifnull(bits))).alias("bits"))
+        .select("node", *_WORD, F.col("twice").bitwiseOR(also_at_busiest).alias("bits"))
         .where(bits != 0)
     )
 

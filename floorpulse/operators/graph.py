@@ -41,16 +41,17 @@ def label_groups(members: DataFrame, edges: DataFrame, name: str, size: str) ->
 
     ``members`` has a row per machine with the graph ``node`` that stands for it.
     """
-    rooted = members.join(connected_components(edges), "node", "left").withColumn(
-        "root", F.coalesce("root", "node")
+    rooted = checkpointed(
+        members.join(connected_components(edges), "node", "left").withColumns(
+            {"root": F.coalesce("root", "node"), "one": F.lit(1)}
+        )
     )
     values = {name: (F.min, "machine_id"), size: (F.sum, "one")}
-    labelled = with_group_values(checkpointed(rooted.withColumn("one", F.lit(1))), ["root"], **values)
-    return labelled.drop("node", "root", "one")
+    return with_group_values(rooted, ["root"], **values).drop("node", "root", "one")
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points to a root has no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    tangled = ends.groupBy("end").agg(((F.max("points") == 1) & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").isEmpty()
+    is_tangled = (F.max("points") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(is_tangled.alias("tangled")).where("tangled").isEmpty()

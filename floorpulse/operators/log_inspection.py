@@ -45,9 +45,10 @@ def tail_sample(
         records.select(*LOG_POSITION), ["log_partition"], [F.desc("log_offset")], size, "tail_rank"
     )
     chosen = newest.orderBy("tail_rank", "log_partition").take(size)
-    ranks = F.create_map(
-        *[F.lit(item) for partition, offset, rank in chosen for item in (f"{partition}:{offset}", rank)]
-    ).cast("map<string,int>")
+    ranks = F.map_from_arrays(
+        F.lit([f"{row.log_partition}:{row.log_offset}" for row in chosen]).cast("array<string>"),
+        F.lit([row.tail_rank for row in chosen]).cast("array<int>"),
+    )
     return (
         records.where(F.col("log_offset").isin([row.log_offset for row in chosen]))
         .select(
@@ -68,13 +69,15 @@ def first_decodable(records: DataFrame, head: int = 256) -> DataFrame:
     decodes. ``is_topic_sample`` marks each topic's lowest partition that has such a record.
     """
     starts = records.groupBy(*LOG_PARTITION).agg(F.min("log_offset").alias("start"))
-    heads = join_lookup(records, starts, LOG_PARTITION).where(F.col("log_offset") - F.col("start") < head)
+    in_head = F.col("log_offset") - F.col("start") < head
+    heads = join_lookup(records, starts, LOG_PARTITION).where(in_head)
     found = checkpointed(_first_decodable(heads))
     unlucky = found.where(~present("log_offset")).select(*LOG_PARTITION)
     if not unlucky.isEmpty():
         searched = _first_decodable(join_lookup(records, unlucky, LOG_PARTITION))
         found = found.where(present("log_offset")).unionByName(searched)
-    lowest = F.min(F.when(present("log_offset"), F.col("log_partition"))).over(Window.partitionBy("topic"))
+    lucky = F.when(present("log_offset"), F.col("log_partition"))
+    lowest = F.min(lucky).over(Window.partitionBy("topic"))
     return found.withColumn("is_topic_sample", lowest.eqNullSafe(F.col("log_partition")))
 
 
@@ -118,11 +121,12 @@ def hourly_throughput(records: DataFrame) -> DataFrame:
 
 def _first_decodable(records: DataFrame) -> DataFrame:
     text = strict_text("log_value")
-    judged = checkpointed(
-        records.select(*LOG_PARTITION, "log_offset", F.when(json_text.is_json(text), text).alias("text"))
-    )
+    decodable = F.when(json_text.is_json(text), text).alias("text")
+    judged = checkpointed(records.select(*LOG_PARTITION, "log_offset", decodable))
     offset, first = F.col("log_offset"), F.col("first")
-    firsts = judged.groupBy(*LOG_PARTITION).agg(F.min(F.when(present("text"), offset)).alias("first"))
+    firsts = judged.groupBy(*LOG_PARTITION).agg(
+        F.min(F.when(present("text"), offset)).alias("first")
+    )
     return (
         join_lookup(judged, firsts, LOG_PARTITION)
         .where(first.isNull() | (offset <= first))

@@ -21,7 +21,8 @@ def due_list(readings: DataFrame, moment: int, soon_seconds: int = 2 * DAY) -> D
     remaining = F.col("report.maintenance_due_date").cast("long") - moment
     state = F.when(remaining < 0, "overdue").when(remaining <= soon_seconds, "due_soon")
     return (
-        readings.where(present("machine_id", "maintenance_due_date") & (F.col("timestamp") <= moment))
+        readings.where(present("machine_id", "maintenance_due_date"))
+        .where(F.col("timestamp") <= moment)
         .groupBy("machine_id")
         .agg(F.max(report).alias("report"))
         .select(
@@ -42,9 +43,14 @@ def service_effects(readings: DataFrame, span_seconds: int = DAY) -> DataFrame:
     Readings are not joined to services, of which a faulty machine can report very many. Each
     service asks for the trailing sums at its own time and one span later.
     """
-    sums = {"readings": F.count("*"), "vibration": F.sum("vibration"), "wear": F.sum("bearing_wear_mm")}
+    sums = {
+        "readings": F.count("*"),
+        "vibration": F.sum("vibration"),
+        "wear": F.sum("bearing_wear_mm"),
+    }
     seconds = (
-        readings.where(present("machine_id", "timestamp") & in_range("vibration", "bearing_wear_mm"))
+        readings.where(present("machine_id", "timestamp"))
+        .where(in_range("vibration", "bearing_wear_mm"))
         .groupBy("machine_id", F.col("timestamp").cast("long").alias("second"))
         .agg(*[total.alias(name) for name, total in sums.items()])
     )

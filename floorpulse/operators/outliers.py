@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorpulse.functions.epochs import utc_day
-from floorpulse.functions.readings import in_range, plausible, present
+from floorpulse.functions.readings import in_range, plausible, present, stacked
 from floorpulse.operators.sequences import (
     exact_percentiles,
     machine_points,
@@ -21,7 +21,7 @@ from floorpulse.sources.storage import checkpointed
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
 # Distinct sensor values are sorted in blocks of this width.
-_VALUE_BLOCK = 0.01
+_VALUE_BLOCK = 0.1
 
 
 def hottest_machines(readings: DataFrame, count: int = 5) -> DataFrame:
@@ -38,7 +38,8 @@ def hottest_machines(readings: DataFrame, count: int = 5) -> DataFrame:
         )
     )
     group = ("location", "day")
-    ranked = top_per_group(machines, group, [F.desc("max_temperature"), "machine_id"], count, "heat_rank")
+    hottest_first = [F.desc("max_temperature"), "machine_id"]
+    ranked = top_per_group(machines, group, hottest_first, count, "heat_rank")
     return ranked.select(*group, "heat_rank", *machines.drop(*group).columns)
 
 
@@ -83,10 +84,14 @@ def peer_outliers(
     All medians are exact, and the lower of two middle values.
     """
     peers = ["location", "day"]
-    active = readings.where(
-        (F.col("status") == ACTIVE) & present("machine_id", "location", "timestamp") & in_range(sensor)
-    ).withColumn("day", utc_day("timestamp"))
-    machines = checkpointed(_medians(active, [*peers, "machine_id"], sensor, "machine_median").drop("values"))
+    active = (
+        readings.where(present("machine_id", "location", "timestamp") & in_range(sensor))
+        .where(F.col("status") == ACTIVE)
+        .withColumn("day", utc_day("timestamp"))
+    )
+    machines = checkpointed(
+        _medians(active, [*peers, "machine_id"], sensor, "machine_median").drop("values")
+    )
     centres = _medians(machines, peers, "machine_median", "peer_median").drop("values")
     difference = F.col("machine_median") - F.col("peer_median")
     compared = join_lookup(machines, centres, peers).withColumn("distance", F.abs(difference))
@@ -110,9 +115,7 @@ def sensor_correlations(
     It is null on fewer than ``min_pairs`` readings or for a sensor that is constant on them.
     """
     pairs = list(combinations(sorted(sensors), 2))
-    values = F.array(
-        *[F.when(in_range(a, b), F.struct(*(F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b")))) for a, b in pairs]
-    )
+    values = F.array(*[_plausible_pair(*pair) for pair in pairs])
     a, b = F.col("values.a"), F.col("values.b")
     defined = (F.count(a) >= min_pairs) & (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     correlation = F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
@@ -138,14 +141,14 @@ def distribution_drift(
     """The exact Kolmogorov-Smirnov distance between a sensor's values before and from ``split``."""
     keys = ("machine_id", "sensor")
     is_later = F.col("is_later")
+    values = {sensor: plausible(sensor).cast("double") for sensor in sensors}
     histogram = (
         readings.where(present("machine_id", "timestamp"))
         .select(
             "machine_id",
             (F.col("timestamp") >= split).alias("is_later"),
-            *[plausible(sensor).cast("double").alias(sensor) for sensor in sensors],
+            stacked(values).alias("sensor", "value"),
         )
-        .unpivot(["machine_id", "is_later"], list(sensors), "sensor", "value")
         .where(present("value"))
         .groupBy(*keys, "value")
         .agg(F.count_if(~is_later).alias("earlier"), F.count_if(is_later).alias("later"))
@@ -166,6 +169,10 @@ def distribution_drift(
     )
 
 
+def _plausible_pair(a: str, b: str) -> Column:
+    return F.when(in_range(a, b), F.struct(a, b).cast("struct<a:double,b:double>"))
+
+
 def _medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     histogram = rows.groupBy(*keys, value).count()
     values = F.sum("count").alias("values")

@@ -1,6 +1,8 @@
 """Where machines stand by their GPS fixes: jumps, usual positions and clusters."""
 
+import json
 import math
+from functools import reduce
 from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from floorpulse.functions import geo
 from floorpulse.functions.epochs import DAY, slot
-from floorpulse.functions.readings import present
+from floorpulse.functions.readings import present, stacked
 from floorpulse.operators.graph import label_groups
 from floorpulse.operators.sequences import exact_percentiles, machine_points, with_previous
 from floorpulse.operators.skew import top_per_group
@@ -49,15 +51,19 @@ def position_jumps(readings: DataFrame, min_distance_m: float = 500.0) -> DataFr
 
 def median_positions(readings: DataFrame) -> DataFrame:
     """Each machine's exact median ``lat`` and ``lon``, the lower of two middle values."""
-    fixes = readings.select(
-        "machine_id", geo.coordinate("lat").alias("lat"), geo.coordinate("lon").alias("lon")
-    ).where(present("machine_id") & geo.is_fix(F.col("lat"), F.col("lon")))
+    position = {axis: geo.coordinate(axis) for axis in ("lat", "lon")}
     keys = ("machine_id", "axis")
-    histogram = fixes.unpivot("machine_id", ["lat", "lon"], "axis", "degrees").groupBy(*keys, "degrees").count()
+    histogram = (
+        readings.where(present("machine_id") & geo.is_fix(**position))
+        .select("machine_id", stacked(position).alias("axis", "degrees"))
+        .groupBy(*keys, "degrees")
+        .count()
+    )
+    axis, median = F.col("axis"), F.col("median")
     return (
         exact_percentiles(histogram, keys, "degrees", _DEGREE_BLOCKS, {"median": 50})
         .groupBy("machine_id")
-        .agg(*[F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in ("lat", "lon")])
+        .agg(*[F.max(F.when(axis == name, median)).alias(name) for name in position])
     )
 
 
@@ -82,34 +88,47 @@ def _linked_cells(points: DataFrame, side: float, reach: float) -> DataFrame:
     the points of a small cell. Crowded pairs that stay in doubt are split into cells half as wide
     and looked at again, so the answer is exact, yet a crowd is never compared point by point.
     """
-    offsets = [list(step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    cells = _summarize_cells(points, side)
-    step = F.explode(F.from_json(F.lit(str(offsets)), "array<array<bigint>>"))
-    neighbour = F.struct(*[(F.col("cell")[axis] + F.col("step")[i]).alias(axis) for i, axis in enumerate(_AXES)])
-    pairs = cells.select("cell", step.alias("step")).select(F.col("cell").alias("a"), neighbour.alias("b"))
-    pairs = pairs.withColumns({"key_a": F.col("a"), "key_b": F.col("b")})
-    cells = cells.withColumn("key", F.col("cell"))
-    links = None
+    cells = _summarize_cells(points, side).withColumn("key", F.col("cell"))
+    in_doubt = _neighbouring_cells(cells)
+    links = []
     for level in count(1):
-        for end in "ab":
-            pairs = pairs.join(cells.toDF(*[f"{name}_{end}" for name in cells.columns]), f"key_{end}")
-        judged = checkpointed(
-            pairs.where(_box_distance() <= reach).select(
-                "a",
-                "b",
-                F.col("cell_a").alias("key_a"),
-                F.col("cell_b").alias("key_b"),
-                _any_within(reach).alias("linked"),
-                (F.greatest("size_a", "size_b") > _SMALL_CELL).alias("crowded"),
-            )
-        )
-        found = judged.where("linked").select("a", "b")
-        links = found if links is None else links.unionByName(found)
-        pairs = judged.where("crowded").join(found, ["a", "b"], "left_anti").drop("linked", "crowded")
-        if pairs.isEmpty():
-            return links
+        judged = _judge_pairs(in_doubt, cells, reach)
+        links.append(judged.where("linked").select("a", "b"))
+        in_doubt = judged.where("crowded").join(links[-1], ["a", "b"], "left_anti")
+        if in_doubt.isEmpty():
+            break
         parent = F.struct(*[F.shiftright(F.col("cell")[axis], 1).alias(axis) for axis in _AXES])
         cells = _summarize_cells(points, side / 2**level).withColumn("key", parent)
+    return reduce(DataFrame.unionByName, links)
+
+
+def _neighbouring_cells(cells: DataFrame) -> DataFrame:
+    """Each cube ``a`` with the 62 cubes ``b`` that follow it within two steps along every axis."""
+    steps = [
+        dict(zip(_AXES, step)) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)
+    ]
+    step = F.from_json(F.lit(json.dumps(steps)), "array<struct<x:bigint,y:bigint,z:bigint>>")
+    moved = F.struct(*[(F.col("a")[axis] + F.col("step")[axis]).alias(axis) for axis in _AXES])
+    return cells.select(F.col("cell").alias("a"), F.explode(step).alias("step")).select(
+        "a", moved.alias("b"), F.col("a").alias("key_a"), moved.alias("key_b")
+    )
+
+
+def _judge_pairs(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
+    """Compare the cells under each pair's two keys: are they ``linked``, or too ``crowded``?"""
+    pairs = pairs.select("a", "b", "key_a", "key_b")
+    for end in "ab":
+        pairs = pairs.join(cells.toDF(*[f"{name}_{end}" for name in cells.columns]), f"key_{end}")
+    return checkpointed(
+        pairs.where(_box_distance() <= reach).select(
+            "a",
+            "b",
+            F.col("cell_a").alias("key_a"),
+            F.col("cell_b").alias("key_b"),
+            _any_within(reach).alias("linked"),
+            (F.greatest("size_a", "size_b") > _SMALL_CELL).alias("crowded"),
+        )
+    )
 
 
 def _summarize_cells(points: DataFrame, side: float) -> DataFrame:

@@ -1,16 +1,19 @@
-"""Output and defects: by shift, and by the conditions under which they were made."""
+"""Output and defects: by shift, by machine, and by the conditions under which they were made."""
 
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorpulse.functions.epochs import HOUR, slot
+from floorpulse.functions.epochs import HOUR, slot, utc_day
 from floorpulse.functions.readings import in_range, plausible, present
 from floorpulse.operators.skew import with_group_values
+from floorpulse.operators.usage import daily_utilization
+from floorpulse.schema import ACTIVE, NORMAL_RANGES
 from floorpulse.sources.storage import checkpointed
 
 CONDITION_ATTRIBUTES = ("location", "operator_id", "status", "error_code", "worn")
+RATED_UNITS = NORMAL_RANGES["production_count"][1]
 
 
 def shift_report(
@@ -37,6 +40,42 @@ def shift_report(
     )
 
 
+def equipment_effectiveness(readings: DataFrame, rated_units: int = RATED_UNITS) -> DataFrame:
+    """Overall equipment effectiveness per machine and day, and the three shares it multiplies.
+
+    * ``availability``: active time out of the time spent active or waiting for maintenance. Idle
+      time counts as planned.
+    * ``performance``: the units of an average active reading out of ``rated_units``.
+    * ``quality``: the units without a defect out of all that active readings report.
+
+    A share without any time or units to rest on is null, and so is the product, unless the
+    machine was never available.
+    """
+    produced = (
+        readings.where(present("machine_id", "timestamp") & (F.col("status") == ACTIVE))
+        .where(in_range("production_count", "defect_count"))
+        .groupBy("machine_id", utc_day("timestamp").alias("day"))
+        .agg(*_output())
+    )
+    active, units = F.col("active_seconds"), F.col("units")
+    availability = F.try_divide(active, active + F.col("maintenance_seconds"))
+    performance = units / F.col("reading_count") / rated_units
+    quality = 1 - F.col("defects") / units
+    effectiveness = F.when(availability == 0, 0.0).otherwise(availability * performance * quality)
+    return (
+        daily_utilization(readings)
+        .join(produced, ["machine_id", "day"], "left")
+        .select(
+            "machine_id",
+            "day",
+            availability.alias("availability"),
+            performance.alias("performance"),
+            quality.alias("quality"),
+            effectiveness.alias("effectiveness"),
+        )
+    )
+
+
 def defect_conditions(
     readings: DataFrame,
     max_attributes: int = 3,
@@ -61,11 +100,11 @@ def defect_conditions(
         for size in range(1, max_attributes + 1)
         for subset in combinations(CONDITION_ATTRIBUTES, size)
     ]
-    totals = ("reading_count", "units", "defects")
+    totals = [F.sum(name).alias(name) for name in ("reading_count", "units", "defects")]
     nulls = sum(F.isnull(name).cast("int") for name in CONDITION_ATTRIBUTES)
     return (
         finest.groupingSets(subsets, *CONDITION_ATTRIBUTES)
-        .agg(F.bit_count(F.grouping_id()).alias("left_open"), *[F.sum(name).alias(name) for name in totals])
+        .agg(F.bit_count(F.grouping_id()).alias("left_open"), *totals)
         .where((nulls == F.col("left_open")) & (F.col("reading_count") >= min_readings))
         .withColumn("lift", F.try_divide(F.col("defects") / F.col("units"), fleet_rate))
         .where(F.col("lift") >= min_lift)

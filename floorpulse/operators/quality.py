@@ -1,20 +1,14 @@
-"""The quality of archived readings: repeats, implausible values, gaps and delays."""
+"""The quality of archived readings: repeats, implausible values, gaps and frozen sensors."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorpulse.functions.readings import finite, in_range, is_finite, present
-from floorpulse.operators.sequences import exact_percentiles, machine_points, runs
-from floorpulse.schema import (
-    BRIDGE_FIELDS,
-    DEVICE_FIELDS,
-    LATENESS_SECONDS,
-    NORMAL_RANGES,
-    READING_FIELDS,
-    STATUSES,
-)
-
-_DELAYS_PER_BLOCK = 2**16
+from floorpulse.operators.sequences import machine_points, runs
+from floorpulse.schema import BRIDGE_FIELDS, DEVICE_FIELDS, NORMAL_RANGES, READING_FIELDS, STATUSES
 
 
 def drop_redeliveries(readings: DataFrame) -> DataFrame:
@@ -23,7 +17,7 @@ def drop_redeliveries(readings: DataFrame) -> DataFrame:
     The bridge gives each delivery a new record id, so messages are compared by all the fields
     that the device sent. Both steps aggregate before their shuffle, however many copies there are.
     """
-    comparable = readings.withColumn("gps_coordinates", F.sort_array(F.map_entries("gps_coordinates")))
+    entries = F.sort_array(F.map_entries("gps_coordinates"))
     arrival = F.struct(
         F.isnull("processing_timestamp").alias("no_time"),
         "processing_timestamp",
@@ -32,7 +26,8 @@ def drop_redeliveries(readings: DataFrame) -> DataFrame:
         "source_topic",
     )
     return (
-        comparable.groupBy(*DEVICE_FIELDS, "record_id")
+        readings.withColumn("gps_coordinates", entries)
+        .groupBy(*DEVICE_FIELDS, "record_id")
         .agg(F.min(arrival).alias("arrival"), F.count("*").alias("copies"))
         .groupBy(*DEVICE_FIELDS)
         .agg(
@@ -58,20 +53,20 @@ def split_by_validity(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
         "timestamp": present("timestamp"),
         "status": ~present("status") | F.col("status").isin(*STATUSES),
     } | {field: ~present(field) | in_range(field) for field in NORMAL_RANGES}
-    failure_count = sum((~passed).cast("int") for passed in checks.values())
-    failed_fields = F.concat_ws(",", *[F.when(~checks[field], field) for field in sorted(checks)])
-    failing = readings.where(failure_count > 0).withColumns(
-        {"failed_fields": failed_fields, "failure_count": failure_count}
+    is_valid = reduce(and_, checks.values())
+    failed = F.array_compact(F.array(*[F.when(~checks[field], field) for field in sorted(checks)]))
+    failing = readings.where(~is_valid).withColumns(
+        {"failed_fields": F.array_join(failed, ","), "failure_count": F.array_size(failed)}
     )
-    return readings.where(failure_count == 0), failing
+    return readings.where(is_valid), failing
 
 
 def profile_measures(readings: DataFrame) -> DataFrame:
-    """Per location and measure: how much is missing, and the mean with and without zero defaults."""
+    """Per location and measure: how much is missing, and the mean with and without zeros for it."""
 
     def profile(field: str) -> Column:
         value = finite(field).cast("double")
-        missing = F.count("*") - F.count(field)
+        missing, total = F.count("*") - F.count(field), F.zeroifnull(F.sum(value))
         return F.struct(
             F.lit(field).alias("field"),
             F.count("*").alias("row_count"),
@@ -79,8 +74,8 @@ def profile_measures(readings: DataFrame) -> DataFrame:
             (F.count(field) - F.count(value)).alias("non_finite_count"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.try_divide(F.sum(value), F.count(value)).alias("mean_value"),
-            F.try_divide(F.zeroifnull(F.sum(value)), F.count(value) + missing).alias("mean_with_zeros"),
+            F.try_divide(total, F.count(value)).alias("mean_value"),
+            F.try_divide(total, F.count(value) + missing).alias("mean_with_zeros"),
         )
 
     profiles = F.array(*map(profile, NORMAL_RANGES)).alias("profiles")
@@ -99,24 +94,3 @@ def stuck_runs(
         sensor,
         "point_count",
     )
-
-
-def ingest_delays(readings: DataFrame, late_after: int = LATENESS_SECONDS) -> DataFrame:
-    """Exact percentiles of the seconds from each machine's own clock to the bridge's.
-
-    Long delays point to a slow link or a clock that is behind, negative ones to a clock ahead.
-    """
-    delay, count = F.col("delay"), F.col("count")
-    histogram = (
-        readings.where(present("machine_id", "timestamp", "processing_timestamp"))
-        .groupBy("machine_id", (F.col("processing_timestamp").cast("long") - F.col("timestamp")).alias("delay"))
-        .count()
-    )
-    percents = {"min_delay": 0, "p50_delay": 50, "p95_delay": 95, "p99_delay": 99, "max_delay": 100}
-    counts = [
-        F.sum(count).alias("reading_count"),
-        F.sum(F.when(delay > late_after, count).otherwise(0)).alias("late_count"),
-        F.sum(F.when(delay < 0, count).otherwise(0)).alias("ahead_count"),
-    ]
-    summary = exact_percentiles(histogram, ["machine_id"], "delay", [_DELAYS_PER_BLOCK], percents, counts)
-    return summary.select("machine_id", "reading_count", *percents, "late_count", "ahead_count")

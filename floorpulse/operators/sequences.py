@@ -208,17 +208,15 @@ def exact_percentiles(
     ``histogram`` has one row per key and distinct value, with its ``count``. ``widths`` are as in
     :func:`with_running`, and ``others`` are further aggregates over the histogram.
     """
-    reached = F.ifnull("count_before", F.lit(0)) + F.col("count")
+    reached = F.zeroifnull("count_before") + F.col("count")
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(reached * 100 >= F.col("count_total") * percent, F.col(value)))
+
     return (
         with_running(histogram, keys, value, widths, count=F.sum)
         .groupBy(*keys)
-        .agg(
-            *[
-                F.min(F.when(reached * 100 >= F.col("count_total") * percent, F.col(value))).alias(name)
-                for name, percent in percents.items()
-            ],
-            *others,
-        )
+        .agg(*[percentile(percent).alias(name) for name, percent in percents.items()], *others)
     )
 
 

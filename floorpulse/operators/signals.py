@@ -112,7 +112,9 @@ def find_pattern(
         values = {name: F.lead("value", index).over(order) for index, name in enumerate(names)}
         return values | {"unbroken": F.lead("slot", reach).over(order) == F.col("slot") + reach}
 
-    stretches = with_nearby(slots, ["machine_id"], "slot", ahead, after=reach, width=_SLOTS_PER_BLOCK)
+    stretches = with_nearby(
+        slots, ["machine_id"], "slot", ahead, after=reach, width=_SLOTS_PER_BLOCK
+    )
     centred = [F.col(name) - F.col("level") for name in names]
     product = sum(value * weight for value, weight in zip(centred, shape))
     length = F.sqrt(sum(value * value for value in centred))

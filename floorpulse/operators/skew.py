@@ -69,7 +69,8 @@ def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     is never gathered in one task.
     """
     salted = checkpointed(_salted(rows, _GROUP_SALTS))
-    found = salted.select(key, "_salt").distinct().join(known.select(key).distinct(), key, "left_semi")
+    asked = salted.select(key, "_salt").distinct()
+    found = asked.join(known.select(key).distinct(), key, "left_semi")
     return salted.join(found, [key, "_salt"], "left_anti").select(rows.columns)
 
 

@@ -60,7 +60,10 @@ def distinct_sketches(readings: DataFrame, precision_bits: int = 14) -> DataFram
     return (
         readings.where(present("timestamp"))
         .groupBy("location", utc_day("timestamp").alias("day"))
-        .agg(F.count("*").alias("row_count"), *[sketch(field).alias(name) for name, field in _COUNTED.items()])
+        .agg(
+            F.count("*").alias("row_count"),
+            *[sketch(field).alias(name) for name, field in _COUNTED.items()],
+        )
     )
 
 
@@ -87,7 +90,8 @@ def sample_per_machine(readings: DataFrame, size: int = 30, seed: int = 0) -> Da
     )
     lot = F.xxhash64(F.lit(seed), "machine_id", "record_id")
     drawn = top_per_group(messages, ["machine_id"], [lot, "record_id"], size, "draw")
+    totals = messages.groupBy("machine_id").agg(F.count("*").alias("machine_messages"))
     total = F.col("machine_messages")
-    return drawn.join(messages.groupBy("machine_id").agg(F.count("*").alias("machine_messages")), "machine_id").select(
+    return drawn.join(totals, "machine_id").select(
         *messages.columns, total, (total / F.least(total, F.lit(size))).alias("weight")
     )

@@ -41,7 +41,8 @@ def held_spans(points: DataFrame, hold_seconds: int = HOLD_SECONDS) -> DataFrame
         lambda order: {"until": F.least(F.lead(start).over(order), start + hold_seconds)},
         after=hold_seconds,
     )
-    return spans.withColumn("day_number", F.explode(F.sequence(slot(start, DAY), slot(end - 1, DAY)))).select(
+    days = F.sequence(slot(start, DAY), slot(end - 1, DAY))
+    return spans.withColumn("day_number", F.explode(days)).select(
         *points.columns,
         utc_day(day * DAY).alias("day"),
         (F.least(end, (day + 1) * DAY) - F.greatest(start, day * DAY)).alias("seconds"),
@@ -57,7 +58,10 @@ def daily_utilization(readings: DataFrame, hold_seconds: int = HOLD_SECONDS) ->
         "maintenance_seconds": status == NEEDS_MAINTENANCE,
         "other_seconds": ~status.isin(*STATUSES),
     }
-    seconds = {name: F.sum(F.when(member, F.col("seconds")).otherwise(0)) for name, member in classes.items()}
+    seconds = {
+        name: F.sum(F.when(member, F.col("seconds")).otherwise(0))
+        for name, member in classes.items()
+    }
     return (
         held_spans(machine_points(readings, present("status"), status=status), hold_seconds)
         .groupBy("machine_id", "day")
@@ -71,8 +75,9 @@ def daily_utilization(readings: DataFrame, hold_seconds: int = HOLD_SECONDS) ->
 def daily_energy(readings: DataFrame, hold_seconds: int = HOLD_SECONDS) -> DataFrame:
     """Kilowatt-hours per location and day, integrated from irregular power readings."""
     draw = F.struct(F.col("power_consumption_kw").alias("kw"), "location")
+    points = machine_points(readings, in_range("power_consumption_kw"), draw=draw)
     return (
-        held_spans(machine_points(readings, in_range("power_consumption_kw"), draw=draw), hold_seconds)
+        held_spans(points, hold_seconds)
         .groupBy(F.col("draw.location").alias("location"), "day")
         .agg(
             (F.sum(F.col("draw.kw") * F.col("seconds")) / HOUR).alias("energy_kwh"),
@@ -86,8 +91,10 @@ def peak_demand(readings: DataFrame, window_seconds: int = 900) -> DataFrame:
     """Each location's daily peak of demand, which is the sum of its machines' mean power."""
     window = ("location", "day", "window_start")
     demand = (
-        readings.where(present("machine_id", "location", "timestamp") & in_range("power_consumption_kw"))
-        .withColumns({"day": utc_day("timestamp"), "window_start": slot_start("timestamp", window_seconds)})
+        readings.where(present("machine_id", "location", "timestamp"))
+        .where(in_range("power_consumption_kw"))
+        .withColumn("day", utc_day("timestamp"))
+        .withColumn("window_start", slot_start("timestamp", window_seconds))
         .groupBy(*window, "machine_id")
         .agg(F.avg("power_consumption_kw").alias("kw"))
         .groupBy(*window)

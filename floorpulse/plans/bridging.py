@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorpulse.operators import audits, deliveries
+from floorpulse.operators import audits, deliveries, repairs
 from floorpulse.plans import sql_parts as sql
 from floorpulse.schema import READING_FIELDS
 from floorpulse.sources.logs import FileLog
@@ -47,7 +47,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store accepted and rejected deliveries apart, and list the rejected with their reasons."""
     folder = run_folder(spark, "quarantine")
     inspected = deliveries.inspect_payloads(_subscribed(spark, data_dir))
-    stored(deliveries.accepted(inspected).drop("payload_keys"), f"{folder}/accepted")
+    stored(deliveries.accepted(inspected), f"{folder}/accepted")
     return stored(deliveries.rejected(inspected), f"{folder}/rejected").select(
         "delivery_id", "topic", "received_at", "reason", "payload_bytes", "preview"
     )
@@ -59,6 +59,18 @@ QUARANTINE_BAD_MESSAGES_SQL = f"""
     FROM {_INSPECTED} WHERE reason IS NOT NULL"""
 
 
+def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the rejected deliveries that can be mended, forward those to a log, and list all.
+
+    A delivery beyond repair has no ``repaired_text``.
+    """
+    folder = run_folder(spark, "repaired-messages")
+    rejects = deliveries.rejected(deliveries.inspect_payloads(_subscribed(spark, data_dir)))
+    attempts = stored(repairs.with_repairs(rejects), f"{folder}/attempts")
+    FileLog(f"{folder}/log").append(deliveries.stamp(repairs.repaired_deliveries(attempts)))
+    return attempts.select("delivery_id", "topic", "reason", "repairs", "repaired_text")
+
+
 def match_topic_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the device traffic each subscription's topic filter gets."""
     return deliveries.subscription_traffic(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorpulse.jobs.archive import KeyedArchive
-from floorpulse.operators import quality
+from floorpulse.operators import clocks, quality, spellings
 from floorpulse.plans import sql_parts as sql
 from floorpulse.plans.inputs import archive, topic_records
 from floorpulse.schema import DEVICE_FIELDS, NORMAL_RANGES
@@ -115,7 +115,7 @@ STUCK_SENSOR_RUNS_SQL = f"""
 
 def ingest_delay_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact distribution of each machine's delivery delays."""
-    return quality.ingest_delays(archive(spark, data_dir))
+    return clocks.ingest_delays(archive(spark, data_dir))
 
 
 INGEST_DELAY_BY_MACHINE_SQL = """
@@ -128,3 +128,42 @@ INGEST_DELAY_BY_MACHINE_SQL = """
     FROM (SELECT machine_id, CAST(processing_timestamp AS BIGINT) - timestamp AS delay
           FROM sensor_readings)
     WHERE machine_id IS NOT NULL AND delay IS NOT NULL GROUP BY machine_id"""
+
+
+def unify_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archive with one spelling for each label, and list the spellings replaced."""
+    readings = archive(spark, data_dir)
+    folder = run_folder(spark, "respelled-readings")
+    variants = stored(spellings.spelling_variants(readings), f"{folder}/variants")
+    stored(spellings.respell(readings, variants), f"{folder}/readings")
+    return variants
+
+
+UNIFY_LABEL_SPELLINGS_SQL = rf"""
+    WITH counted AS (
+        SELECT field, spelling, count(*) AS reading_count,
+               lower(trim(regexp_replace(regexp_replace(spelling, '[\s\pZ]+', ' ', 'g'),
+                                         '\p{{Pd}}', '-', 'g'))) AS label
+        FROM (UNPIVOT sensor_readings ON {", ".join(spellings.LABEL_FIELDS)}
+              INTO NAME field VALUE spelling)
+        GROUP BY field, spelling)
+    SELECT field, spelling, reading_count, first(spelling) OVER w AS usual_spelling,
+           first(reading_count) OVER w AS usual_count
+    FROM counted WINDOW w AS (PARTITION BY field, label ORDER BY reading_count DESC, spelling)
+    QUALIFY spelling <> usual_spelling"""
+
+
+def machine_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each machine's clock was from the bridge's, hour by hour."""
+    return clocks.clock_offsets(archive(spark, data_dir))
+
+
+_ARRIVAL_HOUR = sql.instant(sql.floored("processing_timestamp", 3600))
+MACHINE_CLOCK_OFFSETS_SQL = f"""
+    SELECT machine_id, {_ARRIVAL_HOUR} AS hour_start, count(*) AS reading_count,
+           -{sql.lower_median("delay")} AS offset_seconds,
+           CASE WHEN offset_seconds < -365 * 86400 THEN 'reset'
+                WHEN offset_seconds < -60 THEN 'behind'
+                WHEN offset_seconds > 60 THEN 'ahead' ELSE 'in_step' END AS clock_state
+    FROM (SELECT *, CAST(processing_timestamp AS BIGINT) - timestamp AS delay FROM sensor_readings)
+    WHERE machine_id IS NOT NULL AND delay IS NOT NULL GROUP BY machine_id, hour_start"""

@@ -48,7 +48,7 @@ def clean_archive_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.flatten_gps(stored(cleaned, run_folder(spark, "cleaned-readings")))
 
 
-CLEAN_ARCHIVE_BY_SQL_SQL = f"""
+CLEANED_ARCHIVE_SQL = f"""
     SELECT {sql.cleaned_columns()}
     FROM (SELECT *, gps_coordinates['lat'] AS gps_lat, gps_coordinates['lon'] AS gps_lon
           FROM sensor_readings)"""

@@ -126,6 +126,25 @@ SHIFT_DEFECT_RATES_SQL = f"""
     FROM operators WINDOW w AS (PARTITION BY shift_start, location)"""
 
 
+def daily_equipment_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's daily availability, performance and quality, and their product."""
+    return production.equipment_effectiveness(archive(spark, data_dir))
+
+
+DAILY_EQUIPMENT_EFFECTIVENESS_SQL = f"""
+    WITH produced AS (
+        SELECT machine_id, {sql.day_of("timestamp")} AS day,
+               avg(production_count) / 5000 AS performance,
+               1 - sum(defect_count) / sum(production_count) AS quality
+        FROM sensor_readings
+        WHERE status = 'active' AND {sql.normal("production_count", "defect_count")} GROUP BY ALL)
+    SELECT machine_id, day,
+           active_seconds / nullif(active_seconds + maintenance_seconds, 0) AS availability,
+           performance, quality,
+           if(availability = 0, 0, availability * performance * quality) AS effectiveness
+    FROM ({DAILY_MACHINE_UTILIZATION_SQL}) LEFT JOIN produced USING (machine_id, day)"""
+
+
 def high_defect_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of place, operator, status, error and wear with unusually many defects."""
     return production.defect_conditions(archive(spark, data_dir))

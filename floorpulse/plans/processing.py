@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorpulse.functions.epochs import MINUTE
 from floorpulse.operators.audits import reconcile_outputs
 from floorpulse.operators.decode import flatten_gps
 from floorpulse.plans import sql_parts as sql
@@ -53,6 +54,27 @@ STREAM_DEDUPLICATED_METRICS_SQL = sql.closed_windows(
 )
 
 
+def stream_clock_guarded_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed five-minute metrics that no clock running ahead can close early.
+
+    Readings timed more than five minutes after they were logged go to a table of their own.
+    """
+    folder = run_folder(spark, "guarded-metrics")
+    _processor(
+        data_dir,
+        folder,
+        metrics_sink=parquet_sink(f"{folder}/metrics"),
+        max_lead_seconds=5 * MINUTE,
+        ahead_sink=parquet_sink(f"{folder}/ahead"),
+    ).run(spark)
+    return spark.read.parquet(f"{folder}/metrics")
+
+
+STREAM_CLOCK_GUARDED_METRICS_SQL = sql.closed_windows(
+    f"(SELECT * FROM {sql.decoded()} WHERE timestamp <= floor(epoch(log_time)) + 300)"
+)
+
+
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a table of cleaned readings, printing three of each batch."""
     folder = run_folder(spark, "clean-readings")

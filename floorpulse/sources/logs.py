@@ -33,37 +33,47 @@ KAFKA_COLUMNS = {
     "timestampType": "log_time_type",
 }
 
+# Without this limit one task reads a whole Kafka partition, however busy it is.
+_RECORDS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A Kafka cluster. ``options`` go to Spark's connector, which must be on the class path."""
+    """A Kafka cluster, reached through a connector that must be on Spark's class path.
+
+    ``options`` go to the connector. ``format`` can name another one with the same columns.
+    """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    format: str = "kafka"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The retained records of all topics but Kafka's own."""
-        reader = spark.read.format("kafka").options(**self._settings(subscribePattern="(?!__).*"))
-        return self._as_records(reader.load())
+        settings = self._source_settings(subscribePattern="(?!__).*")
+        return self._as_records(spark.read.format(self.format).options(**settings).load())
 
     def stream(self, spark: SparkSession, topic: str, start: Start, checkpoint: str) -> DataFrame:
         """A topic's records from ``start`` on. The connector keeps that position by itself."""
         offsets = start if isinstance(start, str) else json.dumps({topic: dict(start)})
-        settings = self._settings(subscribe=topic, startingOffsets=offsets)
-        return self._as_records(spark.readStream.format("kafka").options(**settings).load())
+        settings = self._source_settings(subscribe=topic, startingOffsets=offsets)
+        return self._as_records(spark.readStream.format(self.format).options(**settings).load())
 
     def append(self, messages: DataFrame) -> None:
         """Send a batch of messages, each at least once."""
-        writer = self._as_values(messages).write.format("kafka").mode("append")
+        writer = self._as_values(messages).write.format(self.format).mode("append")
         writer.options(**self._settings()).save()
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of messages, each at least once."""
-        return Sink("kafka", self._settings()).writer(self._as_values(messages))
+        return Sink(self.format, self._settings()).writer(self._as_values(messages))
 
     def _settings(self, **more: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **more, **self.options}
 
+    def _source_settings(self, **more: str) -> dict[str, str]:
+        return self._settings(maxRecordsPerPartition=str(_RECORDS_PER_TASK), **more)
+
     @staticmethod
     def _as_records(rows: DataFrame) -> DataFrame:
         return rows.withColumnsRenamed(KAFKA_COLUMNS).select(
@@ -121,7 +131,8 @@ class FileLog:
         if Folder(spark, self.path).exists("_spark_metadata"):
             raise ValueError(f"a stream writes {self.path}, so readers would skip appended files")
         last = self.read(spark).agg(F.max("log_offset")).first()[0] if self.exists(spark) else None
-        shifted = messages.withColumn("sequence", F.col("sequence") + (0 if last is None else last + 1))
+        first_free = 0 if last is None else last + 1
+        shifted = messages.withColumn("sequence", F.col("sequence") + first_free)
         self._as_records(shifted).write.mode("append").parquet(self.path)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -141,3 +152,10 @@ class FileLog:
 
 
 MessageLog = KafkaLog | FileLog
+
+
+def open_log(address: str, options: Mapping[str, str] | None = None) -> MessageLog:
+    """The log at ``kafka://host:port[,host:port]``, or in the folder that any other text names."""
+    if address.startswith("kafka://"):
+        return KafkaLog(address.removeprefix("kafka://"), options or {})
+    return FileLog(address, options or {})

@@ -19,9 +19,9 @@ class Sink:
         return rows.writeStream.outputMode("append").format(self.format).options(**self.options)
 
 
-def parquet_sink(path: str) -> Sink:
+def parquet_sink(path: str, **options: str) -> Sink:
     """A Parquet folder. Spark's file log makes each batch visible exactly once."""
-    return Sink("parquet", {"path": path})
+    return Sink("parquet", {"path": path, **options})
 
 
 def bigquery_sink(table: str, staging_bucket: str, **options: str) -> Sink:
@@ -33,6 +33,17 @@ def bigquery_sink(table: str, staging_bucket: str, **options: str) -> Sink:
     return Sink("bigquery", {"table": table, "temporaryGcsBucket": staging_bucket, **options})
 
 
+def open_sink(
+    address: str, staging_bucket: str | None = None, options: Mapping[str, str] | None = None
+) -> Sink:
+    """The table at ``bigquery://project.dataset.table``, or the folder that other text names."""
+    if not address.startswith("bigquery://"):
+        return parquet_sink(address, **(options or {}))
+    if not staging_bucket:
+        raise ValueError(f"{address} needs a staging bucket")
+    return bigquery_sink(address.removeprefix("bigquery://"), staging_bucket, **(options or {}))
+
+
 def preview_writer(rows: DataFrame, row_count: int = 3) -> DataStreamWriter:
     """A writer that prints the first rows of every batch in full.
 

@@ -103,7 +103,8 @@ class AdaptiveAnomalyModel:
         weight, total, squares = (F.col(f"past_{sensor}_{moment}") for moment in _POWERS)
         low, high = NORMAL_RANGES[sensor]
         mean = total / weight
-        variance = F.greatest(squares / weight - mean * mean, F.lit((self.noise_share * (high - low)) ** 2))
+        noise = self.noise_share * (high - low)
+        variance = F.greatest(squares / weight - mean * mean, F.lit(noise**2))
         return F.when(
             present(sensor) & (weight >= self.min_weight),
             F.struct(

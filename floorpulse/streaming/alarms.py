@@ -66,13 +66,14 @@ def _advance(points: DataFrame, open_alarms: DataFrame | None) -> tuple[DataFram
         F.max_by("temperature", "second").alias("temperature"),
         F.max_by("hot", "second").alias("hot"),
     )
+    lasted = F.col("second") - F.col("previous.second")
     return (
         transitions.select(
             "machine_id",
             F.timestamp_seconds("second").alias("event_time"),
             F.when(F.col("hot"), "raised").otherwise("cleared").alias("transition"),
             "temperature",
-            F.when(~F.col("hot"), F.col("second") - F.col("previous.second")).alias("alarm_seconds"),
+            F.when(~F.col("hot"), lasted).alias("alarm_seconds"),
         ),
         latest.where("hot"),
     )

@@ -37,7 +37,8 @@ def baseline_deviations(readings: DataFrame, baselines: DataFrame, limit: float
     )
     return (
         join_lookup(_qualifying(readings), baselines, BASELINE_KEYS, "left")
-        .select(*readings.columns, "baseline_mean", z_score.alias("z_score"), finding.alias("finding"))
+        .withColumns({"z_score": z_score, "finding": finding})
+        .select(*readings.columns, "baseline_mean", "z_score", "finding")
         .where(present("finding"))
     )
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floorpulse.operators.deliveries import accepted, inspect_payloads, rejected, stamp, subscribed
 from floorpulse.schema import DEVICE_TOPIC_FILTER, READINGS_TOPIC
@@ -22,9 +23,8 @@ class Bridge:
         checkpoint: A durable folder. A later run with the same one goes on where this one stopped.
         topic_filter: The MQTT filter for the deliveries to take.
         target_topic: The log topic to write.
-        replay_window: How far back the source may repeat deliveries, such as "1 day". They are
-            remembered that long, at the cost of a shuffle, and anything older counts as a repeat.
-            Without it the bridge keeps no state.
+        replay_window: How long to remember a delivery and skip its replays, such as "1 day".
+            This costs a shuffle; without it the bridge keeps no state.
         random_ids: Stamp random UUIDs instead of ids that a replay would repeat.
         write_every: How often a continuous run writes.
     """
@@ -56,5 +56,10 @@ class Bridge:
     def _first_time(self, deliveries: DataFrame) -> DataFrame:
         if self.replay_window is None:
             return deliveries
-        recent = deliveries.withWatermark("received_at", self.replay_window)
-        return recent.dropDuplicates(["delivery_id", "received_at"])
+        # The bridge's own clock ends the memory, so no delivery is ever dropped for being old.
+        return (
+            deliveries.withColumn("_seen_at", F.current_timestamp())
+            .withWatermark("_seen_at", self.replay_window)
+            .dropDuplicatesWithinWatermark(["delivery_id"])
+            .drop("_seen_at")
+        )

@@ -72,7 +72,12 @@ def _advance(
         }
     )
     outcomes = with_trailing(
-        reversed_events, ["machine_id"], "position", within_seconds, ["requests"], ["request_position"]
+        reversed_events,
+        ["machine_id"],
+        "position",
+        within_seconds,
+        sums=["requests"],
+        maxima=["request_position"],
     )
     newest = events.agg(F.max("second")).scalar()
     return (

@@ -1,5 +1,6 @@
 """Starting, waiting for and stopping the streams that make up one job."""
 
+import time
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from floorpulse.session import overridden
 from floorpulse.sources.versioned import VersionedTable
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.02
 
 
 class StreamGroup(ExitStack):
@@ -47,7 +48,11 @@ class StreamGroup(ExitStack):
         """Return when all streams have ended; raise as soon as one has failed."""
         running = list(self.queries.values())
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            # An interrupt during a blocking call to Spark would surface as a connection error.
+            time.sleep(_POLL_SECONDS)
+            for ended in [query for query in running if not query.isActive]:
+                ended.awaitTermination()
+                running.remove(ended)
 
 
 def run_stream(

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorpulse.operators.clean import clean, offer_to_sql
@@ -33,7 +33,7 @@ class RunSummary:
 
 @dataclass(frozen=True)
 class Processor:
-    """Streams one topic of the log into up to three outputs, each with its own progress.
+    """Streams one topic of the log into several outputs, each with its own progress.
 
     Attributes:
         log: Where the records come from.
@@ -49,6 +49,9 @@ class Processor:
         deduplicate: Count a redelivered reading once in the metrics.
         strict_late: Drop a late reading already in the batch that closes its window. By default
             that batch still counts it.
+        max_lead_seconds: Keep a reading out of the metrics if it is timed more than this after
+            it was logged. One clock that runs ahead would otherwise close every machine's
+            windows early. ``ahead_sink`` then gets these readings.
         write_every: How often a continuous run writes to the sinks.
         preview_every: How often a continuous run prints its preview.
     """
@@ -65,6 +68,8 @@ class Processor:
     skip_missing: bool = False
     deduplicate: bool = False
     strict_late: bool = False
+    max_lead_seconds: int | None = None
+    ahead_sink: Sink | None = None
     write_every: str = "1 minute"
     preview_every: str = "10 seconds"
 
@@ -73,6 +78,8 @@ class Processor:
             raise ValueError("the processor needs a metrics sink, a readings sink or the preview")
         if self.strict_late and self.deduplicate:
             raise ValueError("strict_late allows one stateful step, but deduplicate needs two")
+        if (self.max_lead_seconds is None) != (self.ahead_sink is None):
+            raise ValueError("max_lead_seconds and ahead_sink go together")
 
     def run(self, spark: SparkSession, continuous: bool = False) -> RunSummary:
         """Process what is available and return, or go on until interrupted if ``continuous``.
@@ -97,14 +104,20 @@ class Processor:
         if self.readings_sink:
             writer = self.readings_sink.writer(clean(readings))
             group.start("readings", writer, self.checkpoint, self.write_every)
+        if self.ahead_sink:
+            ahead = decode(records, keep=[*LOG_POSITION, "log_time"]).where(self._is_ahead())
+            group.start("ahead", self.ahead_sink.writer(ahead), self.checkpoint, self.write_every)
         if self.preview:
             writer = preview_writer(clean(readings))
             group.start("preview", writer, self.checkpoint, self.preview_every)
 
     def _metrics(self, records: DataFrame) -> DataFrame:
         counted = records.observe("read", F.count("*").alias("records"))
+        readings = decode(counted, METRIC_FIELDS, keep=["log_time"])
+        if self.ahead_sink:
+            readings = readings.where(~self._is_ahead())
         metrics = closed_window_metrics(
-            decode(counted, METRIC_FIELDS),
+            readings.drop("log_time"),
             self.window_seconds,
             self.lateness_seconds,
             self.skip_missing,
@@ -114,6 +127,9 @@ class Processor:
             "appended", F.count("*").alias("windows"), F.sum("record_count").alias("records")
         )
 
+    def _is_ahead(self) -> Column:
+        return F.col("timestamp") > F.unix_seconds("log_time") + self.max_lead_seconds
+
 
 def _summary(group: StreamGroup) -> RunSummary:
     if "metrics" not in group.queries:

@@ -16,7 +16,7 @@ SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.p
 def reporting_sessions(
     readings: DataFrame, gap_seconds: int = 600, lateness_seconds: int = LATENESS_SECONDS
 ) -> DataFrame:
-    """Readings, errors and output of each session, which ends ``gap_seconds`` after its last row."""
+    """Readings, errors and output per session, which ends ``gap_seconds`` after its last row."""
     totals = {
         "record_count": F.count("*"),
         "error_count": F.count_if(has_error()),
