@@ -1,6 +1,7 @@
 """Small tables for tests. Every row and every corrupted payload here is made up for the tests."""
 
 import json
+import os
 import uuid
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -80,13 +81,22 @@ def deliveries_frame(spark, payloads):
 
 
 def land(folder, rows, schema=READING_SCHEMA):
-    """Add one Parquet file to a folder that a stream watches."""
+    """Add one Parquet file to a folder that a stream watches, as its newest."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     draft = Path(folder) / f".{uuid.uuid4().hex}.parquet"
     pq.write_table(arrow_table(rows, schema), draft)
+    modified = draft.stat().st_mtime + len(os.listdir(folder))
+    os.utime(draft, (modified, modified))
     draft.rename(draft.with_name(draft.name[1:]))
 
 
+def land_records(folder, values, **envelope):
+    """Add log records with the given values after those that the folder holds already."""
+    stored = sum(pq.read_metadata(file).num_rows for file in Path(folder).glob("*.parquet"))
+    records = [log_record(*numbered, **envelope) for numbered in enumerate(values, stored)]
+    land(folder, records, LOG_SCHEMA)
+
+
 def write_tables(folder, **rows):
     """A data folder with the given rows; tables that aren't named are empty."""
     for table, schema in TABLE_SCHEMAS.items():

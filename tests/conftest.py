@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the folder of the sample tables."""
+"""One Spark session for all tests, and the folders of the tables that they share."""
 
 import os
 from pathlib import Path
@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from floorpulse.session import build_session
+from tests.builders import write_tables
+from tests.odd_fleet import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.host": "127.0.0.1",
+        "spark.driver.bindAddress": "127.0.0.1",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # An odd zone makes every test fail whose result depends on the session's zone.
@@ -24,3 +28,23 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_rows):
+    return write_tables(tmp_path_factory.mktemp("odd-fleet"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("no-fleet"))

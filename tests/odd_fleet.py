@@ -15,7 +15,8 @@ LOCATIONS = ["Hall"] * 6 + ["hall", "工場", ""]
 STEPS = [0, 0, 1, 1, 30, 59, 60, 60, 120, 120, 120, 299, 300, 301, 600, 601, 1800, 1801]
 SPOTS = [(10.0, 179.9999), (10.0, -179.9999), (10.0004, 179.9999), (90.0, 0.0), (0.0, 0.0), (0, 1)]
 TOPICS = ["machine", "machine/", "machine/a/b", "machine//x", "machinery/x", "$SYS/a", "/", "a.b"]
-FILTERS = ["#", "+", "+/+", "machine/#", "machine/+/#", "machine//+", "$SYS/#", "a.b", "a+", "", "#/a"]
+VALID_FILTERS = ["#", "+", "+/+", "machine/#", "machine/+/#", "machine//+", "$SYS/#", "a.b"]
+FILTERS = [*VALID_FILTERS, "a+", "", "#/a"]
 
 
 def odd_tables(seed=1):
@@ -83,7 +84,7 @@ def _readings(dice):
                 rows.append(_reading(dice, machine, second))
     for midnight in midnights:
         for step in range(-15, 16):
-            steady = {"temperature": 50.0 + (step > 0) * step / 8, "vibration": 1.0 + (abs(step) < 2)}
+            steady = {"temperature": 50.0 + max(step, 0) / 8, "vibration": 1.0 + (abs(step) < 2)}
             rows.append(_reading(dice, "M-steady", midnight + 120 * step) | steady)
     rows += dice.sample(rows, 60)
     rows += [row | {"record_id": dice.choice([None, "again"])} for row in dice.sample(rows, 60)]
@@ -134,7 +135,8 @@ def _log_records(dice, archived):
             if dice.random() < 0.15:
                 message = dice.choice(archived) | dice.choice([{}, {"record_id": "new"}])
             value = _damaged(dice, message) if dice.random() < 0.98 else None
-            records.append(log_record(offset, value, partition, topic, sent + dice.choice([0, -90.5])))
+            logged = sent + dice.choice([0, -90.5])
+            records.append(log_record(offset, value, partition, topic, logged))
     dice.shuffle(records)
     return records
 
@@ -146,7 +148,8 @@ def _deliveries(dice):
         message = _reading(dice, dice.choice(MACHINES), received - dice.choice(STEPS))
         fields = dice.choice([DEVICE_FIELDS] * 9 + [READING_FIELDS])
         payload = _damaged(dice, {field: message[field] for field in fields})
-        rows.append(delivery(number, payload, dice.choice(TOPICS), received + dice.choice([0, 0.9])))
+        topic = dice.choice(TOPICS)
+        rows.append(delivery(number, payload, topic, received + dice.choice([0, 0.9])))
     return rows
 
 
@@ -154,7 +157,7 @@ def _commits(dice, records):
     return [
         {
             "commit_id": number,
-            "group_id": dice.choice(["metrics-writer", "metrics-writer", "audit", f"once-{number}"]),
+            "group_id": dice.choice(["metrics-writer"] * 2 + ["audit", f"once-{number}"]),
             "topic": dice.choice([record["topic"]] * 15 + ["gone"]),
             "log_partition": record["log_partition"],
             "next_offset": record["log_offset"] + dice.choice([0, 1, 1, 2, -(2**20), 2**30]),
