@@ -8,7 +8,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from floorpulse import schema
 from floorpulse.jobs import archive
@@ -21,6 +21,7 @@ from floorpulse.sources.logs import MessageLog, Start, open_log
 from floorpulse.sources.sinks import Sink, open_sink
 from floorpulse.sources.tables import stream_parquet
 from floorpulse.streaming.bridge import Bridge
+from floorpulse.streaming.chains import archive_log
 from floorpulse.streaming.processor import Processor
 
 logger = logging.getLogger(__name__)
@@ -60,12 +61,13 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
         for add in add_options:
             add(subparser)
 
-    command("bridge", _bridge, _add_log, _add_stream, _add_bridge)
-    command("process", _process, _add_log, _add_stream, _add_processor)
+    command("bridge", _bridge, _add_log, _add_stream, _add_sinks, _add_bridge)
+    command("process", _process, _add_log, _add_stream, _add_sinks, _add_processor)
     command("monitor", _monitor, _add_log)
+    command("archive", _archive, _add_log, _add_stream, _add_archive)
+    command("tidy-archive", _tidy_archive, _add_archive, _add_retention)
     command("republish", _republish, _add_log, _add_readings)
     command("backfill", _backfill, _add_readings, _add_backfill)
-    command("tidy-archive", _tidy_archive, _add_archive)
     command("query", _query, _add_query)
     command("queries", _list_queries)
     return parser.parse_args(arguments)
@@ -145,14 +147,12 @@ def _monitor(spark: SparkSession, options: Namespace) -> None:
 
 def _republish(spark: SparkSession, options: Namespace) -> None:
     """Replay archived readings into the log as JSON messages."""
-    readings = spark.read.schema(schema.READING_SCHEMA).parquet(options.readings)
-    _log(options).append(encode(readings, options.topic))
+    _log(options).append(encode(_readings(spark, options), options.topic))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the days of a metrics table that the given readings cover."""
-    readings = spark.read.schema(schema.READING_SCHEMA).parquet(options.readings)
-    MetricsTable(spark, options.table, options.window_seconds).backfill(readings)
+    MetricsTable(spark, options.table, options.window_seconds).backfill(_readings(spark, options))
 
 
 def _add_backfill(parser: ArgumentParser) -> None:
@@ -160,6 +160,12 @@ def _add_backfill(parser: ArgumentParser) -> None:
     parser.add_argument("--window-seconds", type=int, default=schema.WINDOW_SECONDS)
 
 
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Stream the log into an archive table of decoded readings."""
+    table = archive.archive_table(spark, options.table)
+    archive_log(spark, _log(options), table, options.checkpoint, options.topic, options.continuous)
+
+
 def _tidy_archive(spark: SparkSession, options: Namespace) -> None:
     """Take old days out of an archive table and merge the small files of the others."""
     table = archive.archive_table(spark, options.table)
@@ -172,6 +178,9 @@ def _tidy_archive(spark: SparkSession, options: Namespace) -> None:
 
 def _add_archive(parser: ArgumentParser) -> None:
     parser.add_argument("--table", required=True, help="the folder of the archive table")
+
+
+def _add_retention(parser: ArgumentParser) -> None:
     parser.add_argument("--keep-from", required=True, type=date.fromisoformat, metavar="DATE")
 
 
@@ -205,12 +214,15 @@ def _add_log(parser: ArgumentParser) -> None:
 def _add_stream(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="a durable folder for the progress")
     parser.add_argument("--continuous", action="store_true", help="run until interrupted")
+
+
+def _add_sinks(parser: ArgumentParser) -> None:
     parser.add_argument("--staging-bucket", help="the bucket through which BigQuery is loaded")
     _add_settings(parser, "--sink-option", "an option for the sinks, such as credentialsFile")
 
 
 def _add_readings(parser: ArgumentParser) -> None:
-    parser.add_argument("--readings", required=True, help="decoded readings in Parquet")
+    parser.add_argument("--readings", required=True, help="an archive table or plain Parquet")
 
 
 def _add_settings(parser: ArgumentParser, flag: str, purpose: str) -> None:
@@ -232,6 +244,13 @@ def _start(text: str) -> Start:
     return {int(partition): int(offset) for partition, offset in dict(json.loads(text)).items()}
 
 
+def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
+    table = archive.archive_table(spark, options.readings)
+    if table.exists():
+        return table.read()
+    return spark.read.schema(schema.READING_SCHEMA).parquet(options.readings)
+
+
 def _log(options: Namespace) -> MessageLog:
     return open_log(options.log, dict(options.log_option))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorpulse.operators.skew import with_group_values
+from floorpulse.operators.skew import join_lookup, with_group_values
 from floorpulse.sources.storage import checkpointed
 
 
@@ -42,7 +42,7 @@ def label_groups(members: DataFrame, edges: DataFrame, name: str, size: str) ->
     ``members`` has a row per machine with the graph ``node`` that stands for it.
     """
     rooted = checkpointed(
-        members.join(connected_components(edges), "node", "left").withColumns(
+        join_lookup(members, connected_components(edges), ["node"], "left").withColumns(
             {"root": F.coalesce("root", "node"), "one": F.lit(1)}
         )
     )

@@ -1,6 +1,8 @@
 """Read positions in one topic: rows of ``log_partition`` and the ``next_offset`` to read."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import ge, lt, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from floorpulse.operators.skew import join_lookup
 from floorpulse.schema import READINGS_TOPIC
 
+FILTERED_PARTITIONS = 64
+
 
 def of_topic(records: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
     """The rows of exactly one topic; case matters."""
@@ -26,12 +30,23 @@ def end_positions(records: DataFrame) -> DataFrame:
 
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records at or after their partition's position; a partition without one comes whole."""
-    joined = join_lookup(records, positions, ["log_partition"], "left")
-    unread = F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
-    return joined.where(unread).select(records.columns)
+    return _bounded(records, positions, ge, unlisted=True)
 
 
 def until_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records before their partition's position; a partition without one gives nothing."""
-    joined = join_lookup(records, positions, ["log_partition"])
-    return joined.where(F.col("log_offset") < F.col("next_offset")).select(records.columns)
+    return _bounded(records, positions, lt, unlisted=False)
+
+
+def _bounded(
+    records: DataFrame, positions: DataFrame, compare: Callable, unlisted: bool
+) -> DataFrame:
+    """A few positions become a filter, with which the scan can skip files. More are joined."""
+    partition, offset = F.col("log_partition"), F.col("log_offset")
+    listed = dict(positions.select(partition, "next_offset").take(FILTERED_PARTITIONS + 1))
+    if len(listed) > FILTERED_PARTITIONS:
+        joined = join_lookup(records, positions, ["log_partition"], "left")
+        within = F.coalesce(compare(offset, F.col("next_offset")), F.lit(unlisted))
+        return joined.where(within).select(records.columns)
+    ranges = ((partition == number) & compare(offset, bound) for number, bound in listed.items())
+    return records.where(reduce(or_, ranges, ~partition.isin(*listed) & unlisted))

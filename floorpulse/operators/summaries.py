@@ -90,7 +90,9 @@ def sample_per_machine(readings: DataFrame, size: int = 30, seed: int = 0) -> Da
     )
     lot = F.xxhash64(F.lit(seed), "machine_id", "record_id")
     drawn = top_per_group(messages, ["machine_id"], [lot, "record_id"], size, "draw")
-    totals = messages.groupBy("machine_id").agg(F.count("*").alias("machine_messages"))
+    # A count that reads event_time needs the same columns as the draw, so both share one shuffle.
+    message_count = F.count("event_time") + F.count_if(F.isnull("event_time"))
+    totals = messages.groupBy("machine_id").agg(message_count.alias("machine_messages"))
     total = F.col("machine_messages")
     return drawn.join(totals, "machine_id").select(
         *messages.columns, total, (total / F.least(total, F.lit(size))).alias("weight")

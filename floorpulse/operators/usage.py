@@ -87,6 +87,27 @@ def daily_energy(readings: DataFrame, hold_seconds: int = HOLD_SECONDS) -> DataF
     )
 
 
+def unproductive_energy(readings: DataFrame, hold_seconds: int = HOLD_SECONDS) -> DataFrame:
+    """Kilowatt-hours per machine and day, and those drawn idle or waiting for maintenance."""
+    draw = F.struct(F.col("power_consumption_kw").alias("kw"), "status")
+    points = machine_points(readings, in_range("power_consumption_kw"), draw=draw)
+    kwh = F.col("draw.kw") * F.col("seconds") / HOUR
+    idle, waiting = (
+        F.sum(F.when(F.col("draw.status") == status, kwh).otherwise(0.0))
+        for status in (IDLE, NEEDS_MAINTENANCE)
+    )
+    return (
+        held_spans(points, hold_seconds)
+        .groupBy("machine_id", "day")
+        .agg(
+            F.sum(kwh).alias("energy_kwh"),
+            idle.alias("idle_kwh"),
+            waiting.alias("maintenance_kwh"),
+            ((idle + waiting) / F.sum(kwh)).alias("unproductive_share"),
+        )
+    )
+
+
 def peak_demand(readings: DataFrame, window_seconds: int = 900) -> DataFrame:
     """Each location's daily peak of demand, which is the sum of its machines' mean power."""
     window = ("location", "day", "window_start")

@@ -18,8 +18,7 @@ def decode_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECODE_LOG_RECORDS_SQL = f"""
-    SELECT log_partition, log_offset,
-           {", ".join(READING_FIELDS).replace("gps_coordinates", "gps_lat, gps_lon")},
+    SELECT log_partition, log_offset, {sql.FLAT_READING_COLUMNS},
            {sql.instant("timestamp")} AS event_time
     FROM {sql.decoded()}"""
 

@@ -68,6 +68,23 @@ DAILY_LOCATION_ENERGY_SQL = f"""
     FROM {_held_seconds(_POWER_POINTS)} GROUP BY ALL"""
 
 
+def daily_unproductive_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy that each machine draws per day while it makes nothing."""
+    return usage.unproductive_energy(archive(spark, data_dir))
+
+
+_STATUS_POWER_POINTS = sql.points(
+    "{'kw': power_consumption_kw, 'status': coalesce(status, '')}",
+    sql.normal("power_consumption_kw"),
+)
+DAILY_UNPRODUCTIVE_ENERGY_SQL = f"""
+    SELECT machine_id, day, fsum(value.kw) / 3600 AS energy_kwh,
+           fsum(if(value.status = 'idle', value.kw, 0)) / 3600 AS idle_kwh,
+           fsum(if(value.status = 'maintenance_required', value.kw, 0)) / 3600 AS maintenance_kwh,
+           (idle_kwh + maintenance_kwh) / energy_kwh AS unproductive_share
+    FROM {_held_seconds(_STATUS_POWER_POINTS)} GROUP BY machine_id, day"""
+
+
 def location_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's daily peak of power demand, and the quarter hour in which it came."""
     return usage.peak_demand(archive(spark, data_dir))

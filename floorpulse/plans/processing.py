@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floorpulse.functions.epochs import MINUTE
+from floorpulse.jobs.archive import archive_table
 from floorpulse.operators.audits import reconcile_outputs
 from floorpulse.operators.decode import flatten_gps
 from floorpulse.plans import sql_parts as sql
 from floorpulse.plans.inputs import message_log
 from floorpulse.sources.sinks import parquet_sink
 from floorpulse.sources.storage import run_folder
+from floorpulse.streaming.chains import archive_log
 from floorpulse.streaming.lifecycle import StreamGroup
 from floorpulse.streaming.processor import Processor
 
@@ -87,6 +89,17 @@ STREAM_CLEAN_READINGS_SQL = f"""
     SELECT log_partition, log_offset, {sql.cleaned_columns()} FROM {sql.decoded()}"""
 
 
+def stream_log_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into an archive of uncleaned readings, stored by their day of arrival."""
+    folder = run_folder(spark, "streamed-archive")
+    table = archive_table(spark, f"{folder}/table")
+    archive_log(spark, message_log(data_dir), table, f"{folder}/checkpoint")
+    return flatten_gps(table.read())
+
+
+STREAM_LOG_TO_ARCHIVE_SQL = f"SELECT {sql.FLAT_READING_COLUMNS} FROM {sql.decoded()}"
+
+
 def run_processor_both_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write cleaned readings and metrics side by side, and account for every record in both."""
     folder = run_folder(spark, "both-outputs")

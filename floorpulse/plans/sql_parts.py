@@ -3,6 +3,7 @@
 from floorpulse.schema import EPOCH_FIELDS, NORMAL_RANGES, READING_FIELDS
 
 TOPIC_RECORDS = "(SELECT * FROM log_records WHERE topic = 'machine-data')"
+FLAT_READING_COLUMNS = ", ".join(READING_FIELDS).replace("gps_coordinates", "gps_lat, gps_lon")
 
 # Follows the tables ``machines`` and ``links`` in a recursive WITH clause.
 COMPONENTS = """

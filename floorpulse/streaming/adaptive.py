@@ -19,7 +19,7 @@ from floorpulse.operators.sequences import DECAY_REACH, with_decayed_sums
 from floorpulse.schema import LATENESS_SECONDS, NORMAL_RANGES, WINDOW_SECONDS
 from floorpulse.sources.versioned import VersionedTable
 from floorpulse.streaming.event_time import watermarked
-from floorpulse.streaming.lifecycle import carrying_writer
+from floorpulse.streaming.table_writers import carrying_writer
 
 MODEL_KEYS = ("machine_id", "location", "last_maintenance_date", "status")
 SENSORS = ("temperature", "vibration", "power_consumption_kw", "motor_current_amps")

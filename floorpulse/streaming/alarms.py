@@ -16,7 +16,7 @@ from floorpulse.schema import LATENESS_SECONDS
 from floorpulse.sources.storage import checkpointed
 from floorpulse.sources.versioned import VersionedTable
 from floorpulse.streaming.event_time import watermarked
-from floorpulse.streaming.lifecycle import carrying_writer
+from floorpulse.streaming.table_writers import carrying_writer
 
 
 def overheat_alarm_writer(

@@ -3,9 +3,14 @@
 from pyspark.sql import SparkSession
 
 from floorpulse.jobs.monitor import LogReport, monitor_log
+from floorpulse.operators.decode import decode
+from floorpulse.schema import READINGS_TOPIC
+from floorpulse.sources.logs import MessageLog
+from floorpulse.sources.versioned import VersionedTable
 from floorpulse.streaming.bridge import Bridge
-from floorpulse.streaming.lifecycle import StreamGroup
+from floorpulse.streaming.lifecycle import StreamGroup, run_stream
 from floorpulse.streaming.processor import Processor, RunSummary
+from floorpulse.streaming.table_writers import appending_writer
 
 
 def scheduled_run(spark: SparkSession, processor: Processor) -> tuple[LogReport, RunSummary]:
@@ -32,3 +37,16 @@ def bridge_and_process(
         bridge.start_in(group)
         processor.start_in(group)
         group.wait()
+
+
+def archive_log(
+    spark: SparkSession,
+    log: MessageLog,
+    archive: VersionedTable,
+    checkpoint: str,
+    topic: str = READINGS_TOPIC,
+    continuous: bool = False,
+) -> None:
+    """Decode every record of a topic into the archive, before the log's retention removes it."""
+    readings = decode(log.stream(spark, topic, "earliest", checkpoint))
+    run_stream(spark, appending_writer(readings, archive), checkpoint, continuous)

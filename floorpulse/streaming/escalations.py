@@ -16,7 +16,7 @@ from floorpulse.operators.sequences import with_trailing
 from floorpulse.schema import LATENESS_SECONDS, NEEDS_MAINTENANCE
 from floorpulse.sources.versioned import VersionedTable
 from floorpulse.streaming.event_time import watermarked
-from floorpulse.streaming.lifecycle import carrying_writer
+from floorpulse.streaming.table_writers import carrying_writer
 
 # No error has an empty code, so that code can stand for a request.
 _REQUEST = ""

@@ -47,15 +47,20 @@ def test_republish_and_backfill(spark, tmp_path):
     assert rows_of(MetricsTable(spark, f"{tmp_path}/metrics").read(), "record_count") == [(2,)]
 
 
-def test_tidy_archive(spark, tmp_path):
-    line = f"tidy-archive --table {tmp_path} --keep-from 2025-03-06"
+def test_archive_and_tidy_and_backfill(spark, tmp_path):
+    table = f"{tmp_path}/archive"
+    tidy = f"tidy-archive --table {table} --keep-from 2025-03-06"
     with pytest.raises(FileNotFoundError):
-        run(spark, line)
-    table = archive_table(spark, str(tmp_path))
-    rows = [{"processing_timestamp": second} for second in (MIDNIGHT, MIDNIGHT + DAY)]
-    table.append(readings_frame(spark, rows))
-    run(spark, line)
-    assert table.days() == ["2025-03-06"]
+        run(spark, tidy)
+    for second in (0, DAY):
+        land_records(tmp_path / "log", [reading(second, processing_timestamp=MIDNIGHT + second)])
+        run(spark, f"archive --log {tmp_path}/log --table {table} --checkpoint {tmp_path}/progress")
+    assert archive_table(spark, table).read().count() == 2
+
+    run(spark, tidy)
+    run(spark, f"backfill --readings {table} --table {tmp_path}/metrics")
+    metrics = MetricsTable(spark, f"{tmp_path}/metrics").read()
+    assert rows_of(metrics, "window_start") == [(MIDNIGHT + DAY,)]
 
 
 def test_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):

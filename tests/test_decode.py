@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -62,6 +63,28 @@ def test_decoding_fewer_fields_gives_the_same_values(spark):
     assert_same_rows(rows_of(decode(records, fields, keep=["log_offset"])), whole)
 
 
+def test_randomly_damaged_messages_decode_as_a_plain_parser_reads_them(spark):
+    kinds = {"vibration": (int, float), "defect_count": (int,), "runtime_hours": (int,)}
+    whole = (
+        '{"vibration": 1.5, "x": ["a"], "defect_count": {"y": [2]}, "runtime_hours": 7,'
+        ' "defect_count": 3, "vibration": "4"}'
+    )
+    dice = random.Random(12)
+    texts, expected = [], []
+    for offset in range(4000):
+        at = dice.randrange(len(whole))
+        text = whole[:at] + dice.choice(["", *'{}[]",:\\ 0-.']) + whole[at + dice.randrange(4) :]
+        try:
+            message, _ = json.JSONDecoder().raw_decode(text.lstrip())
+        except ValueError:
+            message = None
+        members = message if isinstance(message, dict) else {}
+        fitting = {key: it for key, it in members.items() if type(it) in kinds.get(key, ())}
+        texts.append(text)
+        expected.append((offset, *map(fitting.get, kinds)))
+    assert_same_rows(rows_of(decode(records_frame(spark, texts), kinds, ["log_offset"])), expected)
+
+
 def test_wide_epochs_keep_dates_after_2038_but_not_milliseconds(spark):
     seconds = [MIDNIGHT, 2**31, MIDNIGHT * 1000, 2**63]
     decoded = wide_instants(records_frame(spark, [{"timestamp": second} for second in seconds]))

@@ -1,6 +1,7 @@
 """Jobs that keep a table up to date: reruns change nothing, and failures lose nothing."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -9,6 +10,12 @@ from floorpulse.jobs.archive import KeyedArchive, archive_table, compact, expire
 from floorpulse.jobs.catch_up import catch_up
 from floorpulse.jobs.location_history import LocationHistory
 from floorpulse.jobs.metrics_table import MetricsTable
+from floorpulse.operators.positions import (
+    FILTERED_PARTITIONS,
+    from_positions,
+    positions_frame,
+    until_positions,
+)
 from floorpulse.schema import READING_FIELDS
 from floorpulse.sources.versioned import UNDATED, VersionedTable
 from tests.builders import MIDNIGHT, reading, readings_frame, records_frame
@@ -95,6 +102,17 @@ def test_positions_move_only_after_the_metrics_are_written(spark, tmp_path, monk
     assert rows_of(positions.read()) == [(0, 3), (4, 17)]
 
 
+@pytest.mark.parametrize("listed", [0, FILTERED_PARTITIONS, FILTERED_PARTITIONS + 1])
+def test_positions_split_the_log_whether_they_are_few_or_many(spark, listed):
+    places = list(product(range(listed + 2), range(4)))
+    records = spark.createDataFrame(places, ["log_partition", "log_offset"])
+    starts = {partition: partition % 6 for partition in range(listed)}
+    read = [(number, offset) for number, offset in places if offset < starts.get(number, 0)]
+    positions = positions_frame(spark, starts)
+    assert rows_of(until_positions(records, positions)) == read
+    assert rows_of(from_positions(records, positions)) == sorted(set(places) - set(read))
+
+
 def test_a_late_sighting_splits_a_stay(spark, tmp_path):
     history = LocationHistory(spark, str(tmp_path))
     history.load(readings_frame(spark, [reading(second) for second in (0, 10, 30, 3 * DAY)]))
