@@ -1,119 +1,135 @@
 """Machines that repeatedly show the same error at the same time and place.
 
 An *occasion* is a location, an error code and a time window. Two machines are linked when they
-share at least two. One outage can put a whole site into an occasion, so pairs of machines are
-never listed:
-
-* machines with the same occasions become one *profile*, with their number as its weight;
-* an occasion's profiles are the bits of 64-bit words, and bitwise operations find those that a
-  profile meets twice, a word at a time;
-* a profile's most crowded occasion is only looked up for the words that it has met elsewhere,
-  since a partner must share another occasion too.
+share at least two. One outage can put a whole site into an occasion, so pairs of machines never
+become rows. Instead, machines are packed by site into *blocks* of bounded size. A *tile* is two
+blocks with the occasions that they have in common. One task finds a tile's links in bit sets and
+returns a row per machine: its number of partners there, and a member of its group.
 """
 
+import sys
+from collections import defaultdict
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorpulse.functions.epochs import slot
 from floorpulse.functions.readings import has_error, present
 from floorpulse.operators.graph import label_groups
-from floorpulse.operators.skew import join_lookup, with_group_values
 from floorpulse.schema import WINDOW_SECONDS
 from floorpulse.sources.storage import checkpointed
 
-_WORD = ["weight", "first_node"]
-_WORD_BITS = 64
-_VISITS_PER_SALT = 256
+# The code for a tile travels with each task, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_OCCASION = ["location", "error_code", "window"]
+# A machine takes up at least this much of a block, which bounds the length of the bit sets.
+_LEAST_SIZE = 64
+
 
+def shared_fault_groups(
+    readings: DataFrame, window_seconds: int = WINDOW_SECONDS, block_size: int = 2**18
+) -> DataFrame:
+    """Each erring machine's occasions, directly linked machines, and group of chained links.
 
-def shared_fault_groups(readings: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Each erring machine's occasions, directly linked machines, and group of chained links."""
-    occasion = F.struct("location", "error_code", slot("timestamp", window_seconds).alias("window"))
-    attendance = checkpointed(
+    A block is full when its machines have ``block_size`` occasions between them. That sets the
+    size of a task and has no effect on the result.
+    """
+    visits = checkpointed(
         readings.where(present("machine_id", "location", "timestamp") & has_error())
-        .select("machine_id", occasion.alias("occasion"), F.lit(1).alias("one"))
+        .withColumn("window", slot("timestamp", window_seconds))
+        .select("machine_id", *_OCCASION)
         .distinct()
+        .withColumn("visit", F.monotonically_increasing_id())
     )
-    attendance = checkpointed(with_group_values(attendance, ["occasion"], crowd=(F.sum, "one")))
-    machines = checkpointed(_describe_machines(attendance))
-    profiles = checkpointed(_number_profiles(machines))
-    partners = checkpointed(_partners(attendance.where(F.col("crowd") > 1), profiles))
-
-    # A profile is among its own partners, which counts the machine itself once too often.
-    link_counts = partners.groupBy("node").agg(
-        (F.sum(F.bit_count("bits") * F.col("weight")) - 1).alias("link_count")
+    machines = checkpointed(_pack_machines(visits, block_size))
+    links = checkpointed(
+        _spread_over_tiles(visits.join(machines.where("occasion_count > 1"), "machine_id"))
+        .groupBy("low", "high")
+        .applyInPandas(_link_tile, "node long, partners long, root long")
     )
-    counted = profiles.select("profile", "node").join(link_counts, "node")
-    sociable = join_lookup(machines, counted, ["profile"]).select(
-        "machine_id", "occasion_count", "link_count", "node"
+    link_counts = links.groupBy("node").agg(F.sum("partners").alias("link_count"))
+    members = machines.join(link_counts, "node", "left").select(
+        "machine_id", "occasion_count", F.zeroifnull("link_count").alias("link_count"), "node"
     )
-    grouped = label_groups(sociable, _edges(partners), "fault_group", "group_size")
-    alone = machines.where(~present("profile")).withColumns(
-        {"link_count": F.lit(0), "fault_group": F.col("machine_id"), "group_size": F.lit(1)}
-    )
-    return grouped.unionByName(alone.select(grouped.columns))
-
+    edges = links.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return label_groups(members, edges, "fault_group", "group_size")
 
-def _describe_machines(attendance: DataFrame) -> DataFrame:
-    """A ``profile`` is a 128-bit digest of the shared occasions; null for fewer than two."""
-    shared = F.col("crowd") > 1
-    digest = [F.bit_xor(F.when(shared, F.xxhash64(F.lit(seed), "occasion"))) for seed in (1, 2)]
-    return attendance.groupBy("machine_id").agg(
-        F.count("*").alias("occasion_count"),
-        F.when(F.count_if(shared) > 1, F.struct(*digest)).alias("profile"),
-        F.max(F.struct("crowd", "occasion"))["occasion"].alias("busiest"),
-    )
 
-
-def _number_profiles(machines: DataFrame) -> DataFrame:
-    """Number the profiles so that those of one weight and place fill the same words."""
-    order = ("weight", "busiest", "machine_id")
+def _pack_machines(visits: DataFrame, block_size: int) -> DataFrame:
+    """Give each machine a ``node`` and a ``block`` number; both rise from site to site."""
+    size = F.greatest("occasion_count", F.lit(_LEAST_SIZE))
+    in_order = Window.partitionBy("range").orderBy("node")
+    filled = F.sum(size).over(in_order) - size
     return (
-        machines.where(present("profile"))
-        .groupBy("profile", "busiest")
-        .agg(F.min("machine_id").alias("machine_id"), F.count("*").alias("weight"))
-        .orderBy(*order)
-        .withColumn("node", F.monotonically_increasing_id())
+        visits.groupBy("machine_id")
+        .agg(F.count("*").alias("occasion_count"), F.mode("location", True).alias("site"))
+        .orderBy("site", "machine_id")
+        .withColumns({"node": F.monotonically_increasing_id(), "range": F.spark_partition_id()})
+        .withColumn("block", F.col("range").cast("long") * 2**32 + slot(filled, block_size))
     )
 
 
-def _partners(attendance: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For each profile ``node`` and word, the ``bits`` of the profiles that it meets twice."""
-    node, bits = F.col("node"), F.col("bits")
-    visits = attendance.join(profiles, "machine_id").withColumns(
-        {"first_node": node - node % _WORD_BITS, "salts": F.ceil(F.col("crowd") / _VISITS_PER_SALT)}
-    )
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (node % _WORD_BITS).cast("int"))
-    words = visits.groupBy("occasion", "salts", *_WORD).agg(F.bit_or(bit).alias("bits"))
-    met = (
-        visits.where(F.col("occasion") != F.col("busiest"))
-        .select("node", "busiest", "occasion", F.pmod(F.xxhash64(node), "salts").alias("salt"))
-        .join(
-            words.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))),
-            ["occasion", "salt"],
-        )
+def _spread_over_tiles(visits: DataFrame) -> DataFrame:
+    """Each visit once for every block that has another machine at the same occasion."""
+    block, other = F.col("block"), F.col("other")
+    occasion = Window.partitionBy(*_OCCASION)
+    meetings = (
+        visits.groupBy(*_OCCASION, block)
+        .agg(F.count("*").alias("crowd"), F.min("visit").alias("first_visit"))
+        .withColumn("occasion", F.min("first_visit").over(occasion))
+        .withColumn("blocks", F.collect_list(block).over(occasion))
     )
-    in_turn = Window.partitionBy("node", *_WORD).orderBy(bits)
-    so_far = in_turn.rowsBetween(Window.unboundedPreceding, -1)
-    also_at_busiest = F.col("once").bitwiseAND(F.zeroifnull(bits))
     return (
-        met.withColumn("again", bits.bitwiseAND(F.zeroifnull(F.bit_or(bits).over(so_far))))
-        .groupBy("node", *_WORD, F.col("busiest").alias("occasion"))
-        .agg(F.bit_or(bits).alias("once"), F.bit_or("again").alias("twice"))
-        .join(words, ["occasion", *_WORD], "left")
-        .select("node", *_WORD, F.col("twice").bitwiseOR(also_at_busiest).alias("bits"))
-        .where(bits != 0)
+        visits.join(meetings, [*_OCCASION, "block"])
+        .withColumn("other", F.explode("blocks"))
+        .where((other != block) | (F.col("crowd") > 1))
+        .select(
+            F.least(block, other).alias("low"),
+            F.greatest(block, other).alias("high"),
+            (block < other).alias("is_low"),
+            "node",
+            "occasion",
+        )
     )
 
 
-def _edges(partners: DataFrame) -> DataFrame:
-    """Edges with the same components as the links: to a word's highest partner, and on from it."""
-    highest = F.col("first_node") + F.length(F.bin("bits")) - 1
-    onward = (
-        partners.groupBy(highest.alias("a"), "first_node")
-        .agg(F.bit_or("bits").alias("bits"))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
-        .where(F.bit_get("bits", "place") == 1)
-        .select("a", (F.col("first_node") + F.col("place")).alias("b"))
-    )
-    return partners.select(F.col("node").alias("a"), highest.alias("b")).unionByName(onward)
+def _link_tile(tile: pd.DataFrame) -> pd.DataFrame:
+    """The linked machines of one tile. In a tile of two blocks, only links across them count."""
+    places, nodes = pd.factorize(tile["node"], sort=True)
+    visits = list(zip(places.tolist(), tile["occasion"].tolist()))
+    crowds = defaultdict(int)
+    for place, occasion in visits:
+        crowds[occasion] |= 1 << place
+    met, met_twice = [0] * len(nodes), [0] * len(nodes)
+    for place, occasion in visits:
+        met_twice[place] |= met[place] & crowds[occasion]
+        met[place] |= crowds[occasion]
+
+    lows = tile["node"][tile["is_low"]].nunique()
+    low_block = (1 << lows) - 1
+
+    def countable(place: int) -> int:
+        if not lows:
+            return ~(1 << place)
+        return ~low_block if place < lows else low_block
+
+    partners = [(others & countable(place)).bit_count() for place, others in enumerate(met_twice)]
+    linked = pd.DataFrame({"node": nodes, "partners": partners, "root": nodes[_roots(met_twice)]})
+    return linked[linked["partners"] > 0]
+
+
+def _roots(neighbours: list[int]) -> list[int]:
+    """The first place of each place's component, given a bit set of neighbours for each."""
+    roots = list(range(len(neighbours)))
+    unseen = (1 << len(neighbours)) - 1
+    for root in range(len(neighbours)):
+        pending = unseen & (1 << root)
+        while pending:
+            place = pending.bit_length() - 1
+            roots[place] = root
+            unseen ^= 1 << place
+            pending = (pending | neighbours[place]) & unseen
+    return roots

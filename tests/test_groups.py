@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import pytest
+
 from floorpulse.functions.geo import EARTH_RADIUS_M
 from floorpulse.operators.fault_groups import shared_fault_groups
 from floorpulse.operators.graph import connected_components
@@ -74,7 +76,8 @@ def test_clusters_with_crowds_just_within_and_just_beyond_reach(spark):
     )
 
 
-def test_fault_groups_with_site_wide_outages(spark):
+@pytest.mark.parametrize("block_size", [5000, 2**18], ids=["many blocks", "one block"])
+def test_fault_groups_with_site_wide_outages(spark, block_size):
     dice = random.Random(8)
     attended = {
         f"M-{number}": {
@@ -92,7 +95,7 @@ def test_fault_groups_with_site_wide_outages(spark):
     links = [(a, b) for a, b in combinations(attended, 2) if len(attended[a] & attended[b]) >= 2]
     link_counts = Counter(machine for link in links for machine in link)
     assert_same_rows(
-        rows_of(shared_fault_groups(readings_frame(spark, rows))),
+        rows_of(shared_fault_groups(readings_frame(spark, rows), block_size=block_size)),
         [
             (machine, len(attended[machine]), link_counts[machine], *group)
             for machine, group in components(attended, links).items()
