@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from floorpulse.operators.positions import end_positions, from_positions, of_topic, positions_frame
+from floorpulse.operators.positions import from_positions, of_topic, positions_frame
 from floorpulse.schema import LOG_SCHEMA
 from floorpulse.sources.sinks import Sink, parquet_sink
 from floorpulse.sources.storage import Folder
@@ -35,6 +35,7 @@ KAFKA_COLUMNS = {
 
 # Without this limit one task reads a whole Kafka partition, however busy it is.
 _RECORDS_PER_TASK = 500_000
+_START_FILE = "start.json"
 
 
 @dataclass(frozen=True)
@@ -111,19 +112,17 @@ class FileLog:
         What ``start`` meant at the first call is kept under ``checkpoint`` and decides from then
         on, so a restart from "latest" still gets what came in between.
         """
+        progress = Folder(spark, checkpoint)
+        if not progress.exists(_START_FILE):
+            progress.publish_text(_START_FILE, json.dumps(self._position_of(spark, start)))
+        position = json.loads(progress.read_text(_START_FILE))
+
         records = of_topic(stream_parquet(spark, self.path, LOG_SCHEMA, **self.options), topic)
-        kept = Folder(spark, checkpoint)
-        positions = VersionedTable(spark, f"{checkpoint}/start-positions")
-        if not positions.exists() and not kept.exists("start-earliest"):
-            if start == "earliest":
-                kept.publish_text("start-earliest", "")
-            elif start == "latest":
-                positions.replace(end_positions(of_topic(self.read(spark), topic)))
-            elif isinstance(start, Mapping):
-                positions.replace(positions_frame(spark, start))
-            else:
-                raise ValueError(f"start must be 'earliest', 'latest' or offsets, not {start!r}")
-        return from_positions(records, positions.read()) if positions.exists() else records
+        if "after_files" in position:
+            return records.where(~F.col("_metadata.file_path").isin(position["after_files"]))
+        if "offsets" in position:
+            return from_positions(records, positions_frame(spark, dict(position["offsets"])))
+        return records
 
     def append(self, messages: DataFrame) -> None:
         """Add a batch of messages after the records that are there."""
@@ -139,6 +138,18 @@ class FileLog:
         """A writer that adds a stream of messages, each exactly once."""
         return parquet_sink(self.path).writer(self._as_records(messages))
 
+    def _position_of(self, spark: SparkSession, start: Start) -> dict:
+        if start == "earliest":
+            return {}
+        if start == "latest":
+            # Files need not land in the order of their offsets, so the history is named by its
+            # files, which Spark then skips unread. Its file column has no empty host in a path.
+            files = self.read(spark).inputFiles()
+            return {"after_files": [path.replace(":///", ":/", 1) for path in files]}
+        if isinstance(start, Mapping):
+            return {"offsets": list(start.items())}
+        raise ValueError(f"start must be 'earliest', 'latest' or offsets, not {start!r}")
+
     def _as_records(self, messages: DataFrame) -> DataFrame:
         return messages.select(
             "topic",

@@ -6,11 +6,12 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from floorpulse.schema import LOG_SCHEMA
 from floorpulse.sources.logs import FileLog
 from floorpulse.sources.sinks import Sink, parquet_sink
 from floorpulse.streaming.chains import scheduled_run
 from floorpulse.streaming.processor import Processor, RunSummary
-from tests.builders import MIDNIGHT, land_records, reading
+from tests.builders import MIDNIGHT, land, land_records, log_record, reading
 from tests.comparing import rows_of
 
 
@@ -66,6 +67,14 @@ def test_latest_skips_history_once_and_a_stored_position_wins(spark, processor):
     assert windows(spark, processor) == [(300, 2)]
 
 
+def test_latest_takes_a_new_file_even_if_its_offsets_lie_behind_the_history(spark, processor):
+    processor = replace(processor, log=FileLog(f"{processor.log.path} 100%"), start="latest")
+    land(processor.log.path, [log_record(50, reading(0))], LOG_SCHEMA)
+    processor.run(spark)
+    feed(spark, processor, reading(300), reading(1200))
+    assert windows(spark, processor) == [(300, 1)]
+
+
 def test_explicit_offsets_and_topic(spark, processor):
     land_records(processor.log.path, [reading(0), reading(300), reading(1200)], topic="other")
     feed(spark, replace(processor, topic="other", start={0: 1}), reading(0))
