@@ -171,8 +171,8 @@ def _tidy_archive(spark: SparkSession, options: Namespace) -> None:
     table = archive.archive_table(spark, options.table)
     if not table.exists():
         raise FileNotFoundError(f"no table at {options.table}")
-    logger.info("Expired days: %s", archive.expire(table, options.keep_from))
-    logger.info("Compacted days: %s", archive.compact(table))
+    day_count = len(table.days())
+    archive.tidy(table, options.keep_from).orderBy("arrival_day").show(day_count)
     logger.info("Folders that the table no longer uses: %s", table.unused_folders())
 
 

@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorpulse.functions.epochs import utc_day
@@ -18,7 +18,7 @@ TARGET_FILE_BYTES = 32 * 1024 * 1024
 
 def archive_table(spark: SparkSession, path: str) -> VersionedTable:
     """A table of readings, stored by the UTC day on which they arrived."""
-    return VersionedTable(spark, path, utc_day("processing_timestamp"))
+    return VersionedTable(spark, path, _arrival_day())
 
 
 def expire(table: VersionedTable, keep_from: date) -> list[str]:
@@ -41,6 +41,26 @@ def compact(table: VersionedTable, file_bytes: int = TARGET_FILE_BYTES) -> list[
     return days
 
 
+def tidy(table: VersionedTable, keep_from: date) -> DataFrame:
+    """Expire and compact an archive table, and count each day's stored rows before and after."""
+    before = table.read().select(_arrival_day(), F.lit(False).alias("is_after"))
+    expired = expire(table, keep_from)
+    compact(table)
+    after = table.read().select(_arrival_day(), F.lit(True).alias("is_after"), "machine_id")
+    report = checkpointed(
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy("arrival_day")
+        .agg(
+            F.col("arrival_day").cast("string").isin(expired).eqNullSafe(True).alias("expired"),
+            F.count_if(~F.col("is_after")).alias("rows_before"),
+            F.count_if("is_after").alias("rows_after"),
+            F.count_distinct("machine_id").alias("machines_after"),
+        )
+    )
+    table.discard_superseded(versions_kept=1)
+    return report
+
+
 class KeyedArchive:
     """Readings with one row per ``record_id``, and a side table for those that have none.
 
@@ -80,6 +100,10 @@ class KeyedArchive:
             self.readings.replace_days(_winners(versions), days)
 
 
+def _arrival_day() -> Column:
+    return utc_day("processing_timestamp").alias("arrival_day")
+
+
 def _candidates(readings: DataFrame, from_log: bool) -> DataFrame:
     return readings.where(present("record_id")).select(
         *READING_FIELDS,

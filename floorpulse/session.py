@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     name: str = "floorpulse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,6 +32,21 @@ def build_session(
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """One state partition per core for a local session that has not chosen their number.
+
+    Stateful streams never merge partitions, so each batch would commit Spark's default of 200.
+    """
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    return {}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block. A stream started inside keeps them."""
