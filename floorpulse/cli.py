@@ -1,10 +1,9 @@
 """Run the telemetry jobs and the named queries from the command line."""
 
-import inspect
 import json
 import logging
 import signal
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -69,7 +68,6 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     command("republish", _republish, _add_log, _add_readings)
     command("backfill", _backfill, _add_readings, _add_backfill)
     command("query", _query, _add_query)
-    command("queries", _list_queries)
     return parser.parse_args(arguments)
 
 
@@ -194,17 +192,15 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _add_query(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'queries'")
+    queries = named_queries()
+    purposes = (f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items())
+    parser.epilog = "\n".join(["queries:", *purposes])
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     parser.add_argument("--data-dir", required=True, help="the folder of the input tables")
     parser.add_argument("--output", help="a new Parquet folder; without it, 20 rows are printed")
 
 
-def _list_queries(_spark: SparkSession, _options: Namespace) -> None:
-    """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-
-
 def _add_log(parser: ArgumentParser) -> None:
     parser.add_argument("--log", required=True, help="a Parquet folder or kafka://host:port")
     parser.add_argument("--topic", default=schema.READINGS_TOPIC, help="the topic of the readings")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from floorpulse.functions.epochs import utc_day
 from floorpulse.functions.readings import present
 from floorpulse.operators.decode import decode
+from floorpulse.operators.skew import with_keys
 from floorpulse.schema import LOG_POSITION, READING_FIELDS
 from floorpulse.sources.storage import checkpointed
 from floorpulse.sources.versioned import UNDATED, VersionedTable
@@ -92,8 +93,7 @@ class KeyedArchive:
         self.without_id.append(unseen.select(set_aside.columns))
 
         incoming = _candidates(decoded, from_log=True)
-        ids = incoming.select("record_id").distinct()
-        contested = self.readings.read().join(ids, "record_id", "left_semi")
+        contested = with_keys(self.readings.read(), incoming, "record_id")
         days = self.readings.days_of(incoming.unionByName(contested, allowMissingColumns=True))
         if days:
             versions = incoming.unionByName(self.readings.read(days), allowMissingColumns=True)

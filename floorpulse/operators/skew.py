@@ -34,8 +34,7 @@ def join_lookup(
     Otherwise each of its rows is copied to several salts, and the other side is spread over them.
     """
     lookup = checkpointed(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if _size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))))
     return _salted(rows, _LOOKUP_COPIES).join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -62,6 +61,18 @@ def with_group_values(
     return salted.join(whole, same).select(*rows.columns, *values)
 
 
+def with_keys(
+    rows: DataFrame, wanted: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Of rows that are unique by ``key``, those whose key occurs in ``wanted``.
+
+    If the wanted keys fit ``broadcast_bytes``, the rows are filtered without being shuffled.
+    """
+    keys = checkpointed(wanted.select(key).distinct())
+    is_small = _size_in_bytes(keys) <= broadcast_bytes
+    return rows.join(F.broadcast(keys) if is_small else keys, key, "left_semi")
+
+
 def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is null or does not occur in ``known``; both sides may be large.
 
@@ -69,8 +80,8 @@ def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     is never gathered in one task.
     """
     salted = checkpointed(_salted(rows, _GROUP_SALTS))
-    asked = salted.select(key, "_salt").distinct()
-    found = asked.join(known.select(key).distinct(), key, "left_semi")
+    common = with_keys(known.select(key).distinct(), salted, key)
+    found = salted.select(key, "_salt").distinct().join(common, key, "left_semi")
     return salted.join(found, [key, "_salt"], "left_anti").select(rows.columns)
 
 
@@ -92,6 +103,10 @@ def top_per_group(
     return first_rows(rows, keys)
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def _salted(rows: DataFrame, salts: int) -> DataFrame:
     hashed = [
         column.name

@@ -22,14 +22,21 @@ _INSPECTED = f"""(
 
 
 def bridge_device_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the deliveries through the bridge, and show what reached the log."""
+    """Stream the deliveries through the bridge, and show what reached the log.
+
+    Each valid delivery under ``machine/#`` gives one message with its id, topic and arrival time.
+    Keys that the schema doesn't know are kept.
+    """
     bridge = _bridge(spark, data_dir, run_folder(spark, "bridge"))
     bridge.run()
     return deliveries.describe_forwarded(bridge.log.read(spark))
 
 
 def device_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole chain: deliveries through the bridge and a log to closed window metrics."""
+    """The whole chain: deliveries through the bridge and a log to closed window metrics.
+
+    Each stage has its own checkpoint, and rejected deliveries go to a side table.
+    """
     folder = run_folder(spark, "device-to-warehouse")
     bridge = _bridge(spark, data_dir, folder)
     sink = parquet_sink(f"{folder}/metrics")
@@ -44,7 +51,10 @@ DEVICE_TO_WAREHOUSE_SQL = sql.closed_windows(
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store accepted and rejected deliveries apart, and list the rejected with their reasons."""
+    """Store accepted and rejected deliveries apart, and list the rejected with their reasons.
+
+    The rejected keep their original bytes, so that they can be repaired and sent again.
+    """
     folder = run_folder(spark, "quarantine")
     inspected = deliveries.inspect_payloads(_subscribed(spark, data_dir))
     stored(deliveries.accepted(inspected), f"{folder}/accepted")
@@ -72,7 +82,11 @@ def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_topic_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the device traffic each subscription's topic filter gets."""
+    """How much of the device traffic each subscription's topic filter gets.
+
+    A message counts for every filter that it matches. Invalid and unused filters show up with
+    zeros.
+    """
     return deliveries.subscription_traffic(
         read_table(spark, data_dir, "device_messages"),
         read_table(spark, data_dir, "topic_subscriptions"),
@@ -100,7 +114,10 @@ MATCH_TOPIC_SUBSCRIPTIONS_SQL = """
 
 
 def audit_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types that devices really send, and whether the schema declares them."""
+    """The keys and value types that devices really send, and whether the schema declares them.
+
+    A row per key and type tells since when it occurs, which dates a change of firmware.
+    """
     return audits.payload_schema(_subscribed(spark, data_dir))
 
 

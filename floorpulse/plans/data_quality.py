@@ -12,7 +12,10 @@ from floorpulse.sources.storage import run_folder, stored
 
 
 def merge_log_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive by record id, upsert the log, and tell what happened to each id."""
+    """Store the archive by record id, upsert the log, and tell what happened to each id.
+
+    Replays add nothing, and a correction with a later arrival time replaces the stored reading.
+    """
     table = KeyedArchive(spark, run_folder(spark, "keyed-archive"))
     table.store(archive(spark, data_dir))
     table.merge_log(topic_records(spark, data_dir))
@@ -42,7 +45,10 @@ MERGE_LOG_INTO_ARCHIVE_SQL = f"""
 
 
 def dedupe_redelivered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each message's first arrival to a table, and tell how often it had come."""
+    """Write each message's first arrival to a table, and tell how often it had come.
+
+    Redeliveries have different record ids, so messages are compared by all that the device sent.
+    """
     kept = quality.drop_redeliveries(archive(spark, data_dir))
     return stored(kept, run_folder(spark, "distinct-readings")).select(
         "machine_id", "timestamp", "record_id", "processing_timestamp", "copies", "distinct_ids"
@@ -61,7 +67,11 @@ DEDUPE_REDELIVERED_READINGS_SQL = f"""
 
 
 def validate_reading_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store valid and failing readings apart, and name the failed fields of the latter."""
+    """Store valid and failing readings apart, and name the failed fields of the latter.
+
+    A reading fails without a machine, location or time, with an unknown status, or with a measure
+    outside its normal range.
+    """
     folder = run_folder(spark, "validated-readings")
     valid, failing = quality.split_by_validity(archive(spark, data_dir))
     stored(valid, f"{folder}/valid")
@@ -114,7 +124,10 @@ STUCK_SENSOR_RUNS_SQL = f"""
 
 
 def ingest_delay_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact distribution of each machine's delivery delays."""
+    """The exact distribution of each machine's delivery delays.
+
+    It singles out slow links and wrong clocks, whose readings the stream would drop as late.
+    """
     return clocks.ingest_delays(archive(spark, data_dir))
 
 
@@ -131,7 +144,10 @@ INGEST_DELAY_BY_MACHINE_SQL = """
 
 
 def unify_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the archive with one spelling for each label, and list the spellings replaced."""
+    """Write the archive with one spelling for each label, and list the spellings replaced.
+
+    Text compares exactly everywhere else, so ``m-7`` would otherwise be a machine of its own.
+    """
     readings = archive(spark, data_dir)
     folder = run_folder(spark, "respelled-readings")
     variants = stored(spellings.spelling_variants(readings), f"{folder}/variants")
@@ -154,7 +170,10 @@ UNIFY_LABEL_SPELLINGS_SQL = rf"""
 
 
 def machine_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each machine's clock was from the bridge's, hour by hour."""
+    """How far each machine's clock was from the bridge's, hour by hour.
+
+    It tells which clocks to set, and for which hours a machine's event times cannot be trusted.
+    """
     return clocks.clock_offsets(archive(spark, data_dir))
 
 

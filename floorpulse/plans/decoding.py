@@ -12,7 +12,10 @@ from floorpulse.sources.storage import run_folder, stored
 
 
 def decode_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the readings topic as typed fields; unreadable ones give nulls."""
+    """Every record of the readings topic as typed fields; unreadable ones give nulls.
+
+    Nothing is defaulted or dropped, so this shows what the devices really sent.
+    """
     readings = decode.decode(topic_records(spark, data_dir), keep=LOG_POSITION)
     return decode.flatten_gps(decode.with_event_time(readings))
 
@@ -24,7 +27,10 @@ DECODE_LOG_RECORDS_SQL = f"""
 
 
 def decode_wide_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's time fields read as 64-bit epochs, which keeps dates after 2038."""
+    """Every record's time fields read as 64-bit epochs, which keeps dates after 2038.
+
+    ``wide_fields`` shows which records the usual 32-bit decoding loses a time of.
+    """
     return decode.wide_instants(topic_records(spark, data_dir))
 
 
@@ -42,7 +48,10 @@ DECODE_WIDE_EPOCHS_SQL = f"""
 
 
 def clean_archive_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the archive as the view ``machine_data``, clean it by SQL and write the result."""
+    """Offer the archive as the view ``machine_data``, clean it by SQL and write the result.
+
+    The rules are those of the stream, so history and live readings can be queried alike.
+    """
     cleaned = clean.run_sql(archive(spark, data_dir))
     return decode.flatten_gps(stored(cleaned, run_folder(spark, "cleaned-readings")))
 
@@ -54,7 +63,10 @@ CLEANED_ARCHIVE_SQL = f"""
 
 
 def republish_readings_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive into a log as JSON, and describe each message as it reads back."""
+    """Replay the archive into a log as JSON, and describe each message as it reads back.
+
+    This feeds history to a new consumer. Each message decodes to exactly the row it came from.
+    """
     log = FileLog(run_folder(spark, "republished-log"))
     log.append(decode.encode(archive(spark, data_dir)))
     return decode.decode(log.read(spark), keep=["topic", "log_value"]).select(

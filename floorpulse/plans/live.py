@@ -29,7 +29,11 @@ _KEPT = """kept AS (
 
 
 def stream_sliding_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's last 15 minutes, refreshed every 5."""
+    """Each location's last 15 minutes, refreshed every 5.
+
+    A closed window counts readings, machines and errors, and summarizes plausible temperature and
+    vibration.
+    """
     readings = stream_table(spark, data_dir, "sensor_readings")
     return _appended(windows.sliding_location_metrics(readings), "sliding-metrics")
 
@@ -46,7 +50,10 @@ STREAM_SLIDING_LOCATION_METRICS_SQL = f"""
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's working sessions, closed by ten minutes of silence."""
+    """Each machine's working sessions, closed by ten minutes of silence.
+
+    A session is written once it has closed, with its errors, units and defects.
+    """
     closed = sessions.reporting_sessions(stream_table(spark, data_dir, "sensor_readings"))
     return _appended(closed, "sessions", sessions.SESSION_SETTINGS)
 
@@ -64,7 +71,10 @@ STREAM_REPORTING_SESSIONS_SQL = f"""
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert whenever a machine sends nothing for six hours."""
+    """An alert whenever a machine sends nothing for six hours.
+
+    The alert doesn't wait for the machine's next message, which may never come.
+    """
     alerts = sessions.silence_alerts(stream_table(spark, data_dir, "sensor_readings"))
     return _appended(alerts, "silence-alerts", sessions.SESSION_SETTINGS)
 
@@ -78,7 +88,10 @@ STREAM_SILENCE_ALERTS_SQL = f"""
 
 
 def stream_overheat_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alarms raised at 85 degrees and cleared at 75."""
+    """Alarms raised at 85 degrees and cleared at 75.
+
+    The gap between the two keeps a wavering temperature from flooding the operators.
+    """
     readings = stream_table(spark, data_dir, "sensor_readings")
     return _carried(overheat_alarm_writer, readings, "overheat-alarms")
 
@@ -98,7 +111,10 @@ STREAM_OVERHEAT_ALARMS_SQL = f"""
 
 
 def stream_errors_to_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every error, with the requests for maintenance that follow it within half an hour."""
+    """Every error, with the requests for maintenance that follow it within half an hour.
+
+    It shows which errors escalate and which pass by themselves.
+    """
     readings = stream_table(spark, data_dir, "sensor_readings")
     return _carried(escalation_writer, readings, "escalations")
 
@@ -117,7 +133,10 @@ STREAM_ERRORS_TO_MAINTENANCE_SQL = f"""
 
 
 def stream_baseline_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log records whose vibration departs from the archive's, and machines without history."""
+    """Log records whose vibration departs from the archive's, and machines without history.
+
+    A machine is compared with its own past in the same status.
+    """
     readings = _log_readings(spark, data_dir, baselines.BASELINE_FIELDS)
     history = baselines.vibration_baselines(archive(spark, data_dir))
     return _appended(baselines.baseline_deviations(readings, history), "deviations")
@@ -139,7 +158,10 @@ STREAM_BASELINE_DEVIATIONS_SQL = f"""
 
 
 def stream_score_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a condition model on the archive, then score the log's stream with it."""
+    """Train and save a condition model on the archive, then score the log's stream with it.
+
+    The score is the chance that a reading with such sensor values asks for maintenance.
+    """
     model_path = run_folder(spark, "condition-model")
     save_model(spark, condition.fit_maintenance_score(archive(spark, data_dir)), model_path)
     readings = _log_readings(spark, data_dir, ("machine_id", "status", *CONDITION_SENSORS))
@@ -149,7 +171,11 @@ def stream_score_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_chattiest_machines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The machines that send 2% of the log's records or more."""
+    """The machines that send 2% of the log's records or more.
+
+    The state has a fixed size however large the fleet is, at the price of counts that may be off
+    by 0.5% of all records.
+    """
     folder = run_folder(spark, "chattiest-machines")
     table = VersionedTable(spark, f"{folder}/table")
     writer = chattiest_machines_writer(_log_readings(spark, data_dir, ["machine_id"]), table)
@@ -158,7 +184,10 @@ def approx_chattiest_machines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_adaptive_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each machine's five-minute windows by a model that keeps learning from them."""
+    """Score each machine's five-minute windows by a model that keeps learning from them.
+
+    Its alerts follow wear, repairs and moves, after which a fixed baseline would be out of date.
+    """
     readings = _log_readings(spark, data_dir, MODEL_FIELDS)
     return _carried(AdaptiveAnomalyModel().writer, readings, "adaptive-scores")
 

@@ -11,7 +11,11 @@ from floorpulse.sources.tables import read_table
 
 
 def monitor_log_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the monitor, and list every topic's partitions with their offsets."""
+    """Run the monitor, and list every topic's partitions with their offsets.
+
+    An end offset that stops growing means that nothing arrives. A sample of the readings topic
+    goes to the logger.
+    """
     return monitor_log(spark, message_log(data_dir)).partitions
 
 
@@ -24,7 +28,10 @@ MONITOR_LOG_TOPICS_SQL = f"""
 
 
 def sample_log_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thirty of the newest records of the readings topic, spread over its partitions."""
+    """Thirty of the newest records of the readings topic, spread over its partitions.
+
+    Unreadable records are shown like any others, since they are often what one is looking for.
+    """
     return log_inspection.tail_sample(read_table(spark, data_dir, "log_records"))
 
 
@@ -38,7 +45,10 @@ SAMPLE_LOG_TAIL_SQL = f"""
 
 
 def first_decodable_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first readable record of every partition, and how many unreadable ones precede it."""
+    """The first readable record of every partition, and how many unreadable ones precede it.
+
+    A partition without one points to a producer that writes another format.
+    """
     return log_inspection.first_decodable(read_table(spark, data_dir, "log_records"))
 
 
@@ -56,7 +66,10 @@ FIRST_DECODABLE_RECORD_SQL = f"""
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each partition's offsets."""
+    """The holes in each partition's offsets.
+
+    The times on both sides of a hole tell when records were lost or removed.
+    """
     return log_inspection.offset_gaps(read_table(spark, data_dir, "log_records"))
 
 
@@ -70,7 +83,10 @@ LOG_OFFSET_GAPS_SQL = f"""
 
 
 def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly records, bytes, bursts and imbalance of each partition."""
+    """Hourly records, bytes, bursts and imbalance of each partition.
+
+    These are the figures for sizing the log and its readers.
+    """
     return log_inspection.hourly_throughput(read_table(spark, data_dir, "log_records"))
 
 
@@ -89,7 +105,11 @@ PARTITION_THROUGHPUT_SQL = f"""
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group is behind the end of the log."""
+    """How far each consumer group is behind the end of the log.
+
+    A row per group and partition also reveals partitions that were never read, and positions that
+    lie outside the log.
+    """
     return consumers.group_lag(
         read_table(spark, data_dir, "offset_commits"), read_table(spark, data_dir, "log_records")
     )
@@ -119,7 +139,10 @@ CONSUMER_GROUP_LAG_SQL = """
 
 
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer's lag at every commit, and the commits that went backwards."""
+    """Each consumer's lag at every commit, and the commits that went backwards.
+
+    A rewind means that the consumer read records twice.
+    """
     return consumers.lag_history(
         read_table(spark, data_dir, "offset_commits"), read_table(spark, data_dir, "log_records")
     )
@@ -140,7 +163,10 @@ CONSUMER_LAG_HISTORY_SQL = f"""
 
 
 def audit_silent_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of the records that miss the metrics or reach them with zeros."""
+    """Hourly counts of the records that miss the metrics or reach them with zeros.
+
+    The processor never fails on a bad record, so this is where such records become visible.
+    """
     return audits.silent_loss(topic_records(spark, data_dir))
 
 
@@ -164,7 +190,10 @@ AUDIT_SILENT_LOSS_SQL = f"""
 
 
 def size_watermark_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of eight choices of allowed lateness would lose."""
+    """What each of eight choices of allowed lateness would lose.
+
+    The log is replayed minute by minute, to weigh lost records against later metrics.
+    """
     return audits.lateness_losses(topic_records(spark, data_dir))
 
 

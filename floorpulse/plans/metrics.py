@@ -15,7 +15,10 @@ from floorpulse.sources.versioned import VersionedTable
 
 
 def machine_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute metrics straight from the retained log, open windows included."""
+    """Five-minute metrics straight from the retained log, open windows included.
+
+    It writes nothing, which suits a quick look or a check of the streamed table.
+    """
     return window_metrics(decode(topic_records(spark, data_dir), METRIC_FIELDS))
 
 
@@ -23,7 +26,10 @@ MACHINE_WINDOW_METRICS_SQL = sql.all_windows(sql.decoded())
 
 
 def backfill_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the metrics table from the archive."""
+    """Rebuild the metrics table from the archive.
+
+    It includes the late readings that the stream dropped and the windows that it left open.
+    """
     table = MetricsTable(spark, run_folder(spark, "metrics-table"))
     table.backfill(archive(spark, data_dir))
     return table.read().drop("added_records")
@@ -33,7 +39,10 @@ BACKFILL_WINDOW_METRICS_SQL = sql.all_windows("sensor_readings")
 
 
 def window_metrics_skip_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute metrics of the archive that leave missing values out instead of using zeros."""
+    """Five-minute metrics of the archive that leave missing values out instead of using zeros.
+
+    Zeros pull a mean down. Each row also tells how many values its means rest on.
+    """
     return window_metrics(archive(spark, data_dir), skip_missing=True)
 
 
@@ -52,7 +61,11 @@ WINDOW_METRICS_SKIP_MISSING_SQL = f"""
 
 
 def merge_late_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the metrics table, fold the log into it, and tell what happened to each window."""
+    """Backfill the metrics table, fold the log into it, and tell what happened to each window.
+
+    A stream never touches a written window again, so this is how late records get counted. Records
+    that the archive has already are left out.
+    """
     readings = archive(spark, data_dir)
     table = MetricsTable(spark, run_folder(spark, "corrected-metrics"))
     table.backfill(readings)
@@ -74,7 +87,10 @@ MERGE_LATE_WINDOW_METRICS_SQL = f"""
 
 
 def rollup_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write hourly and daily metrics for machines, locations and the fleet, a folder per grain."""
+    """Write hourly and daily metrics for machines, locations and the fleet, a folder per grain.
+
+    Means weigh every reading alike, not every window.
+    """
     summaries = roll_up(window_metrics(archive(spark, data_dir)))
     folder = run_folder(spark, "metric-summaries")
     summaries.write.partitionBy("grain").parquet(folder)
@@ -99,7 +115,10 @@ ROLLUP_WINDOW_METRICS_SQL = " UNION ALL ".join(
 def resume_from_commits(
     spark: SparkSession, data_dir: str, group_id: str = "metrics-writer"
 ) -> DataFrame:
-    """Write the metrics of what a consumer group has not read yet, then its new positions."""
+    """Write the metrics of what a consumer group has not read yet, then its new positions.
+
+    This catches up a stalled consumer in one batch, in which no record is late.
+    """
     folder = run_folder(spark, "catch-up")
     metrics = VersionedTable(spark, f"{folder}/metrics")
     positions = VersionedTable(spark, f"{folder}/positions")

@@ -28,7 +28,10 @@ def _held_seconds(points: str) -> str:
 
 
 def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each machine was in which status, and what followed."""
+    """When each machine was in which status, and what followed.
+
+    An episode ends with a change of status or with more than five minutes of silence.
+    """
     return usage.status_episodes(archive(spark, data_dir))
 
 
@@ -40,7 +43,10 @@ STATUS_EPISODES_SQL = f"""
 
 
 def daily_machine_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seconds that each machine spent active, idle and needing maintenance, per day."""
+    """Seconds that each machine spent active, idle and needing maintenance, per day.
+
+    A status holds until the next reading, five minutes at most, so frequent reports weigh no more.
+    """
     return usage.daily_utilization(archive(spark, data_dir))
 
 
@@ -54,7 +60,11 @@ DAILY_MACHINE_UTILIZATION_SQL = f"""
 
 
 def daily_location_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kilowatt-hours per location and day."""
+    """Kilowatt-hours per location and day.
+
+    A power reading holds until the machine's next one, five minutes at most. Implausible readings
+    are ignored rather than taken as zero.
+    """
     return usage.daily_energy(archive(spark, data_dir))
 
 
@@ -69,7 +79,10 @@ DAILY_LOCATION_ENERGY_SQL = f"""
 
 
 def daily_unproductive_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The energy that each machine draws per day while it makes nothing."""
+    """The energy that each machine draws per day while it makes nothing.
+
+    It shows where switching off, or faster maintenance, would save the most.
+    """
     return usage.unproductive_energy(archive(spark, data_dir))
 
 
@@ -86,7 +99,10 @@ DAILY_UNPRODUCTIVE_ENERGY_SQL = f"""
 
 
 def location_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's daily peak of power demand, and the quarter hour in which it came."""
+    """Each location's daily peak of power demand, and the quarter hour in which it came.
+
+    Demand is the sum of the machines' mean power, which is what a supply has to be sized for.
+    """
     return usage.peak_demand(archive(spark, data_dir))
 
 
@@ -123,7 +139,10 @@ RUNTIME_COUNTER_USAGE_SQL = f"""
 
 
 def shift_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Output, defects and energy cost per shift and operator."""
+    """Output, defects and energy cost per shift and operator.
+
+    Each operator's defect rate stands beside that of the whole location in the same shift.
+    """
     return production.shift_report(archive(spark, data_dir))
 
 
@@ -144,7 +163,10 @@ SHIFT_DEFECT_RATES_SQL = f"""
 
 
 def daily_equipment_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's daily availability, performance and quality, and their product."""
+    """Each machine's daily availability, performance and quality, and their product.
+
+    The lowest of the three shares tells whether stops, pace or defects cost the most output.
+    """
     return production.equipment_effectiveness(archive(spark, data_dir))
 
 
@@ -163,7 +185,11 @@ DAILY_EQUIPMENT_EFFECTIVENESS_SQL = f"""
 
 
 def high_defect_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combinations of place, operator, status, error and wear with unusually many defects."""
+    """Combinations of place, operator, status, error and wear with unusually many defects.
+
+    A row fixes up to three attributes, and has 30 readings or more at 1.5 times the fleet's defect
+    rate or above.
+    """
     return production.defect_conditions(archive(spark, data_dir))
 
 
@@ -187,7 +213,11 @@ HIGH_DEFECT_CONDITIONS_SQL = f"""
 def machine_location_history(
     spark: SparkSession, data_dir: str, second_load_from: str = "2025-03-07"
 ) -> DataFrame:
-    """Build the table of where each machine stood, from two loads in order of arrival."""
+    """Build the table of where each machine stood, from two loads in order of arrival.
+
+    A row is one stay with its period of validity. A late reading can split a stay that was already
+    written.
+    """
     readings = archive(spark, data_dir)
     in_first_load = F.col("processing_timestamp") < epoch(second_load_from)
     history = LocationHistory(spark, run_folder(spark, "location-history"))
@@ -204,7 +234,10 @@ MACHINE_LOCATION_HISTORY_SQL = f"""
 
 
 def gps_position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive fixes of a machine that lie more than 500 metres apart."""
+    """Consecutive fixes of a machine that lie more than 500 metres apart.
+
+    The speed tells a machine that was moved from a bad fix.
+    """
     return places.position_jumps(archive(spark, data_dir))
 
 
@@ -218,7 +251,10 @@ GPS_POSITION_JUMPS_SQL = f"""
 
 
 def machine_proximity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Halls and yards, found by chaining machines that stand within 50 metres of each other."""
+    """Halls and yards, found by chaining machines that stand within 50 metres of each other.
+
+    Each machine is placed at the median of its fixes. The location that it reports plays no role.
+    """
     return places.proximity_clusters(places.median_positions(archive(spark, data_dir)))
 
 

@@ -48,7 +48,10 @@ def predict_maintenance_need(
 def classify_error_codes(
     spark: SparkSession, data_dir: str, train_before: str = "2025-03-08"
 ) -> DataFrame:
-    """For each later error, the code that its sensor values alone suggest."""
+    """For each later error, the code that its sensor values alone suggest.
+
+    Where that differs from the reported code, the machine's own diagnosis deserves a second look.
+    """
     earlier, later = _split(archive(spark, data_dir).where(has_error()), train_before)
     checked = condition.with_predicted_code(later, condition.fit_error_classifier(earlier))
     path = run_folder(spark, "error-code-confusion")
@@ -61,7 +64,10 @@ def classify_error_codes(
 def impute_power_draw(
     spark: SparkSession, data_dir: str, train_before: str = "2025-03-08"
 ) -> DataFrame:
-    """Every reading's power, estimated from other sensors where it is missing or implausible."""
+    """Every reading's power, estimated from other sensors where it is missing or implausible.
+
+    An estimate doesn't pull the means down as a zero does.
+    """
     readings = archive(spark, data_dir)
     earlier, later = _split(readings, train_before)
     model = condition.fit_power_model(earlier)
@@ -74,7 +80,11 @@ def impute_power_draw(
 
 
 def cluster_operating_modes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Find and save four operating modes, and label every machine's five-minute windows."""
+    """Find and save four operating modes, and label every machine's five-minute windows.
+
+    Modes are numbered by ascending power. They show how a machine runs, whatever status it
+    reports.
+    """
     windows = checkpointed(operating_modes.sensor_windows(archive(spark, data_dir)))
     centres = operating_modes.fit_modes(windows, seed=seed)
     save_model(spark, centres, run_folder(spark, "operating-modes"))
@@ -84,7 +94,10 @@ def cluster_operating_modes(spark: SparkSession, data_dir: str, seed: int = 0) -
 def multivariate_anomaly_scores(
     spark: SparkSession, data_dir: str, train_before: str = "2025-03-08"
 ) -> DataFrame:
-    """Learn and save how sensors move together, and score how unusual each later reading is."""
+    """Learn and save how sensors move together, and score how unusual each later reading is.
+
+    It catches combinations, such as high current at low power, that no single limit would.
+    """
     earlier, later = _split(archive(spark, data_dir), train_before)
     normal = joint_anomalies.fit_normal_behaviour(earlier)
     save_model(spark, normal, run_folder(spark, "normal-behaviour"))
@@ -95,7 +108,10 @@ def multivariate_anomaly_scores(
 def forecast_location_power(
     spark: SparkSession, data_dir: str, day: str = "2025-03-09"
 ) -> DataFrame:
-    """One day's hourly mean power per location, forecast from the days before it."""
+    """One day's hourly mean power per location, forecast from the days before it.
+
+    Each hour stands beside what happened and a flat mean, so that the forecast can be judged.
+    """
     forecast = checkpointed(power_forecast.forecast_day(archive(spark, data_dir), epoch(day)))
     errors = evaluation.mean_absolute_errors(forecast, "actual_kw", "forecast_kw", "baseline_kw")
     logger.info("Mean absolute errors in kW: %s", errors)
@@ -134,7 +150,10 @@ STATUS_MARKOV_OUTLOOK_SQL = """
 
 
 def vibration_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's vibration history, cut into stretches of steady level."""
+    """Each machine's vibration history, cut into stretches of steady level.
+
+    A new stretch begins where something came loose or was repaired.
+    """
     return change_points.level_segments(archive(spark, data_dir))
 
 

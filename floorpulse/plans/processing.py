@@ -16,7 +16,11 @@ from floorpulse.streaming.processor import Processor
 
 
 def stream_machine_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into a table of closed five-minute metrics per machine and location."""
+    """Stream the log into a table of closed five-minute metrics per machine and location.
+
+    This is the table that dashboards read. A window is written once, when event time has passed
+    its end by ten minutes; missing measures count as zero.
+    """
     folder = run_folder(spark, "machine-metrics")
     _processor(data_dir, folder, metrics_sink=parquet_sink(f"{folder}/metrics")).run(spark)
     return spark.read.parquet(f"{folder}/metrics")
@@ -42,7 +46,11 @@ LIVE_LOG_TO_WAREHOUSE_SQL = STREAM_MACHINE_METRICS_SQL
 
 
 def stream_deduplicated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed five-minute metrics in which a redelivered reading counts once."""
+    """Closed five-minute metrics in which a redelivered reading counts once.
+
+    The bridge gives each delivery its own id, so readings are compared by machine, time, location
+    and measures instead.
+    """
     folder = run_folder(spark, "deduplicated-metrics")
     sink = parquet_sink(f"{folder}/metrics")
     _processor(data_dir, folder, metrics_sink=sink, deduplicate=True).run(spark)
@@ -78,7 +86,11 @@ STREAM_CLOCK_GUARDED_METRICS_SQL = sql.closed_windows(
 
 
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into a table of cleaned readings, printing three of each batch."""
+    """Stream the log into a table of cleaned readings, printing three of each batch.
+
+    Every record gives one row, named by its place in the log. An unreadable one has zeros for its
+    measures and nothing else.
+    """
     folder = run_folder(spark, "clean-readings")
     sink = parquet_sink(f"{folder}/readings")
     _processor(data_dir, folder, readings_sink=sink, preview=True).run(spark)
@@ -90,7 +102,10 @@ STREAM_CLEAN_READINGS_SQL = f"""
 
 
 def stream_log_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into an archive of uncleaned readings, stored by their day of arrival."""
+    """Stream the log into an archive of uncleaned readings, stored by their day of arrival.
+
+    The archive outlives the log's retention, and backfills, reports and models start from it.
+    """
     folder = run_folder(spark, "streamed-archive")
     table = archive_table(spark, f"{folder}/table")
     archive_log(spark, message_log(data_dir), table, f"{folder}/checkpoint")
@@ -101,7 +116,11 @@ STREAM_LOG_TO_ARCHIVE_SQL = f"SELECT {sql.FLAT_READING_COLUMNS} FROM {sql.decode
 
 
 def run_processor_both_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write cleaned readings and metrics side by side, and account for every record in both."""
+    """Write cleaned readings and metrics side by side, and account for every record in both.
+
+    A row per machine shows that each cleaned reading has no time, waits in an open window or is
+    counted in the metrics.
+    """
     folder = run_folder(spark, "both-outputs")
     readings, metrics = f"{folder}/readings", f"{folder}/metrics"
     sinks = {"readings_sink": parquet_sink(readings), "metrics_sink": parquet_sink(metrics)}

@@ -13,7 +13,10 @@ _TIMED = """(
 
 
 def error_code_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's error codes, ranked by frequency."""
+    """Each location's error codes, ranked by frequency.
+
+    The cumulative share shows how few codes account for most errors.
+    """
     return errors.code_pareto(archive(spark, data_dir))
 
 
@@ -34,7 +37,10 @@ ERROR_CODE_PARETO_SQL = """
 
 
 def machine_failure_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's mean incident length and mean time between failures."""
+    """Each machine's mean incident length and mean time between failures.
+
+    Errors at most ten minutes apart are one incident, whatever their codes.
+    """
     return errors.failure_intervals(archive(spark, data_dir))
 
 
@@ -49,7 +55,11 @@ MACHINE_FAILURE_INTERVALS_SQL = f"""
 
 
 def conditions_before_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the sensors showed in the half hour before each new error."""
+    """What the sensors showed in the half hour before each new error.
+
+    An error is new if the machine has not reported its code for ten minutes. These rows are the
+    material for finding early signs.
+    """
     return errors.lead_up_to_errors(archive(spark, data_dir))
 
 
@@ -71,7 +81,11 @@ CONDITIONS_BEFORE_ERRORS_SQL = f"""
 
 
 def shared_fault_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of machines that keep failing together, which points to a shared cause."""
+    """Groups of machines that keep failing together, which points to a shared cause.
+
+    Two machines are linked when they had the same code in the same place and five minutes at least
+    twice.
+    """
     return fault_groups.shared_fault_groups(archive(spark, data_dir))
 
 
@@ -94,7 +108,10 @@ SHARED_FAULT_GROUPS_SQL = f"""
 def maintenance_due_list(
     spark: SparkSession, data_dir: str, moment: str = "2025-03-10"
 ) -> DataFrame:
-    """Which machines are overdue, due soon or scheduled at a moment."""
+    """Which machines are overdue, due soon or scheduled at a moment.
+
+    Each machine's last report up to that moment counts. Soon means within two days.
+    """
     return maintenance.due_list(archive(spark, data_dir), epoch(moment))
 
 
@@ -111,7 +128,10 @@ MAINTENANCE_DUE_LIST_SQL = f"""
 
 
 def maintenance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vibration and bearing wear in the day before and the day after each service."""
+    """Vibration and bearing wear in the day before and the day after each service.
+
+    A service after which neither falls has not helped.
+    """
     return maintenance.service_effects(archive(spark, data_dir))
 
 
@@ -132,7 +152,10 @@ MAINTENANCE_EFFECT_SQL = f"""
 
 
 def bearing_remaining_life(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wear trend of every service cycle, and the hours left until the wear limit."""
+    """The wear trend of every service cycle, and the hours left until the wear limit.
+
+    A cycle needs ten readings over an hour or more. Wear that doesn't rise gives no estimate.
+    """
     return maintenance.wear_trends(archive(spark, data_dir))
 
 
@@ -149,7 +172,11 @@ BEARING_REMAINING_LIFE_SQL = f"""
 
 
 def time_to_maintenance_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long machines last after a service before they ask for maintenance."""
+    """How long machines last after a service before they ask for maintenance.
+
+    A row per age in hours gives the share that has not asked yet, allowing for cycles that are
+    still running. It guides the interval between services.
+    """
     return maintenance.survival_curve(archive(spark, data_dir))
 
 

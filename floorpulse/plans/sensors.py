@@ -19,7 +19,10 @@ _PLACED = f"""(
 
 
 def resample_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's temperature on a one-minute grid, interpolated across short gaps only."""
+    """Each machine's temperature on a one-minute grid, interpolated across short gaps only.
+
+    A common grid lets machines that report at different times be compared.
+    """
     return signals.resample(archive(spark, data_dir))
 
 
@@ -36,12 +39,18 @@ RESAMPLE_TEMPERATURE_SQL = f"""
 
 
 def smooth_vibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's vibration with a running average that has a ten-minute half-life."""
+    """Each machine's vibration with a running average that has a ten-minute half-life.
+
+    The past fades with time rather than with each reading, so irregular reports don't distort it.
+    """
     return signals.smooth(archive(spark, data_dir))
 
 
 def downsample_for_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first, last, lowest and highest vibration of each machine and hour."""
+    """The first, last, lowest and highest vibration of each machine and hour.
+
+    These few points keep every spike visible on a dashboard.
+    """
     return signals.chart_points(archive(spark, data_dir))
 
 
@@ -59,7 +68,10 @@ DOWNSAMPLE_FOR_CHARTS_SQL = f"""
 def vibration_pattern_search(
     spark: SparkSession, data_dir: str, signature: Sequence[float] = (0, 0, 1, 1, 1, 0, 0)
 ) -> DataFrame:
-    """Stretches of vibration that are shaped like a fault's signature."""
+    """Stretches of vibration that are shaped like a fault's signature.
+
+    The signature has a value per two minutes. Only its shape matters, not its level or size.
+    """
     return signals.find_pattern(archive(spark, data_dir), signature)
 
 
@@ -74,7 +86,10 @@ VIBRATION_PATTERN_SEARCH_SQL = f"""
 
 
 def hottest_machines_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five hottest machines of every location and day."""
+    """The five hottest machines of every location and day.
+
+    Sentinels and other implausible temperatures don't compete.
+    """
     return outliers.hottest_machines(archive(spark, data_dir))
 
 
@@ -90,7 +105,10 @@ HOTTEST_MACHINES_DAILY_SQL = f"""
 
 
 def rolling_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperatures that depart sharply from the same machine's previous half hour."""
+    """Temperatures that depart sharply from the same machine's previous half hour.
+
+    A point is listed beyond three standard deviations, given ten earlier points that vary enough.
+    """
     return outliers.rolling_anomalies(archive(spark, data_dir))
 
 
@@ -105,7 +123,10 @@ ROLLING_TEMPERATURE_ANOMALIES_SQL = f"""
 
 
 def peer_vibration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's daily vibration against its neighbours', by medians."""
+    """Each machine's daily vibration against its neighbours', by medians.
+
+    Spikes cannot move a median, so an outlier here is a machine that differs all day.
+    """
     return outliers.peer_outliers(archive(spark, data_dir))
 
 
@@ -127,7 +148,10 @@ PEER_VIBRATION_OUTLIERS_SQL = f"""
 
 
 def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two sensors on each machine."""
+    """The correlation of every two sensors on each machine.
+
+    A sensor that no longer moves with the others may have failed.
+    """
     return outliers.sensor_correlations(archive(spark, data_dir))
 
 
@@ -146,7 +170,11 @@ SENSOR_CORRELATIONS_SQL = " UNION ALL ".join(
 def sensor_distribution_drift(
     spark: SparkSession, data_dir: str, later_from: str = "2025-03-07"
 ) -> DataFrame:
-    """How far each machine's sensor distributions have moved between two periods."""
+    """How far each machine's sensor distributions have moved between two periods.
+
+    ``drift`` runs from 0 for equal distributions to 1 for disjoint ones. A high value points to
+    lost calibration.
+    """
     return outliers.distribution_drift(archive(spark, data_dir), epoch(later_from))
 
 
@@ -169,12 +197,19 @@ SENSOR_DISTRIBUTION_DRIFT_SQL = f"""
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate medians and tail percentiles, per location and day and for the fleet."""
+    """Approximate medians and tail percentiles, per location and day and for the fleet.
+
+    Each estimate is off by at most half a percent in rank.
+    """
     return summaries.sensor_quantiles(archive(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per location and day, and estimate distinct counts from the sketches."""
+    """Store a sketch per location and day, and estimate distinct counts from the sketches.
+
+    Messages, machines and operators that occur on several days or at several locations count once
+    in the wider scopes.
+    """
     sketches = summaries.distinct_sketches(archive(spark, data_dir))
     return summaries.distinct_estimates(stored(sketches, run_folder(spark, "distinct-sketches")))
 
@@ -182,5 +217,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_readings_per_machine(
     spark: SparkSession, data_dir: str, size: int = 30, seed: int = 0
 ) -> DataFrame:
-    """A repeatable random sample with as many messages of a quiet machine as of a busy one."""
+    """A repeatable random sample with as many messages of a quiet machine as of a busy one.
+
+    It is meant for inspection by hand; ``weight`` scales a finding back to all messages.
+    """
     return summaries.sample_per_machine(archive(spark, data_dir), size, seed)

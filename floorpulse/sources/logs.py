@@ -18,7 +18,6 @@ from floorpulse.schema import LOG_SCHEMA
 from floorpulse.sources.sinks import Sink, parquet_sink
 from floorpulse.sources.storage import Folder
 from floorpulse.sources.tables import stream_parquet
-from floorpulse.sources.versioned import VersionedTable
 
 Start = Literal["earliest", "latest"] | Mapping[int, int]
 

@@ -15,9 +15,11 @@ from floorpulse.jobs.archive import archive_table
 from floorpulse.jobs.metrics_table import MetricsTable
 from floorpulse.plans.catalog import named_queries
 from floorpulse.schema import DELIVERY_SCHEMA
-from tests.builders import MIDNIGHT, delivery, land, land_records, reading, readings_frame
+from tests.builders import MIDNIGHT, delivery, land, land_records, reading
 from tests.comparing import rows_of
 
+PROJECT = Path(__file__).parents[1]
+
 
 def run(spark, line):
     options = cli.parse(shlex.split(line))
@@ -63,9 +65,14 @@ def test_archive_and_tidy_and_backfill(spark, tmp_path):
     assert rows_of(metrics, "window_start") == [(MIDNIGHT + DAY,)]
 
 
-def test_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
-    run(spark, "queries")
-    assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
+def test_the_help_and_the_documentation_list_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse(["query", "--help"])
+    for text in (capsys.readouterr().out, (PROJECT / "docs" / "queries.md").read_text()):
+        assert [name for name in named_queries() if name not in text] == []
+
+
+def test_a_query_runs_by_name(spark, odd_dir, tmp_path):
     run(spark, f"query sample_log_tail --data-dir {odd_dir} --output {tmp_path}/sample")
     assert spark.read.parquet(f"{tmp_path}/sample").count() == 30
 
@@ -96,9 +103,7 @@ def test_a_continuous_program_stops_cleanly_on_a_signal(tmp_path, stop):
     )
     first_commit = tmp_path / "checkpoint" / "metrics" / "commits" / "0"
     with (tmp_path / "output").open("w") as output:
-        program = subprocess.Popen(
-            [sys.executable, *shlex.split(line)], cwd=Path(cli.__file__).parents[1], stderr=output
-        )
+        program = subprocess.Popen([sys.executable, *shlex.split(line)], cwd=PROJECT, stderr=output)
     try:
         deadline = time.monotonic() + 180
         while not first_commit.exists():

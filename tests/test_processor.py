@@ -5,13 +5,16 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
-from floorpulse.schema import LOG_SCHEMA
+from floorpulse.schema import DELIVERY_SCHEMA, LOG_SCHEMA
 from floorpulse.sources.logs import FileLog
 from floorpulse.sources.sinks import Sink, parquet_sink
-from floorpulse.streaming.chains import scheduled_run
+from floorpulse.sources.tables import stream_parquet
+from floorpulse.streaming.bridge import Bridge
+from floorpulse.streaming.chains import bridge_and_process, scheduled_run
 from floorpulse.streaming.processor import Processor, RunSummary
-from tests.builders import MIDNIGHT, land, land_records, log_record, reading
+from tests.builders import MIDNIGHT, delivery, land, land_records, log_record, reading
 from tests.comparing import rows_of
 
 
@@ -129,6 +132,21 @@ def test_a_failing_output_stops_the_others_and_a_rerun_makes_up_for_it(spark, pr
     assert rows_of(spark.read.parquet(f"{tmp_path}/cleaned"), "log_offset") == [(0,), (1,)]
 
 
+def test_the_continuous_chain_delivers_windows_and_stops_as_a_whole(spark, processor, tmp_path):
+    class FailingOnFirstWindow(Sink):
+        def writer(self, rows):
+            return super().writer(rows.select(F.raise_error(F.col("machine_id"))))
+
+    deliveries = [delivery(1, reading(0, "M-42")), delivery(2, reading(900))]
+    land(tmp_path / "in", deliveries, DELIVERY_SCHEMA)
+    source = stream_parquet(spark, f"{tmp_path}/in", DELIVERY_SCHEMA)
+    bridge = Bridge(source, processor.log, Sink("noop"), f"{tmp_path}/bridge")
+    processor = replace(processor, metrics_sink=FailingOnFirstWindow("noop"))
+    with pytest.raises(StreamingQueryException, match="M-42"):
+        bridge_and_process(spark, bridge, replace(processor, write_every="1 second"), True)
+    assert spark.streams.active == []
+
+
 def test_a_failed_monitor_prevents_processing(spark, processor, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         scheduled_run(spark, processor)

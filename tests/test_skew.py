@@ -47,6 +47,18 @@ def test_group_values_equal_a_window(spark, rows):
         assert largest_share(found) < 0.25
 
 
+def test_a_few_wanted_keys_filter_a_table_before_its_shuffle(spark, rows, capsys):
+    wanted = spark.createDataFrame([(0,), (0,), (7,), (99,), (None,)], "key long")
+    keys = rows.select("key").distinct()
+    with overridden(spark, FIXED_SHUFFLES):
+        small, large = (skew.with_keys(keys, wanted, "key", limit) for limit in (1000, 10))
+        assert rows_of(small) == rows_of(large) == [(0,), (7,)]
+        small.explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out.partition("hashpartitioning")[2]
+        large.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_without_keys_equals_an_anti_join(spark, rows):
     known = spark.createDataFrame([(0,), (0,), (7,), (None,)], "key long")
     expected = rows_of(rows.join(known, "key", "left_anti"), *rows.columns)
