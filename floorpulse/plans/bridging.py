@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorpulse.operators import audits, deliveries, repairs
 from floorpulse.plans import sql_parts as sql
+from floorpulse.plans.inputs import device_deliveries
 from floorpulse.schema import READING_FIELDS
 from floorpulse.sources.logs import FileLog
 from floorpulse.sources.sinks import parquet_sink
 from floorpulse.sources.storage import run_folder, stored
-from floorpulse.sources.tables import read_table, stream_table
+from floorpulse.sources.tables import read_table
 from floorpulse.streaming.bridge import Bridge
 from floorpulse.streaming.chains import bridge_and_process
 from floorpulse.streaming.processor import Processor
@@ -137,12 +138,12 @@ AUDIT_PAYLOAD_SCHEMA_SQL = f"""
 
 
 def _subscribed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.subscribed(read_table(spark, data_dir, "device_messages"))
+    return deliveries.subscribed(device_deliveries(spark, data_dir))
 
 
 def _bridge(spark: SparkSession, data_dir: str, folder: str) -> Bridge:
     return Bridge(
-        stream_table(spark, data_dir, "device_messages"),
+        device_deliveries(spark, data_dir, streaming=True),
         FileLog(f"{folder}/log"),
         parquet_sink(f"{folder}/rejected"),
         f"{folder}/bridge-checkpoint",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floorpulse.operators import clean, decode
 from floorpulse.plans import sql_parts as sql
-from floorpulse.plans.inputs import archive, topic_records
+from floorpulse.plans.inputs import archive, spread_table, topic_records
 from floorpulse.schema import EPOCH_FIELDS, LOG_POSITION, READING_FIELDS
 from floorpulse.sources.logs import FileLog
 from floorpulse.sources.storage import run_folder, stored
@@ -68,7 +68,7 @@ def republish_readings_json(spark: SparkSession, data_dir: str) -> DataFrame:
     This feeds history to a new consumer. Each message decodes to exactly the row it came from.
     """
     log = FileLog(run_folder(spark, "republished-log"))
-    log.append(decode.encode(archive(spark, data_dir)))
+    log.append(decode.encode(spread_table(spark, data_dir, "sensor_readings")))
     return decode.decode(log.read(spark), keep=["topic", "log_value"]).select(
         F.col("topic").alias("target_topic"),
         "record_id",

@@ -8,9 +8,8 @@ from floorpulse.models import condition
 from floorpulse.models.linear import LinearModel
 from floorpulse.models.store import load_model, save_model
 from floorpulse.operators.decode import decode
-from floorpulse.operators.positions import of_topic
 from floorpulse.plans import sql_parts as sql
-from floorpulse.plans.inputs import archive
+from floorpulse.plans.inputs import archive, topic_records
 from floorpulse.schema import CONDITION_SENSORS, LOG_POSITION
 from floorpulse.sources.sinks import parquet_sink
 from floorpulse.sources.storage import run_folder
@@ -193,7 +192,7 @@ def stream_adaptive_anomaly_model(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _log_readings(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
-    return decode(of_topic(stream_table(spark, data_dir, "log_records")), fields, LOG_POSITION)
+    return decode(topic_records(spark, data_dir, streaming=True), fields, LOG_POSITION)
 
 
 def _appended(rows: DataFrame, name: str, settings: Mapping[str, str] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from floorpulse.operators.positions import from_positions, of_topic, positions_f
 from floorpulse.schema import LOG_SCHEMA
 from floorpulse.sources.sinks import Sink, parquet_sink
 from floorpulse.sources.storage import Folder
-from floorpulse.sources.tables import stream_parquet
+from floorpulse.sources.tables import spread_small_file, stream_parquet
 
 Start = Literal["earliest", "latest"] | Mapping[int, int]
 
@@ -118,10 +118,10 @@ class FileLog:
 
         records = of_topic(stream_parquet(spark, self.path, LOG_SCHEMA, **self.options), topic)
         if "after_files" in position:
-            return records.where(~F.col("_metadata.file_path").isin(position["after_files"]))
-        if "offsets" in position:
-            return from_positions(records, positions_frame(spark, dict(position["offsets"])))
-        return records
+            records = records.where(~F.col("_metadata.file_path").isin(position["after_files"]))
+        elif "offsets" in position:
+            records = from_positions(records, positions_frame(spark, dict(position["offsets"])))
+        return spread_small_file(records, self.path)
 
     def append(self, messages: DataFrame) -> None:
         """Add a batch of messages after the records that are there."""

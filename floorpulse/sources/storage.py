@@ -67,8 +67,8 @@ class Folder:
         found = (item.getPath().getName() for item in self._files.listStatus(self._locate(entry)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def size(self, entry: str) -> int:
-        """The number of bytes stored in and below an entry."""
+    def size(self, entry: str = "") -> int:
+        """The number of bytes stored in and below an entry, or by default in all."""
         return self._files.getContentSummary(self._locate(entry)).getLength()
 
     def read_text(self, entry: str) -> str:

@@ -1,5 +1,6 @@
 """Properties of Spark's plans that decide how a query behaves on a large table."""
 
+import random
 import re
 
 import pytest
@@ -8,6 +9,7 @@ from floorpulse.operators.positions import from_positions, positions_frame
 from floorpulse.plans.catalog import named_queries
 from floorpulse.plans.inputs import topic_records
 from floorpulse.session import overridden
+from tests.builders import land_records, log_record, write_tables
 
 SEQUENCE_QUERIES = [
     "rolling_temperature_anomalies",
@@ -42,6 +44,15 @@ def test_window_metrics_read_two_columns_of_one_topic_and_shuffle_once(plan_of):
     assert plan.count("cast(log_value") == 1 and "gps_coordinates" not in plan
 
 
+def test_only_a_lone_file_is_shuffled_for_parsing(spark, tmp_path, plan_of):
+    noise = random.Random(0).randbytes(2**21)
+    write_tables(tmp_path, log_records=[log_record(0, noise)])
+    land_records(tmp_path / "folders" / "log_records.parquet", [noise])
+    lone = plan_of(topic_records(spark, str(tmp_path)))
+    assert "Exchange" in lone and "EqualTo(topic,machine-data)" in lone
+    assert "Exchange" not in plan_of(topic_records(spark, f"{tmp_path}/folders"))
+
+
 def test_start_positions_reach_the_scan(spark, sample_dir, plan_of):
     unread = from_positions(topic_records(spark, sample_dir), positions_frame(spark, {2: 17}))
     assert "And(EqualTo(log_partition,2),GreaterThanOrEqual(log_offset,17))" in plan_of(unread)
