@@ -47,7 +47,8 @@ class MetricsTable:
     def backfill(self, readings: DataFrame) -> None:
         """Replace the days that the readings cover by their metrics; other days stay as they are.
 
-        Unlike in a stream, no reading is late and no window stays open.
+        Unlike in a stream, no reading is late and no window stays open. Records that were merged
+        into those days are replaced too, so the readings should include them.
         """
         metrics = self._metrics(readings).withColumn("added_records", F.lit(0).cast("long"))
         self.windows.replace_days(metrics)

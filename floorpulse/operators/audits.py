@@ -1,10 +1,10 @@
-"""Audits of what the way from device to metrics loses without saying so."""
+"""Audits of what the way from device to metrics loses or doubles without saying so."""
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorpulse.functions import json_text
@@ -56,6 +56,24 @@ def payload_schema(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def redeliveries(deliveries: DataFrame) -> DataFrame:
+    """How many deliveries repeat an earlier one's topic and payload, by ``qos`` and ``dup_flag``.
+
+    Payloads are compared by their SHA-256 digests, so they stay out of the shuffle.
+    """
+    kind = ("qos", "dup_flag")
+    copies = deliveries.groupBy("topic", F.sha2("payload", 256).alias("digest"), *kind).agg(
+        F.count("*").alias("copies"), F.min(F.struct("received_at", "delivery_id")).alias("first")
+    )
+    has_original = F.col("first") == F.min("first").over(Window.partitionBy("topic", "digest"))
+    return (
+        copies.withColumn("repeats", F.col("copies") - has_original.cast("int"))
+        .groupBy(*kind)
+        .agg(F.sum("copies").alias("delivery_count"), F.sum("repeats").alias("repeat_count"))
+        .withColumn("repeat_share", F.col("repeat_count") / F.col("delivery_count"))
+    )
+
+
 def silent_loss(records: DataFrame) -> DataFrame:
     """Per hour of the log: the records that miss the metrics, and those that arrive incomplete."""
     decoded = decode(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorpulse.functions.epochs import HOUR, slot
+from floorpulse.functions.epochs import DAY, HOUR, slot, utc_day
 from floorpulse.functions.readings import present
 from floorpulse.operators.sequences import with_previous, with_running
 from floorpulse.operators.skew import join_lookup
@@ -15,6 +15,7 @@ CONSUMER = ("group_id", *LOG_PARTITION)
 _STRETCH_BITS = 12
 _OFFSET_BLOCK = 2**28
 _MICROS_PER_MINUTE = 60_000_000
+_FLAT_LAG_PER_HOUR = 1e-3
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -105,6 +106,27 @@ def lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def lag_trends(history: DataFrame) -> DataFrame:
+    """From :func:`lag_history`: each consumer's lag at the end of a day, and its slope that day.
+
+    ``hours_to_catch_up`` extends that slope, and is null while a lag isn't shrinking.
+    """
+    second, lag = F.unix_seconds("committed_at"), F.col("offset_lag")
+    closing, slope = F.col("closing_lag"), F.col("lag_per_hour")
+    remaining = F.when(closing == 0, 0.0).when(slope < -_FLAT_LAG_PER_HOUR, closing / -slope)
+    return (
+        history.where(present("offset_lag"))
+        .groupBy(*CONSUMER, utc_day(second).alias("day"))
+        .agg(
+            F.count("*").alias("commit_count"),
+            F.max(lag).alias("peak_lag"),
+            F.max_by(lag, F.struct("committed_at", "commit_id")).alias("closing_lag"),
+            F.regr_slope(lag, F.pmod(second, F.lit(DAY)) / HOUR).alias("lag_per_hour"),
+        )
+        .withColumn("hours_to_catch_up", remaining)
+    )
+
+
 def _stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The log counted in stretches of offsets that no position falls into.
 

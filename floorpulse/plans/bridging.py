@@ -137,6 +137,23 @@ AUDIT_PAYLOAD_SCHEMA_SQL = f"""
     FROM members GROUP BY 1, 2"""
 
 
+def audit_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the broker delivers a message again, at each quality of service.
+
+    It shows what the metrics count twice, and how far the senders' resend mark can be trusted.
+    """
+    landed = read_table(spark, data_dir, "device_messages")
+    return audits.redeliveries(deliveries.subscribed(landed))
+
+
+AUDIT_REDELIVERIES_SQL = f"""
+    SELECT qos, dup_flag, count(*) AS delivery_count, count(*) FILTER (turn > 1) AS repeat_count,
+           repeat_count / delivery_count AS repeat_share
+    FROM (SELECT *, row_number() OVER w AS turn FROM {_INSPECTED}
+          WINDOW w AS (PARTITION BY topic, payload ORDER BY received_at, delivery_id))
+    GROUP BY qos, dup_flag"""
+
+
 def _subscribed(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.subscribed(device_deliveries(spark, data_dir))
 

@@ -162,6 +162,26 @@ CONSUMER_LAG_HISTORY_SQL = f"""
     WINDOW w AS (PARTITION BY group_id, topic, log_partition ORDER BY committed_at, commit_id)"""
 
 
+def consumer_lag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each consumer's lag grew or shrank on each day, and when it would be gone.
+
+    A lag that keeps growing calls for more readers before the log's retention overtakes them.
+    """
+    return consumers.lag_trends(consumer_lag_history(spark, data_dir))
+
+
+CONSUMER_LAG_TRENDS_SQL = f"""
+    SELECT group_id, topic, log_partition, CAST(committed_at AS DATE) AS day,
+           count(*) AS commit_count, max(offset_lag) AS peak_lag,
+           last(offset_lag ORDER BY committed_at, commit_id) AS closing_lag,
+           if(min(hours) < max(hours), regr_slope(offset_lag, hours), NULL) AS lag_per_hour,
+           CASE WHEN closing_lag = 0 THEN 0
+                WHEN lag_per_hour < -0.001 THEN closing_lag / -lag_per_hour END AS hours_to_catch_up
+    FROM (SELECT *, floor(epoch(CAST(committed_at AS TIME))) / 3600 AS hours
+          FROM ({CONSUMER_LAG_HISTORY_SQL}))
+    WHERE offset_lag IS NOT NULL GROUP BY group_id, topic, log_partition, day"""
+
+
 def audit_silent_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of the records that miss the metrics or reach them with zeros.
 

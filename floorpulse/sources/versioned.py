@@ -143,6 +143,8 @@ class VersionedTable:
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in self._root.names(folder)}
 
     def _commit(self, base: _Version, folders: dict, schema: dict, progress: dict | None) -> None:
+        if self._current().number != base.number:
+            raise RuntimeError(f"another writer has changed {self._root.path} meanwhile")
         version = _Version(base.number + 1, schema, folders, base.progress | (progress or {}))
         self._root.publish_text(f"versions/{version.number:012d}.json", json.dumps(asdict(version)))
 

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from floorpulse.session import overridden, stream_settings
@@ -77,6 +78,22 @@ def test_a_failed_write_changes_neither_rows_nor_progress(table):
     assert (table.read().count(), table.progress("job")) == (3, 7)
 
 
+def test_a_write_that_another_writer_overtook_is_refused(spark, table, tmp_path, monkeypatch):
+    other = VersionedTable(spark, str(tmp_path))
+    write_parquet = DataFrameWriter.parquet
+
+    def overtaken(writer, path):
+        for day in ("1970-01-01", "1970-01-02"):
+            other.drop_days([day])
+        other.discard_superseded(versions_kept=1)
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.replace(table.read())
+    assert rows_of(table.read(), "value") == [("c",)]
+
+
 def test_only_files_of_the_same_run_are_discarded(spark, table, tmp_path):
     inherited = set(tmp_path.rglob("*.parquet"))
     later_run = VersionedTable(spark, str(tmp_path))
