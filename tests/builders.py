@@ -103,3 +103,8 @@ def write_tables(folder, **rows):
         content = arrow_table(rows.get(table, []), schema)
         pq.write_table(content, table_path(str(folder), table))
     return str(folder)
+
+
+def storage_outage(*_arguments, **_options):
+    """Takes the place of a write that fails."""
+    raise OSError("the storage is down")

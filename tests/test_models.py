@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from floorpulse.functions.epochs import HOUR, epoch
-from floorpulse.models import change_points, condition, joint_anomalies, maintenance_risk
+from floorpulse.models import condition, joint_anomalies, maintenance_risk
 from floorpulse.models.evaluation import area_under_roc, mean_absolute_errors
 from floorpulse.models.operating_modes import MODE_SENSORS, fit_modes, sensor_windows, with_mode
 from floorpulse.models.power_forecast import forecast_day
-from floorpulse.plans import live, predictions
+from floorpulse.plans import decoding, live, predictions
 from floorpulse.plans.inputs import archive
 from floorpulse.schema import NEEDS_MAINTENANCE, NORMAL_RANGES
-from tests.builders import MIDNIGHT, reading, readings_frame
+from tests.builders import MIDNIGHT, reading, readings_frame, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 HELD_OUT_FROM = epoch("2025-03-08")
@@ -61,6 +61,13 @@ def test_the_reloaded_condition_model_scores_the_log_well(spark, large_sample_di
     assert area_under_roc(scored, "score") >= 0.8
 
 
+def test_every_record_with_a_machine_is_scored_once(spark, odd_dir):
+    scored = live.stream_score_maintenance(spark, odd_dir).where("score BETWEEN 0 AND 1")
+    decoded = decoding.decode_log_records(spark, odd_dir).dropna(subset="machine_id")
+    shown = ("log_partition", "log_offset", "machine_id", F.col("status") == NEEDS_MAINTENANCE)
+    assert rows_of(scored.drop("score")) == rows_of(decoded, *shown)
+
+
 def test_error_codes_are_mostly_recognized(spark, large_sample_dir):
     checked = predictions.classify_error_codes(spark, large_sample_dir)
     assert checked.where("predicted_code = error_code").count() >= 0.7 * checked.count() >= 70
@@ -187,7 +194,7 @@ def cheapest_of_all_cuts(values):
     return best, float(cost(best))
 
 
-def test_change_points_are_the_cheapest_of_all_cuts(spark):
+def test_change_points_are_the_cheapest_of_all_cuts(spark, tmp_path):
     dice = random.Random(11)
     rows, expected = [reading(0, status="idle", vibration=1.0), reading(0, status="active")], []
     for machine in map(str, range(40)):
@@ -202,4 +209,5 @@ def test_change_points_are_the_cheapest_of_all_cuts(spark):
         for number, (a, b) in enumerate(pairwise(bounds), 1):
             span = (MIDNIGHT + starts[a], MIDNIGHT + starts[b - 1], b - a)
             expected.append((machine, number, *span, float(np.mean(values[a:b])), cost))
-    assert_same_rows(rows_of(change_points.level_segments(readings_frame(spark, rows))), expected)
+    found = predictions.vibration_change_points(spark, write_tables(tmp_path, sensor_readings=rows))
+    assert_same_rows(rows_of(found), expected)

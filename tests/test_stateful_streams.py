@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from floorpulse.functions.epochs import DAY, HOUR
-from floorpulse.plans import live
+from floorpulse.plans import decoding, live
 from floorpulse.schema import READING_SCHEMA
 from floorpulse.sources.sinks import parquet_sink
 from floorpulse.sources.tables import stream_parquet
@@ -19,7 +20,8 @@ from floorpulse.streaming.escalations import escalation_writer
 from floorpulse.streaming.heavy_hitters import chattiest_machines_writer
 from floorpulse.streaming.lifecycle import run_stream
 from floorpulse.streaming.machine_state import machine_state_writer, read_machine_state
-from tests.builders import MIDNIGHT, NAN, land, reading
+from floorpulse.streaming.table_writers import appending_writer
+from tests.builders import MIDNIGHT, NAN, land, reading, storage_outage
 from tests.comparing import assert_matches_statement, assert_same_rows, rows_of
 
 
@@ -87,12 +89,9 @@ def test_a_silence_alert_waits_until_its_deadline_has_passed(spark, tmp_path):
 
 
 def test_an_alarm_is_written_once_if_its_batch_fails_half_way(spark, tmp_path, monkeypatch):
-    def outage(*_arguments):
-        raise OSError("the storage is down")
-
     first = [reading(0, temperature=85.0), reading(700, temperature=70.0)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedTable, "replace", outage)
+        patch.setattr(VersionedTable, "replace", storage_outage)
         run_carrying(spark, tmp_path, [first], overheat_alarm_writer)
 
     out_of_order = [reading(650, temperature=75.0), reading(2000, temperature=80.0)]
@@ -100,6 +99,16 @@ def test_an_alarm_is_written_once_if_its_batch_fails_half_way(spark, tmp_path, m
     assert rows_of(alarms, "transition", "alarm_seconds") == [("cleared", 650), ("raised", None)]
 
 
+def test_a_batch_that_fails_after_its_write_is_appended_once(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, f"{tmp_path}/table")
+    make_writer = partial(appending_writer, table=table)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(table, "discard_superseded", storage_outage)
+        run_in_pieces(spark, tmp_path, [[reading(0)]], make_writer)
+    run_in_pieces(spark, tmp_path, [[reading(1)]], make_writer)
+    assert rows_of(table.read(), "timestamp") == [(MIDNIGHT,), (MIDNIGHT + 1,)]
+
+
 def test_late_readings_fill_gaps_in_the_state_but_overwrite_nothing(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/state")
     newer = [reading(100, status="idle", temperature=NAN)]
@@ -127,6 +136,19 @@ def test_flooding_machines_are_found_among_more_machines_than_counters(spark, tm
         assert total == 40_000 and abs(estimate - counts[machine]) <= 0.005 * total
 
 
+def test_the_chattiest_machines_of_the_sample_log(spark, large_sample_dir):
+    decoded = decoding.decode_log_records(spark, large_sample_dir).dropna(subset="machine_id")
+    counts = Counter(machine for (machine,) in rows_of(decoded, "machine_id"))
+    found = live.approx_chattiest_machines(spark, large_sample_dir)
+    listed = dict(rows_of(found, "machine_id", "estimated_records"))
+    for machine, count in counts.items():
+        if machine in listed:
+            assert count >= 0.015 * counts.total()
+            assert abs(listed[machine] - count) <= 0.005 * counts.total()
+        else:
+            assert count < 0.02 * counts.total()
+
+
 def test_the_adaptive_model_follows_wear_and_repairs_and_flags_a_spike(spark, tmp_path):
     def window(number, vibration, serviced=0):
         return reading(300 * number, vibration=vibration, last_maintenance_date=serviced)

@@ -9,7 +9,9 @@ import pytest
 from floorpulse.functions.epochs import DAY
 from floorpulse.operators import summaries
 from floorpulse.plans import sensors
+from floorpulse.plans.inputs import archive
 from floorpulse.schema import MAIN_SENSORS
+from floorpulse.sources.tables import table_path
 from tests.builders import MIDNIGHT, instant, reading, readings_frame
 from tests.comparing import rows_of
 
@@ -17,7 +19,7 @@ COUNTED = ("record_id", "machine_id", "operator_id")
 
 
 @pytest.fixture(scope="module")
-def readings(spark, odd_rows):
+def crowded_dir(spark, odd_rows, tmp_path_factory):
     """The odd fleet, and enough further readings that the sketches have to approximate."""
     many = spark.range(120_000).selectExpr(
         "concat('M-', id % 5000) AS machine_id",
@@ -28,7 +30,10 @@ def readings(spark, odd_rows):
         "exp(hash(id) / 2e8) AS vibration",
     )
     odd = readings_frame(spark, odd_rows["sensor_readings"])
-    return odd.unionByName(many, allowMissingColumns=True)
+    folder = str(tmp_path_factory.mktemp("crowded-fleet"))
+    readings = odd.unionByName(many, allowMissingColumns=True)
+    readings.write.parquet(table_path(folder, "sensor_readings"))
+    return folder
 
 
 def timed_rows(readings, *columns):
@@ -36,15 +41,15 @@ def timed_rows(readings, *columns):
     return [(location, instant(second).date(), values) for location, second, *values in rows]
 
 
-def test_quantiles_are_within_half_a_percent_of_their_rank(readings):
+def test_quantiles_are_within_half_a_percent_of_their_rank(spark, crowded_dir):
     groups = defaultdict(list)
-    for location, day, values in timed_rows(readings, *MAIN_SENSORS):
+    for location, day, values in timed_rows(archive(spark, crowded_dir), *MAIN_SENSORS):
         for sensor, value in zip(MAIN_SENSORS, values):
             if value is not None and math.isfinite(value):
                 groups["location_day", location, day, sensor].append(value)
                 groups["fleet", None, None, sensor].append(value)
 
-    found = rows_of(summaries.sensor_quantiles(readings))
+    found = rows_of(sensors.approx_sensor_quantiles(spark, crowded_dir))
     assert {row[:4]: row[4] for row in found} == {key: len(it) for key, it in groups.items()}
     for *group, count, p50, p95, p99 in found:
         ordered = np.sort(groups[tuple(group)])
@@ -54,15 +59,15 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(readings):
             assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
 
 
-def test_distinct_counts_combine_without_double_counting(readings):
+def test_distinct_counts_combine_without_double_counting(spark, crowded_dir):
     groups = defaultdict(list)
-    for location, day, values in timed_rows(readings, *COUNTED):
+    for location, day, values in timed_rows(archive(spark, crowded_dir), *COUNTED):
         groups["location_day", location, day].append(values)
         groups["location", location, None].append(values)
         groups["day", None, day].append(values)
         groups["fleet", None, None].append(values)
 
-    found = rows_of(summaries.distinct_estimates(summaries.distinct_sketches(readings)))
+    found = rows_of(sensors.approx_distinct_counts(spark, crowded_dir))
     assert {row[:3]: row[3] for row in found} == {key: len(it) for key, it in groups.items()}
     for row in found:
         for estimate, column in zip(row[4:], zip(*groups[row[:3]]), strict=True):

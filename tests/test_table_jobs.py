@@ -18,14 +18,10 @@ from floorpulse.operators.positions import (
 )
 from floorpulse.schema import READING_FIELDS
 from floorpulse.sources.versioned import UNDATED, VersionedTable
-from tests.builders import MIDNIGHT, reading, readings_frame, records_frame
+from tests.builders import MIDNIGHT, reading, readings_frame, records_frame, storage_outage
 from tests.comparing import rows_of
 
 
-def storage_outage(*_arguments, **_options):
-    raise OSError("the storage is down")
-
-
 def test_a_backfill_replaces_only_the_days_it_covers(spark, tmp_path):
     table = MetricsTable(spark, str(tmp_path), window_seconds=60, keys=["status"])
     table.backfill(readings_frame(spark, [reading(0), reading(DAY)]))
