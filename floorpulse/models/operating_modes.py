@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from floorpulse.functions.epochs import slot_start
 from floorpulse.functions.readings import in_range, present
 from floorpulse.schema import NORMAL_RANGES, WINDOW_SECONDS
+from floorpulse.session import fixed_partitions
 
 # The columns that describe a window, and the sensor that each is the mean of.
 MODE_SENSORS = {
@@ -62,7 +63,7 @@ def with_mode(windows: DataFrame, centres: list[Centre]) -> DataFrame:
 
 def _k_means(windows: DataFrame, modes: int, seed: int) -> list[Centre]:
     # The first centres are drawn by position, so a seed only repeats them on rows in a fixed order.
-    partitions = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = fixed_partitions(windows.sparkSession)
     ordered = windows.repartition(partitions, *_WINDOW).sortWithinPartitions(*_WINDOW)
     scaled = array_to_vector(F.array(*[F.col(name) / width for name, width in _WIDTHS.items()]))
     learner = KMeans(k=modes, seed=seed, initSteps=modes, tol=1e-3)

@@ -15,7 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -37,14 +37,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def stream_settings(spark: SparkSession) -> dict[str, str]:
-    """One state partition per core for a local session that has not chosen their number.
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where Spark cannot merge small ones, as in a stream's state.
 
-    Stateful streams never merge partitions, so each batch would commit Spark's default of 200.
+    This is the session's setting. A local session that has made no choice gets one per core
+    instead of Spark's default of 200.
     """
-    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
-        return {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    return {}
+    if is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 @contextmanager

@@ -142,7 +142,7 @@ class FileLog:
             return {}
         if start == "latest":
             # Files need not land in the order of their offsets, so the history is named by its
-            # files, which Spark then skips unread. Its file column has no empty host in a path.
+            # files, which Spark then skips unread. Its column of paths has file:/ for file:///.
             files = self.read(spark).inputFiles()
             return {"after_files": [path.replace(":///", ":/", 1) for path in files]}
         if isinstance(start, Mapping):

@@ -7,7 +7,7 @@ from contextlib import ExitStack
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from floorpulse.session import overridden, stream_settings
+from floorpulse.session import PARTITIONS_SETTING, fixed_partitions, overridden
 
 _POLL_SECONDS = 0.02
 
@@ -37,7 +37,8 @@ class StreamGroup(ExitStack):
         """Start a stream that keeps its own progress in the checkpoint's subfolder ``name``."""
         trigger = {"processingTime": every} if self.continuous else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(**trigger)
-        with overridden(self.spark, {**stream_settings(self.spark), **(settings or {})}):
+        partitions = str(fixed_partitions(self.spark))
+        with overridden(self.spark, {PARTITIONS_SETTING: partitions, **(settings or {})}):
             query = writer.start()
             self.callback(query.stop)
         self.queries[name] = query

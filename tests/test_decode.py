@@ -38,6 +38,7 @@ DECODED = [
     ('{"gps_coordinates": {"lat": {"a": 1}}, "status": "idle"}', {"status": "idle"}),
     ('{"gps_coordinates": [1, 2], "status": "idle"}', {"status": "idle"}),
     ('{"gps_coordinates": {"lat": 1, "lat": 2}}', {"gps_coordinates": {"lat": 2.0}}),
+    ('{"gps_coordinates": {"lat": "x", "lat": 2}}', {}),
     ('{"gps_coordinates": {"lat": null}}', {"gps_coordinates": {"lat": None}}),
 ]
 

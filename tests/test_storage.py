@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from floorpulse.session import overridden, stream_settings
+from floorpulse.session import fixed_partitions, overridden
 from floorpulse.sources.storage import Folder, shared_folder, stored
 from floorpulse.sources.versioned import UNDATED, VersionedTable
 from tests.comparing import rows_of
@@ -46,11 +46,12 @@ def test_overridden_settings_come_back_after_a_failure(spark):
     assert [spark.conf.get(key, None) for key in settings] == ["8", None]
 
 
-def test_state_partitions_are_chosen_only_for_a_local_session_that_names_none(spark):
-    context = SimpleNamespace(master="local[4]", defaultParallelism=4)
-    undecided = SimpleNamespace(conf={}, sparkContext=context)
-    assert stream_settings(undecided) == {"spark.sql.shuffle.partitions": "4"}
-    assert stream_settings(spark) == stream_settings(cluster_session({}, [])) == {}
+def test_a_local_session_gets_a_partition_per_core_unless_it_chooses(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert fixed_partitions(session) == spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    assert fixed_partitions(session) == 200
 
 
 def test_nothing_that_exists_is_overwritten(spark, tmp_path):
