@@ -67,21 +67,26 @@ def with_keys(
     """Of rows that are unique by ``key``, those whose key occurs in ``wanted``.
 
     If the wanted keys fit ``broadcast_bytes``, the rows are filtered without being shuffled.
+    ``wanted`` is read twice, so it should be stored or checkpointed.
     """
-    keys = checkpointed(wanted.select(key).distinct())
+    keys = wanted.select(key)
     is_small = _size_in_bytes(keys) <= broadcast_bytes
-    return rows.join(F.broadcast(keys) if is_small else keys, key, "left_semi")
+    return rows.join(F.broadcast(keys) if is_small else keys.distinct(), key, "left_semi")
 
 
-def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+def without_keys(
+    rows: DataFrame, known: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """The rows whose ``key`` is null or does not occur in ``known``; both sides may be large.
 
     Distinct keys meet first, a few per salt, so a key that is repeated without end on either side
-    is never gathered in one task.
+    is never gathered in one task. Keys that fit ``broadcast_bytes`` thin ``known`` out beforehand.
     """
     salted = checkpointed(_salted(rows, _GROUP_SALTS))
-    common = with_keys(known.select(key).distinct(), salted, key)
-    found = salted.select(key, "_salt").distinct().join(common, key, "left_semi")
+    asked = salted.select(key, "_salt")
+    if _size_in_bytes(asked) <= broadcast_bytes:
+        known = known.join(F.broadcast(asked), key, "left_semi")
+    found = asked.distinct().join(known.select(key).distinct(), key, "left_semi")
     return salted.join(found, [key, "_salt"], "left_anti").select(rows.columns)
 
 

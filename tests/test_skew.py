@@ -59,10 +59,11 @@ def test_a_few_wanted_keys_filter_a_table_before_its_shuffle(spark, rows, capsys
         assert "Broadcast" not in capsys.readouterr().out
 
 
-def test_without_keys_equals_an_anti_join(spark, rows):
+@pytest.mark.parametrize("broadcast_bytes", [10, skew.BROADCAST_BYTES])
+def test_without_keys_equals_an_anti_join(spark, rows, broadcast_bytes):
     known = spark.createDataFrame([(0,), (0,), (7,), (None,)], "key long")
     expected = rows_of(rows.join(known, "key", "left_anti"), *rows.columns)
-    assert rows_of(skew.without_keys(rows, known, "key")) == expected
+    assert rows_of(skew.without_keys(rows, known, "key", broadcast_bytes)) == expected
 
 
 @pytest.mark.parametrize("count", [3, 1500])
