@@ -40,6 +40,14 @@ def join_lookup(
     return _salted(rows, _LOOKUP_COPIES).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """One side of a join without hot keys: broadcast if it fits, else left to be shuffled.
+
+    The rows are read once more to measure them, so they should be stored or checkpointed.
+    """
+    return F.broadcast(rows) if _size_in_bytes(rows) <= broadcast_bytes else rows
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], **values: tuple[Aggregate, str]
 ) -> DataFrame:

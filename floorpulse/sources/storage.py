@@ -43,6 +43,11 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: compressed, and readable a column at a time."""
+    return stored(rows, run_folder(rows.sparkSession, purpose))
+
+
 class Folder:
     """A folder on the file system that its path names. Entries are given relative to it."""
 
