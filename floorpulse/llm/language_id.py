@@ -24,7 +24,7 @@ from floorpulse.llm.words import (
     ngram_keys,
     ngrams,
 )
-from floorpulse.sources.storage import run_folder, stored
+from floorpulse.sources.storage import scratch_table
 
 UNDETERMINED = "und"
 
@@ -86,14 +86,14 @@ def learn_languages(docs: DataFrame, max_order: int = 5, min_share: float = 2e-6
         F.col("lang").cast("string"), text_or_empty().alias("text")
     )
     count = F.sum("count").alias("count")
-    counts = stored(
+    counts = scratch_table(
         map_batches(labelled, _count_words, "lang string, word string, count long")
         .groupBy("lang", "word")
         .agg(count)
         .select("lang", "count", F.inline(ngrams(F.col("word"), orders)))
         .groupBy("lang", "order", "gram")
         .agg(count),
-        run_folder(docs.sparkSession, "language-counts"),
+        "language-counts",
     )
     totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total"))
     entries = (

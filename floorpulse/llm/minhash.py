@@ -4,10 +4,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorpulse.llm.batches import from_layout, run_starts, sliced_udf
+from floorpulse.llm.cells import classes, profiled, spanning_links, without_copies
+from floorpulse.llm.count_tree import Similarity
+from floorpulse.llm.postings import shared_postings
 from floorpulse.llm.words import mixed, shingles
 
 _VALUE_TYPE = np.dtype(">u4")
@@ -39,6 +42,13 @@ class MinHash:
         )
         return F.size(agreeing) / self.permutations
 
+    def bands(self, signature: Column, band_size: int) -> Column:
+        """A key for each band of ``band_size`` values of a signature."""
+        size = band_size * _VALUE_TYPE.itemsize
+        return F.transform(
+            self._positions(size), lambda at: F.xxhash64(at, F.substring(signature, at, size))
+        )
+
     def sign(self, texts: pa.Array) -> pa.Array:
         """Signatures by the strongly universal hashes ``(a * x + b) mod 2**64 div 2**32``."""
         hashes, offsets = shingles(texts, self.shingle_words)
@@ -64,3 +74,24 @@ class MinHash:
         """Where each whole stretch of ``step`` bytes begins in a signature."""
         last = self.permutations * _VALUE_TYPE.itemsize - step + 1
         return F.sequence(F.lit(1), F.lit(last), F.lit(step))
+
+
+def near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), n_bands: int = 32, band_size: int = 4
+) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, as in ``cells.classes``.
+
+    Documents that agree in a band meet, and their true Jaccard similarity decides, so no link is
+    false. A pair of similarity ``s`` is missed with probability ``(1 - s**band_size)**n_bands``:
+    with the defaults, one pair in twenty million at 0.8.
+    """
+    hasher = MinHash(similarity.shingle_words, n_bands * band_size)
+    profiles = profiled(docs, similarity, signature=hasher.signature(F.col("text")))
+
+    def band_postings(rows: DataFrame) -> DataFrame:
+        keys = F.explode(hasher.bands(F.col("signature"), band_size))
+        return rows.select(F.col("doc_id").alias("holder"), keys.alias("key"))
+
+    originals, copies = without_copies(profiles)
+    votes = shared_postings(originals, band_postings)
+    return classes(profiles, spanning_links(docs, originals, votes, similarity).union(copies))

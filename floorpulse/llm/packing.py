@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorpulse.sources.storage import run_folder, stored
+from floorpulse.sources.storage import scratch_table
 
 _PIECES_PER_SALT = 100_000
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_bin", "first_bin", "first_offset")
@@ -35,12 +35,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ordered by a hash of the row, so the result does not depend on partitioning. Other columns
     pass through; those named like the two results are replaced.
     """
-    spark = pieces.sparkSession
-    rows = stored(
-        pieces.select(F.col("length").cast("long"), F.struct("*").alias("row")),
-        run_folder(spark, "pieces"),
-    )
     length = F.col("length")
+    rows = scratch_table(pieces.select(length.cast("long"), F.struct("*").alias("row")), "pieces")
     histogram = dict(rows.where(length.between(1, capacity)).groupBy(length).count().collect())
     slots = list(_slots(plan_bins(histogram, capacity)))
     columns = {name: [slot[index] for slot in slots] for index, name in enumerate(_SLOT_COLUMNS)}

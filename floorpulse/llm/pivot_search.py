@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from floorpulse.llm.batches import expand, groups, map_batches
 from floorpulse.operators.skew import top_per_group
-from floorpulse.sources.storage import run_folder, stored
+from floorpulse.sources.storage import scratch_table
 
 _FIRST_ROUND = 64
 _ROUNDING = 1e-9  # A share of the squared norms that is far above any rounding error in a bound.
@@ -150,7 +150,7 @@ def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
     columns = "vec_id long, vector array<long>, distances array<double>"
     table = map_batches(vectors.select("vec_id", "vector"), measure, columns)
-    return stored(table, run_folder(vectors.sparkSession, "pivot-table"))
+    return scratch_table(table, "pivot-table")
 
 
 def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:

@@ -3,10 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorpulse.llm import html_text, language_id, packing, pivot_search, sentence_pieces
+from floorpulse.llm import (
+    html_text,
+    jaccard_join,
+    language_id,
+    minhash,
+    packing,
+    pivot_search,
+    repeats,
+    sentence_pieces,
+    toxicity,
+)
+from floorpulse.llm.batches import text_or_empty
 from floorpulse.llm.corpus import is_held_out, read_corpus
+from floorpulse.llm.count_tree import Similarity
 from floorpulse.llm.tokens import ID_BYTES, token_pieces, vocabulary_path
 
+TOXIC_FROM = 0.5
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -42,6 +55,17 @@ def language_model(spark: SparkSession, data_dir: str) -> language_id.LanguageMo
     return language_id.learn_languages(read_corpus(spark, data_dir).where(~is_held_out()))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity network, trained on labelled documents that are not held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.train(read_corpus(spark, data_dir), labels)
+
+
+def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, found by MinHash bands and then verified."""
+    return minhash.near_duplicates(read_corpus(spark, data_dir))
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few training sequences as possible."""
     return packed_pieces(read_corpus(spark, data_dir))
@@ -65,6 +89,32 @@ def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it was held out of training."""
+    scored = toxicity.score_toxicity(read_corpus(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class when texts link that share nine tenths of their word triples."""
+    similarity = Similarity(shingle_words=3, percent=90)
+    return jaccard_join.similarity_classes(read_corpus(spark, data_dir), similarity)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 400 bytes that occur twice."""
+    spans = F.col("repeats")
+    n_removed = F.aggregate(spans, F.lit(0), lambda total, s: total + s["end"] - s["start"])
+    return repeats.mark_repeats(read_corpus(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        n_removed.cast("long").alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(repeats.kept_bytes(spans), 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, and whether it was held out of training."""
     judged = language_id.identify(read_corpus(spark, data_dir), language_model(spark, data_dir))
