@@ -7,6 +7,8 @@ reports that member after accepting every character before, and it converts none
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from floorpulse.functions.evaluation import let
 
 SPACE = r"[ \t\n\r]*+"
 STRING = r'"(?:[^"\\]++|\\.)*+"'
+# What Spark's parser takes for an infinity, bare or quoted, besides Infinity and -Infinity.
+LOOSE_INFINITIES = ("+INF", "-INF", "+Infinity")
 
 _SEAL = f"seal_{uuid.uuid4().hex}"
 _EMPTY_OBJECT = rf"\A{SPACE}\{{{SPACE}\}}{SPACE}\z"
@@ -23,17 +27,28 @@ _QUOTED = rf"{STRING}|'(?:[^'\\]++|\\.)*+'"
 _VALID_STRING_BODY = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+'
 _VALID_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\d.eE+-])"
 _ESCAPED_I = f"\\u{ord('I'):04x}"
-_EDITABLE_DEPTH = 32
+_UP_TO_PUNCTUATION = rf"""\G(?:[^"'\[\]{{}},]++|{_QUOTED})*+[\[\]{{}},]"""
 
 
 def is_object(text: Column) -> Column:
     """True when the text is exactly one JSON object; bare NaN and infinities count as numbers."""
     sealed = _continued(text, F.lit(f'"{_SEAL}":true}}'))
-    # Along with Infinity, the parser would take +INF, -INF and +Infinity. An escaped I means the
-    # same inside a string and is an error outside one.
-    escaped = F.replace(sealed, F.lit("+I"), F.lit(f"+{_ESCAPED_I}"))
-    escaped = F.replace(escaped, F.lit("-IN"), F.lit(f"-{_ESCAPED_I}N"))
-    return _reaches_seal(sealed, non_finite=False) | _reaches_seal(escaped, non_finite=True)
+    strict = without_loose_infinities(sealed)
+    return _reaches_seal(sealed, non_finite=False) | _reaches_seal(strict, non_finite=True)
+
+
+def without_loose_infinities(text: Column) -> Column:
+    """The same JSON, spelled so that the parser fails on bare ``LOOSE_INFINITIES``.
+
+    An escaped I means the same inside a string and is an error outside one.
+    """
+    escaped = F.replace(text, F.lit("+I"), F.lit(f"+{_ESCAPED_I}"))
+    return F.replace(escaped, F.lit("-IN"), F.lit(f"-{_ESCAPED_I}N"))
+
+
+def may_hold_loose_infinity(text: Column) -> Column:
+    """A cheap test that misses none of ``LOOSE_INFINITIES``, even with an escaped sign or letter."""
+    return reduce(or_, map(text.contains, ("+I", "-IN", r"\u002", r"\u004")))
 
 
 def is_json(text: Column) -> Column:
@@ -105,17 +120,15 @@ def last_per_key(items: Column, keys: Column) -> Column:
 def drop_superseded(text: Column, keys: Column) -> Column:
     """An object's text with only the last member of each key; ``keys`` lists its top-level keys.
 
-    The members that stay keep their exact text. An object nested more than 32 levels deep is
-    returned as it is, which means the same to every reader that lets the last key win.
+    The members that stay keep their exact text, however deeply they are nested.
     """
 
-    def rebuild(members: Column) -> Column:
-        kept = F.array_join(last_per_key(members, keys), ",")
-        complete = F.array_size(members) == F.array_size(keys)
-        return F.when(complete, F.concat(F.lit("{"), kept, F.lit("}"))).otherwise(text)
+    def rebuild(tokens: Column) -> Column:
+        members = F.slice(_members(tokens), 1, F.array_size(keys))
+        return F.concat(F.lit("{"), F.array_join(last_per_key(members, keys), ","), F.lit("}"))
 
-    members = F.regexp_extract_all(text, F.lit(_member_pattern()), 1)
-    return F.when(has_repeats(keys), let(members, rebuild)).otherwise(text)
+    tokens = F.regexp_extract_all(text, F.lit(_UP_TO_PUNCTUATION), 0)
+    return F.when(has_repeats(keys), let(tokens, rebuild)).otherwise(text)
 
 
 def append_members(text: Column, values: dict[str, Column]) -> Column:
@@ -140,9 +153,24 @@ def _reaches_seal(sealed: Column, non_finite: bool) -> Column:
     return F.from_json(sealed, f"{_SEAL} boolean", options)[_SEAL].isNotNull()
 
 
-def _member_pattern() -> str:
-    """Matches the top-level members of a well-formed object in turn, without backtracking."""
-    nested = "(?!)"
-    for _ in range(_EDITABLE_DEPTH):
-        nested = rf"""[\[{{](?:[^"'\[\]{{}}]++|{_QUOTED}|{nested})*+[\]}}]"""
-    return rf"""\G{SPACE}[{{,]((?:[^"'\[\]{{}},]++|{_QUOTED}|{nested})++)(?=[,}}])"""
+def _members(tokens: Column) -> Column:
+    """The top-level members of an object, from its text cut after every bracket and comma."""
+
+    def state(depth: Column, seen: Column, ends: Column) -> Column:
+        return F.struct(depth.alias("depth"), seen.alias("seen"), ends.alias("ends"))
+
+    def step(before: Column, token: Column) -> Column:
+        mark, seen = F.right(token, F.lit(1)), before["seen"] + 1
+        change = F.when(mark == ",", 0).when(mark.isin("{", "["), 1).otherwise(-1)
+        ends = F.when((before["depth"] == 1) & (change < 1), F.array_append(before["ends"], seen))
+        return state(before["depth"] + change, seen, ends.otherwise(before["ends"]))
+
+    def cut(last: Column) -> Column:
+        def member(end: Column, index: Column) -> Column:
+            start = F.coalesce(F.get(last["ends"], index - 1), F.lit(1))
+            joined = F.array_join(F.slice(tokens, start + 1, end - start), "")
+            return F.regexp_replace(joined, r".\z", "")
+
+        return F.transform(last["ends"], member)
+
+    return F.aggregate(tokens, state(F.lit(0), F.lit(0), F.array().cast("array<int>")), step, cut)

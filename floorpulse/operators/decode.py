@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DoubleType, LongType, MapType, StructType
 
 from floorpulse.functions import json_text
 from floorpulse.functions.epochs import epoch
@@ -41,21 +41,20 @@ def decode(
     }
     message = struct_of(types).add(_FLAWED, "string")
 
-    def parse(text: Column) -> Column:
-        return F.from_json(text, message, {"columnNameOfCorruptRecord": _FLAWED})
-
     # When a value doesn't convert, the parser keeps an earlier value of the same key, and it can
-    # read past broken syntax inside the value. The few messages it flags get a second look.
-    flawed = F.col("_first")[_FLAWED]
-    second_look = let(
-        F.map_keys(json_text.leading_members(flawed)),
-        lambda keys: F.when(keys.isNotNull(), json_text.drop_superseded(flawed, keys)),
+    # read past broken syntax inside the value. It also knows too many spellings of infinity. The
+    # few messages that it flags, or that may hold such a spelling, get a second look.
+    text, first_look = F.col("_text"), F.col("_first")
+    is_doubtful = first_look[_FLAWED].isNotNull() | json_text.may_hold_loose_infinity(text)
+    tidied = let(
+        F.map_keys(json_text.leading_members(json_text.without_loose_infinities(text))),
+        lambda keys: F.when(keys.isNotNull(), json_text.drop_superseded(text, keys)),
     )
-    settled = F.when(flawed.isNull(), F.col("_first")).otherwise(parse(second_look))
-    first_look = computed_once(parse(F.col("log_value").cast("string")))
+    second_look = let(tidied, lambda tidy: _parse_strictly(tidy, message))
     decoded = (
-        records.select(*keep, first_look.alias("_first"))
-        .select(*keep, F.inline(F.array(settled)))
+        records.select(*keep, F.col("log_value").cast("string").alias("_text"))
+        .withColumn("_first", computed_once(_parse(text, message)))
+        .select(*keep, F.inline(F.array(F.when(is_doubtful, second_look).otherwise(first_look))))
         .drop(_FLAWED)
     )
     if "gps_coordinates" not in types:
@@ -108,3 +107,27 @@ def encode(readings: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
         F.current_timestamp().alias("sent_at"),
         F.monotonically_increasing_id().alias("sequence"),
     )
+
+
+def _parse(text: Column, message: StructType) -> Column:
+    return F.from_json(text, message, {"columnNameOfCorruptRecord": _FLAWED})
+
+
+def _parse_strictly(text: Column, message: StructType) -> Column:
+    """Parse an object without repeated keys, taking a quoted "+INF" or the like for a wrong type."""
+    loose = json_text.LOOSE_INFINITIES
+
+    def checked(both: Column) -> Column:
+        fields = []
+        for field in message:
+            value, spelled = both["typed"][field.name], both["spelled"][field.name]
+            if isinstance(field.dataType, DoubleType):
+                value = F.when(~spelled.isin(*loose), value)
+            elif isinstance(field.dataType, MapType):
+                entries = F.map_values(json_text.leading_members(spelled))
+                value = F.when(F.arrays_overlap(entries, F.lit(list(loose))), None).otherwise(value)
+            fields.append(value.alias(field.name))
+        return F.struct(*fields)
+
+    typed, spelled = _parse(text, message), json_text.leading_members(text)
+    return let(F.struct(typed.alias("typed"), spelled.alias("spelled")), checked)

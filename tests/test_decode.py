@@ -40,6 +40,15 @@ DECODED = [
     ('{"gps_coordinates": {"lat": 1, "lat": 2}}', {"gps_coordinates": {"lat": 2.0}}),
     ('{"gps_coordinates": {"lat": "x", "lat": 2}}', {}),
     ('{"gps_coordinates": {"lat": null}}', {"gps_coordinates": {"lat": None}}),
+    ('{"status": "idle", "temperature": +INF}', {}),
+    ('{"status": "idle", "unknown": [-INF]}', {}),
+    ('{"status": "-INF", "temperature": "-INF"}', {"status": "-INF"}),
+    ('{"temperature": "\\u002bINF", "vibration": -Infinity} +INF', {"vibration": -INFINITY}),
+    ('{"gps_coordinates": {"lat": "+Infinity"}, "status": "+I"}', {"status": "+I"}),
+    *[
+        (f'{{"temperature":50,"x":{nested},"temperature":"x","status":"a"}}, [{{', {"status": "a"})
+        for nested in ("[" * depth + '"],", {}' + "]" * depth for depth in (1, 33, 500))
+    ],
 ]
 
 

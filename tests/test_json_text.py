@@ -22,7 +22,7 @@ WELL_FORMED = [
     '{"record_id": {"x": [1, "}"]}, "k": "it\'s", "source_topic": null}',
     '{"record\\u005fid": 5, "q\\"": "\\\\", "t": ":1,\\"x\\":", "12": "\\ud83d\\ude00 工場"}',
     '{"big": 123456789012345678901234567890, "tiny": 1e-400, "huge": 1E400}',
-    '{"record_id": "old", "deep": ' + "[" * 20 + "]" * 20 + "}",
+    *['{"record_id": "old", "deep": ' + "[" * depth + "]" * depth + "}" for depth in (20, 33, 500)],
     '[{"a": 1}]',
     '"text"',
     "12",
