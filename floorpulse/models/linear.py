@@ -1,11 +1,13 @@
-"""Linear models: fitted by MLlib, kept as plain numbers, and applied as column expressions.
+"""Linear models: fitted on Spark, kept as plain numbers, and applied as column expressions.
 
 Expressions stay in generated code and work on streams, and a saved model is one readable file.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 _SOLVER = {"regParam": 1e-3, "maxIter": 50, "tol": 1e-4}
 # The margin of a classifier that has seen only one label; its chance is within 1e-13 of certain.
 _CERTAIN = 30.0
+_LEAST_VARIANCE = 1e-9
+_CLASS_TABLE = "array<struct<name: string, weights: array<double>, intercept: double>>"
 
 
 @dataclass(frozen=True)
@@ -48,11 +52,19 @@ class LinearModel:
         """The class with the greatest value; null if the model had nothing to learn from."""
         if not self.classes:
             return F.lit(None).cast("string")
-        votes = [
-            F.struct(self.estimate(index).alias("margin"), F.lit(name).alias("name"))
-            for index, name in enumerate(self.classes)
+        # The classes are one constant array, so the plan has the same shape for any number of them.
+        entries = [
+            {"name": name, "weights": weights, "intercept": intercept}
+            for name, weights, intercept in zip(self.classes, self.weights, self.intercepts)
         ]
-        return F.array_max(F.array(*votes))["name"]
+
+        def vote(entry: Column) -> Column:
+            terms = (value * entry["weights"][at] for at, value in enumerate(_filled(self.means)))
+            margin = sum(terms, entry["intercept"])
+            return F.struct(margin.alias("margin"), entry["name"].alias("name"))
+
+        classes = F.from_json(F.lit(json.dumps(entries)), _CLASS_TABLE)
+        return F.array_max(F.transform(classes, vote))["name"]
 
 
 def fit_regression(rows: DataFrame, features: Sequence[str], target: Column) -> LinearModel:
@@ -76,21 +88,27 @@ def fit_binary(rows: DataFrame, features: Sequence[str], label: Column) -> Linea
     return LinearModel(means, [fitted.coefficients.toArray().tolist()], [fitted.intercept])
 
 
-def fit_classes(
-    rows: DataFrame, features: Sequence[str], label: str, max_classes: int = 32
-) -> LinearModel:
-    """Multinomial logistic regression for a non-null text column.
+def fit_classes(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
+    """Linear discriminant analysis for a non-null text column; every label becomes a class.
 
-    Labels beyond the ``max_classes`` most frequent are learned as one class, never predicted.
+    One aggregation gives each class's means and covariances, and nothing iterates over the rows.
     """
-    frequent = rows.groupBy(label).count().orderBy(F.desc("count"), label).take(max_classes)
-    classes = [name for name, _ in frequent]
-    if len(classes) < 2:
-        return LinearModel({}, [[]] * len(classes), [0.0] * len(classes), classes)
-    number = F.pmod(F.array_position(F.lit(classes), F.col(label)) - 1, F.lit(len(classes) + 1))
-    _, means, examples = _prepare(rows, features, number)
-    fitted = LogisticRegression(family="multinomial", **_SOLVER).fit(examples)
-    weights, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+    _, means, _ = _prepare(rows, features, F.lit(0))
+    values = _filled(means)
+    moments = rows.groupBy(label).agg(
+        F.count("*"),
+        F.array(*map(F.avg, values)),
+        F.array(*(F.covar_pop(one, other) for one in values for other in values)),
+    )
+    found = sorted(moments.collect())
+    if not found:
+        return LinearModel()
+    classes, counts, centres, covariances = map(list, zip(*found))
+    within = np.average(covariances, axis=0, weights=counts).reshape(len(values), -1)
+    ridge = _SOLVER["regParam"] * (within.diagonal() + np.var(centres, axis=0)) + _LEAST_VARIANCE
+    origin = np.array(list(means.values()))
+    weights = np.linalg.solve(within + np.diag(ridge), (centres - origin).T).T
+    intercepts = np.log(counts) - (weights * (centres + origin)).sum(axis=1) / 2
     return LinearModel(means, weights.tolist(), intercepts.tolist(), classes)
 
 
