@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from floorpulse.functions.epochs import utc_day
 from floorpulse.functions.readings import present
 from floorpulse.operators.decode import decode
-from floorpulse.operators.skew import with_keys
+from floorpulse.operators.skew import broadcast_if_small, with_keys
 from floorpulse.schema import LOG_POSITION, READING_FIELDS
 from floorpulse.sources.storage import checkpointed
 from floorpulse.sources.versioned import UNDATED, VersionedTable
@@ -38,7 +38,7 @@ def compact(table: VersionedTable, file_bytes: int = TARGET_FILE_BYTES) -> list[
         if files > math.ceil(size / file_bytes)
     ]
     if days:
-        table.replace_days(table.read(days))
+        table.rewrite_days(days)
     return days
 
 
@@ -84,7 +84,8 @@ class KeyedArchive:
     def merge_log(self, records: DataFrame) -> None:
         """Upsert one topic's log records; doing so again changes nothing.
 
-        Only the days that hold one of their ids, or that they arrived on, are rewritten.
+        Only the days that hold one of their ids, or that they arrived on, are rewritten, and
+        only the rows with one of their ids are compared.
         """
         decoded = checkpointed(decode(records, keep=LOG_POSITION))
         set_aside = self.without_id.read()
@@ -93,11 +94,14 @@ class KeyedArchive:
         self.without_id.append(unseen.select(set_aside.columns))
 
         incoming = _candidates(decoded, from_log=True)
-        contested = with_keys(self.readings.read(), incoming, "record_id")
-        days = self.readings.days_of(incoming.unionByName(contested, allowMissingColumns=True))
+        contested = checkpointed(with_keys(self.readings.read(), incoming, "record_id"))
+        versions = incoming.unionByName(contested, allowMissingColumns=True)
+        days = self.readings.days_of(versions)
         if days:
-            versions = incoming.unionByName(self.readings.read(days), allowMissingColumns=True)
-            self.readings.replace_days(_winners(versions), days)
+            contested_ids = broadcast_if_small(contested.select("record_id"))
+            others = self.readings.read(days).join(contested_ids, "record_id", "left_anti")
+            merged = _winners(versions).unionByName(others, allowMissingColumns=True)
+            self.readings.replace_days(merged, days)
 
 
 def _arrival_day() -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorpulse.jobs.metrics_table import add_metrics
 from floorpulse.operators.consumers import latest_commits
 from floorpulse.operators.decode import decode
 from floorpulse.operators.metrics import METRIC_FIELDS, window_metrics
@@ -16,7 +17,6 @@ from floorpulse.operators.positions import (
     until_positions,
 )
 from floorpulse.schema import READINGS_TOPIC
-from floorpulse.sources.storage import checkpointed
 from floorpulse.sources.versioned import VersionedTable
 
 
@@ -34,15 +34,26 @@ def catch_up(
     metrics: VersionedTable,
     positions: VersionedTable,
 ) -> None:
-    """Write the metrics of one topic's records from ``start`` to the end, then the new positions.
+    """Add the metrics of one topic's records from ``start`` to the end, then store the positions.
 
     A partition without a start is taken whole. The end is fixed before any record is read, so
-    records that arrive meanwhile are left for the next run. If writing the metrics fails, the
-    stored positions stay as they were.
+    records that arrive meanwhile are left for the next run. The metrics note the ends together
+    with their rows, and no later run goes back behind them. So a record counts once, even if a run
+    is repeated or fails between its two writes.
     """
-    if isinstance(start, Mapping):
-        start = positions_frame(records.sparkSession, start)
-    ends = checkpointed(end_positions(records))
-    unread = until_positions(from_positions(records, start), ends)
-    metrics.replace(window_metrics(decode(unread, METRIC_FIELDS)))
-    positions.replace(ends.unionByName(start.join(ends, "log_partition", "left_anti")))
+    spark = records.sparkSession
+    if not isinstance(start, Mapping):
+        start = dict(start.select("log_partition", "next_offset").collect())
+    counted = {int(partition): end for partition, end in metrics.all_progress().items()}
+    ends = dict(end_positions(records).collect())
+    unread = from_positions(records, positions_frame(spark, _later(start, counted)))
+    unread = until_positions(unread, positions_frame(spark, ends))
+    reached = _later(ends, counted)
+    progress = {str(partition): end for partition, end in reached.items()}
+    add_metrics(metrics, window_metrics(decode(unread, METRIC_FIELDS)), progress)
+    positions.replace(positions_frame(spark, {**start, **reached}))
+
+
+def _later(one: Mapping[int, int], other: Mapping[int, int]) -> dict[int, int]:
+    """For each partition of either, the greater offset."""
+    return dict(sorted([*one.items(), *other.items()]))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorpulse.functions.epochs import utc_day
+from floorpulse.functions.epochs import slot, utc_day
 from floorpulse.functions.readings import present
 from floorpulse.operators.decode import decode
 from floorpulse.operators.metrics import (
@@ -14,13 +14,49 @@ from floorpulse.operators.metrics import (
     combined_metrics,
     window_metrics,
 )
-from floorpulse.operators.skew import without_keys
+from floorpulse.operators.skew import broadcast_if_small, without_keys
 from floorpulse.schema import LOG_POSITION, WINDOW_SECONDS
+from floorpulse.sources.storage import checkpointed
 from floorpulse.sources.versioned import VersionedTable
 
 _LOADS = "late-records"
 
 
+def window_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A table of window metrics, stored by the UTC day on which each window starts."""
+    return VersionedTable(spark, path, utc_day(F.unix_seconds("window_start")))
+
+
+def add_metrics(
+    table: VersionedTable,
+    additions: DataFrame,
+    progress: dict[str, int],
+    keys: Sequence[str] = METRIC_KEYS,
+    sums: Sequence[str] = (),
+) -> None:
+    """Fold metric rows into a table, as if all their readings had been summarized together.
+
+    Only the days that they touch are rewritten, and only the windows that they touch are
+    regrouped. ``sums`` names further columns to add up. ``progress`` is stored with the rows.
+    """
+    if not table.exists():
+        table.replace(additions, progress)
+        return
+    additions = checkpointed(additions)
+    stored = table.read(table.days_of(additions))
+    window = F.struct("window_start", *keys)
+    touched = broadcast_if_small(additions.select(window.alias("touched")))
+    is_touched = window == F.col("touched")
+    combined = (
+        stored.join(touched, is_touched, "left_semi")
+        .unionByName(additions)
+        .groupBy("window_start", "window_end", *keys)
+        .agg(*combined_metrics(), *[F.sum(name).alias(name) for name in sums])
+    )
+    untouched = stored.join(touched, is_touched, "left_anti")
+    table.replace_days(combined.unionByName(untouched), progress=progress)
+
+
 class MetricsTable:
     """Window metrics stored by the UTC day on which each window starts.
 
@@ -36,9 +72,9 @@ class MetricsTable:
     ):
         self.window_seconds = window_seconds
         self.keys = tuple(keys)
-        day = utc_day(F.unix_seconds("window_start"))
-        self.windows = VersionedTable(spark, f"{path}/windows", day)
-        self._merged = VersionedTable(spark, f"{path}/merged-records")
+        self.windows = window_table(spark, f"{path}/windows")
+        window_day = utc_day(slot("timestamp", window_seconds) * window_seconds)
+        self._ledger = VersionedTable(spark, f"{path}/merged-records", window_day)
 
     def read(self) -> DataFrame:
         """The current metrics."""
@@ -48,40 +84,49 @@ class MetricsTable:
         """Replace the days that the readings cover by their metrics; other days stay as they are.
 
         Unlike in a stream, no reading is late and no window stays open. Records that were merged
-        into those days are replaced too, so the readings should include them.
+        into those days are forgotten, so those that the readings lack can be merged again.
         """
         metrics = self._metrics(readings).withColumn("added_records", F.lit(0).cast("long"))
-        self.windows.replace_days(metrics)
+        last_load = self._ledger.progress(_LOADS)
+        days = self._ledger.days_of(readings) if self._ledger.days() else ()
+        self.windows.replace_days(metrics, progress=dict.fromkeys(days, last_load))
+        self._forget_backfilled()
 
     def merge_late(self, records: DataFrame, archive: DataFrame) -> None:
         """Fold one topic's log records in, except those whose ``record_id`` the archive has.
 
-        Only the days that they touch are rewritten. Records are first filed under a load number,
-        and the metrics note the last load that they include. So a record counts once, even if it
-        is offered again or the job fails between the two steps.
+        Records are first filed in a ledger under a load number, and the metrics note the last load
+        that they include. So a record counts once, even if it is offered again or the job fails
+        between the two steps. Only the ledger's days that the records belong to are read.
         """
-        load = self._merged.progress(_LOADS) + 1
-        unseen = self._unseen(records, archive).withColumn("load", F.lit(load))
-        self._merged.append(unseen, {_LOADS: load})
-        pending = self._merged.read().where(F.col("load") > self.windows.progress(_LOADS))
+        self._forget_backfilled()
+        filed, included = self._ledger.progress(_LOADS), self.windows.progress(_LOADS)
+        progress = {_LOADS: filed + 1}
+        pending = checkpointed(self._unseen(records, archive).withColumn("load", F.lit(filed + 1)))
+        self._ledger.append(pending, progress)
+        if included < filed:
+            pending = self._ledger.read().where(F.col("load") > included)
         additions = self._metrics(pending).withColumn("added_records", F.col("record_count"))
-        days = self.windows.days_of(additions)
-        if not days:
-            return
-        corrected = (
-            self.windows.read(days)
-            .unionByName(additions)
-            .groupBy("window_start", "window_end", *self.keys)
-            .agg(*combined_metrics(), F.sum("added_records").alias("added_records"))
-        )
-        self.windows.replace_days(corrected, progress={_LOADS: load})
+        add_metrics(self.windows, additions, progress, self.keys, ["added_records"])
 
     def _metrics(self, readings: DataFrame) -> DataFrame:
         return window_metrics(readings, self.window_seconds, self.keys)
 
+    def _forget_backfilled(self) -> None:
+        """Clear the ledger's days that were backfilled after its last load.
+
+        A backfill notes this together with its rows, so the next job can finish a failed clearing.
+        """
+        backfilled_after, last_load = self.windows.all_progress(), self._ledger.progress(_LOADS)
+        stale = [day for day in self._ledger.days() if backfilled_after.get(day) == last_load]
+        if stale:
+            self._ledger.drop_days(stale)
+
     def _unseen(self, records: DataFrame, archive: DataFrame) -> DataFrame:
         fields = dict.fromkeys([*METRIC_FIELDS, *self.keys, "record_id"])
         readings = decode(records, fields, keep=LOG_POSITION).where(present("timestamp"))
-        if self._merged.exists():
-            readings = readings.join(self._merged.read(), list(LOG_POSITION), "left_anti")
+        if self._ledger.days():
+            readings = checkpointed(readings)
+            known = self._ledger.read(self._ledger.days_of(readings))
+            readings = readings.join(known, list(LOG_POSITION), "left_anti")
         return without_keys(readings, archive, "record_id")

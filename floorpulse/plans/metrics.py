@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorpulse.jobs.catch_up import catch_up, committed_positions
-from floorpulse.jobs.metrics_table import MetricsTable
+from floorpulse.jobs.metrics_table import MetricsTable, window_table
 from floorpulse.operators.decode import decode
 from floorpulse.operators.metrics import METRIC_FIELDS, roll_up, window_metrics
 from floorpulse.plans import sql_parts as sql
@@ -120,7 +120,7 @@ def resume_from_commits(
     This catches up a stalled consumer in one batch, in which no record is late.
     """
     folder = run_folder(spark, "catch-up")
-    metrics = VersionedTable(spark, f"{folder}/metrics")
+    metrics = window_table(spark, f"{folder}/metrics")
     positions = VersionedTable(spark, f"{folder}/positions")
     start = committed_positions(read_table(spark, data_dir, "offset_commits"), group_id)
     catch_up(topic_records(spark, data_dir), start, metrics, positions)

@@ -51,7 +51,11 @@ class VersionedTable:
 
     def progress(self, writer: str) -> int:
         """The last number that a writer recorded, or -1."""
-        return self._current().progress.get(writer, -1)
+        return self.all_progress().get(writer, -1)
+
+    def all_progress(self) -> dict[str, int]:
+        """The last number that each writer recorded."""
+        return self._current().progress
 
     def days(self) -> list[str]:
         """The stored days as ISO dates, and ``UNDATED`` if there are rows without one."""
@@ -73,16 +77,7 @@ class VersionedTable:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all days or of some. Later writes don't change the result."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table at {self._root.path}")
-        paths = [
-            f"{self._root.path}/{folder}"
-            for day, folders in version.folders.items()
-            if days is None or day in days
-            for folder in folders
-        ]
-        return self._spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return self._read(self._current(), days)
 
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless there is one already."""
@@ -91,12 +86,27 @@ class VersionedTable:
             self._commit(base, {}, schema.jsonValue(), None)
 
     def append(self, rows: DataFrame, progress: dict[str, int] | None = None) -> None:
-        """Add rows as they are partitioned, without a shuffle."""
+        """Add rows as they are partitioned, without a shuffle. Upkeep may run at the same time."""
+        base = self._current()
+        written = self._write(rows, rebalance=False)
+        latest = self._current()
+        # If any progress has moved, another writer may have added these very rows.
+        base = latest if latest.progress == base.progress else base
+        grown = {day: base.folders.get(day, []) + added for day, added in written.items()}
+        self._commit(base, base.folders | grown, rows.schema.jsonValue(), progress)
+
+    def rewrite_days(self, days: Collection[str]) -> None:
+        """Store some days' rows anew in large files. What is appended meanwhile stays as it is."""
         base = self._current()
-        folders = dict(base.folders)
-        for day, added in self._write(rows, rebalance=False).items():
-            folders[day] = folders.get(day, []) + added
-        self._commit(base, folders, rows.schema.jsonValue(), progress)
+        written = self._write(self._read(base, days), rebalance=True)
+        old = {folder for day in days for folder in base.folders.get(day, [])}
+        latest = self._current()
+        base = latest if old <= latest.entries else base
+        folders = {
+            day: written.get(day, []) + [folder for folder in folders if folder not in old]
+            for day, folders in base.folders.items()
+        }
+        self._commit(base, folders, base.schema, None)
 
     def replace(self, rows: DataFrame, progress: dict[str, int] | None = None) -> None:
         """Make the rows the table's whole content."""
@@ -133,6 +143,17 @@ class VersionedTable:
         }
         return [f"{self._root.path}/{entry}" for entry in sorted(found - self._current().entries)]
 
+    def _read(self, version: _Version, days: Collection[str] | None) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"no table at {self._root.path}")
+        paths = [
+            f"{self._root.path}/{folder}"
+            for day, folders in version.folders.items()
+            if days is None or day in days
+            for folder in folders
+        ]
+        return self._spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+
     def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, list[str]]:
         folder = self._root.new_subfolder("data")
         labelled = rows.withColumn(_PARTITION, self._day)

@@ -95,6 +95,24 @@ def test_a_write_that_another_writer_overtook_is_refused(spark, table, tmp_path,
     assert rows_of(table.read(), "value") == [("c",)]
 
 
+@pytest.mark.parametrize("order", [1, -1], ids=["append overtakes", "rewrite overtakes"])
+def test_a_rewrite_and_an_append_may_overlap(spark, table, monkeypatch, order):
+    slow, fast = [
+        lambda: table.rewrite_days(["1970-01-01"]),
+        lambda: table.append(dated(spark, (0, "same day"), (2, "other day")), {"job": 8}),
+    ][::order]
+
+    def overtaken(writer, path):
+        monkeypatch.undo()
+        fast()
+        writer.parquet(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    slow()
+    assert rows_of(table.read(), "value") == [("a",), ("b",), ("c",), ("other day",), ("same day",)]
+    assert table.progress("job") == 8
+
+
 def test_only_files_of_the_same_run_are_discarded(spark, table, tmp_path):
     inherited = set(tmp_path.rglob("*.parquet"))
     later_run = VersionedTable(spark, str(tmp_path))

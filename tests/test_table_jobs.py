@@ -1,5 +1,6 @@
 """Jobs that keep a table up to date: reruns change nothing, and failures lose nothing."""
 
+from contextlib import suppress
 from datetime import date
 from itertools import product
 
@@ -9,7 +10,9 @@ from floorpulse.functions.epochs import DAY
 from floorpulse.jobs.archive import KeyedArchive, archive_table, compact, expire
 from floorpulse.jobs.catch_up import catch_up
 from floorpulse.jobs.location_history import LocationHistory
-from floorpulse.jobs.metrics_table import MetricsTable
+from floorpulse.jobs.metrics_table import MetricsTable, window_table
+from floorpulse.operators.decode import decode
+from floorpulse.operators.metrics import window_metrics
 from floorpulse.operators.positions import (
     FILTERED_PARTITIONS,
     from_positions,
@@ -19,7 +22,7 @@ from floorpulse.operators.positions import (
 from floorpulse.schema import READING_FIELDS
 from floorpulse.sources.versioned import UNDATED, VersionedTable
 from tests.builders import MIDNIGHT, reading, readings_frame, records_frame, storage_outage
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 def test_a_backfill_replaces_only_the_days_it_covers(spark, tmp_path):
@@ -49,6 +52,32 @@ def test_late_records_count_once_despite_failures_and_repeats(spark, tmp_path, m
         assert merged == [(0.0, 1, 1), (40.0, 3, 1)]
 
 
+@pytest.mark.parametrize("clearing_fails", [False, True])
+def test_late_records_return_after_another_backfill(spark, tmp_path, monkeypatch, clearing_fails):
+    archive = readings_frame(spark, [reading(0, record_id="old"), reading(600, None)])
+    late = records_frame(spark, [reading(1), reading(601, None), reading(DAY)])
+    table = MetricsTable(spark, str(tmp_path))
+    for _ in range(2):
+        with monkeypatch.context() as patch, suppress(OSError):
+            if clearing_fails:
+                patch.setattr(VersionedTable, "drop_days", storage_outage)
+            table.backfill(archive)
+        table.merge_late(late, archive)
+        assert rows_of(table.read(), "record_count", "added_records") == [(1, 1), (2, 1), (2, 1)]
+
+
+def test_a_merge_of_late_records_reads_no_other_day(spark, tmp_path):
+    archive = readings_frame(spark, [reading(0)])
+    late = records_frame(spark, [reading(1), reading(DAY)])
+    table = MetricsTable(spark, str(tmp_path))
+    table.backfill(archive)
+    table.merge_late(late.where("log_offset = 0"), archive)
+    for file in tmp_path.rglob("*=2025-03-05/*.parquet"):
+        file.write_text("corrupted for the test")
+    table.merge_late(late.where("log_offset = 1"), archive)
+    assert rows_of(table.windows.read(["2025-03-06"]), "added_records") == [(1,)]
+
+
 def test_a_merge_corrects_by_id_and_survives_failure_and_replay(spark, tmp_path, monkeypatch):
     def version(record_id, arrival, status):
         return {"record_id": record_id, "processing_timestamp": arrival, "status": status}
@@ -98,6 +127,21 @@ def test_positions_move_only_after_the_metrics_are_written(spark, tmp_path, monk
     assert rows_of(positions.read()) == [(0, 3), (4, 17)]
 
 
+def test_two_catch_ups_equal_one_despite_a_failure_between_the_writes(spark, tmp_path, monkeypatch):
+    values = [reading(at, temperature=at % 7) for at in (0, 300, 301, 302, DAY)]
+    records = records_frame(spark, values)
+    metrics = window_table(spark, f"{tmp_path}/metrics")
+    positions = VersionedTable(spark, f"{tmp_path}/positions")
+    catch_up(records.where("log_offset < 2"), {}, metrics, positions)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(positions, "replace", storage_outage)
+        catch_up(records.where("log_offset < 3"), positions.read(), metrics, positions)
+    for _ in range(2):
+        catch_up(records, positions.read(), metrics, positions)
+        assert_same_rows(rows_of(metrics.read()), rows_of(window_metrics(decode(records))))
+        assert rows_of(positions.read()) == [(0, 5)]
+
+
 @pytest.mark.parametrize("listed", [0, FILTERED_PARTITIONS, FILTERED_PARTITIONS + 1])
 def test_positions_split_the_log_whether_they_are_few_or_many(spark, listed):
     places = list(product(range(listed + 2), range(4)))
