@@ -122,7 +122,11 @@ def _add_processor(parser: ArgumentParser) -> None:
     parser.add_argument("--cleaned", help="likewise, for cleaned readings")
     parser.add_argument("--ahead", help="likewise, for readings beyond --max-lead-seconds")
     parser.add_argument(
-        "--start", type=_start, default="latest", help='latest, earliest or offsets: {"0": 17}'
+        "--start",
+        type=_start,
+        default="latest",
+        help='latest, earliest or offsets: {"0": 17}. Kafka needs every partition named; '
+        "a Parquet log reads the unnamed ones whole",
     )
     parser.add_argument("--window-seconds", type=int, default=schema.WINDOW_SECONDS)
     parser.add_argument("--lateness-seconds", type=int, default=schema.LATENESS_SECONDS)

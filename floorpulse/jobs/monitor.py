@@ -5,10 +5,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from floorpulse.operators.log_inspection import SAMPLE_SIZE, partition_extents, tail_sample
-from floorpulse.schema import READINGS_TOPIC
+from floorpulse.schema import LOG_PARTITION, READINGS_TOPIC
 from floorpulse.sources.logs import MessageLog
 from floorpulse.sources.storage import checkpointed
 
@@ -47,27 +46,40 @@ def monitor_log(
 ) -> LogReport:
     """Report the log's topics, the target's end offsets and a sample of it, also to the logger.
 
-    A missing target is reported and not sampled. A log that cannot be read raises.
+    The whole log is read once, to count it; the sample comes from the target's last offsets. A
+    missing target is reported and not sampled. A log that cannot be read raises.
     """
-    records = log.read(spark)
-    partitions = checkpointed(partition_extents(records, topic))
-    target_end = F.when(F.col("is_target"), F.struct("log_partition", "end_offset"))
-    topics = partitions.groupBy("topic").agg(F.map_from_entries(F.collect_list(target_end)))
-    ends_by_topic = dict(topics.collect())
-    ends = ends_by_topic.get(topic, {})
-    logger.info("Topics in the log: %s", sorted(ends_by_topic))
+    partitions = checkpointed(partition_extents(log.read(spark), topic))
+    extents = sorted(partitions.collect())
+    targets = [extent for extent in extents if extent.is_target]
+    ends = {extent.log_partition: extent.end_offset for extent in targets}
+    logger.info("Topics in the log: %s", sorted({extent.topic for extent in extents}))
     if not ends:
         logger.warning("Topic %s does not exist or has no records", topic)
         return LogReport(partitions, 0, 0, [], None)
 
-    logger.info("Topic %s exists; end offsets by partition: %s", topic, dict(sorted(ends.items())))
-    newest = tail_sample(records, topic, sample_size)
+    logger.info("Topic %s exists; end offsets by partition: %s", topic, ends)
+    tails = _tails(spark, log, targets[:sample_size], sample_size)
+    newest = tail_sample(tails, topic, sample_size)
     sample = newest.orderBy("tail_rank", "log_partition").take(sample_size)
     places = [(record.log_partition, record.log_offset) for record in sample]
     logger.info("Sampled its %d newest records, at (partition, offset) %s", len(sample), places)
     return LogReport(partitions, len(ends), sum(ends.values()), sample, _first_message(sample))
 
 
+def _tails(spark: SparkSession, log: MessageLog, extents: list[Row], size: int) -> DataFrame:
+    """At least the last ``size`` records of each partition; across gaps the read is widened."""
+    whole = {extent[:2]: range(extent.first_offset, extent.end_offset) for extent in extents}
+    ranges = {key: offsets[-2 * size :] for key, offsets in whole.items()}
+    while True:
+        tails = log.read_ranges(spark, ranges)
+        counts = {row[:2]: row[2] for row in tails.groupBy(*LOG_PARTITION).count().collect()}
+        short = [key for key in ranges if counts.get(key, 0) < size and ranges[key] != whole[key]]
+        if not short:
+            return tails
+        ranges |= {key: whole[key][-8 * len(ranges[key]) :] for key in short}
+
+
 def _first_message(sample: list[Row]) -> str | None:
     for record in sample:
         place = f"partition {record.log_partition}, offset {record.log_offset}"

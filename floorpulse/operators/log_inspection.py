@@ -7,11 +7,10 @@ from floorpulse.functions import json_text
 from floorpulse.functions.epochs import HOUR, MINUTE, slot, slot_start
 from floorpulse.functions.readings import present
 from floorpulse.operators.decode import strict_text
-from floorpulse.operators.positions import of_topic
+from floorpulse.operators.positions import of_topic, within_ranges
 from floorpulse.operators.sequences import with_previous
-from floorpulse.operators.skew import join_lookup, top_per_group
+from floorpulse.operators.skew import top_per_group
 from floorpulse.schema import LOG_PARTITION, LOG_POSITION, READINGS_TOPIC
-from floorpulse.sources.storage import checkpointed
 
 SAMPLE_SIZE = 30
 
@@ -65,17 +64,40 @@ def tail_sample(
 def first_decodable(records: DataFrame, head: int = 256) -> DataFrame:
     """Each partition's first record that is one valid JSON value, and the failures before it.
 
-    Only the first ``head`` offsets of a partition are parsed, and all of it only if none of those
-    decodes. ``is_topic_sample`` marks each topic's lowest partition that has such a record.
+    The search reads the first ``head`` offsets of each partition, and goes on in ever longer
+    strides where none decodes. ``is_topic_sample`` marks each topic's lowest partition that has
+    such a record.
     """
-    starts = records.groupBy(*LOG_PARTITION).agg(F.min("log_offset").alias("start"))
-    in_head = F.col("log_offset") - F.col("start") < head
-    heads = join_lookup(records, starts, LOG_PARTITION).where(in_head)
-    found = checkpointed(_first_decodable(heads))
-    unlucky = found.where(~present("log_offset")).select(*LOG_PARTITION)
-    if not unlucky.isEmpty():
-        searched = _first_decodable(join_lookup(records, unlucky, LOG_PARTITION))
-        found = found.where(present("log_offset")).unionByName(searched)
+    offset = F.col("log_offset")
+    extents = records.groupBy(*LOG_PARTITION).agg(F.min(offset), F.max(offset) + 1).collect()
+    searched = {(topic, number): range(first, end) for topic, number, first, end in extents}
+    unread, stride = dict(searched), head
+    while unread:
+        strides = within_ranges(records, {key: own[:stride] for key, own in unread.items()})
+        decodable = strides.where(json_text.is_json(strict_text("log_value")))
+        for *key, first in decodable.groupBy(*LOG_PARTITION).agg(F.min(offset)).collect():
+            searched[*key] = range(searched[*key].start, first + 1)
+            del unread[*key]
+        unread = {key: own[stride:] for key, own in unread.items() if own[stride:]}
+        stride *= 8
+
+    text = strict_text("last_value")
+    is_found = F.coalesce(json_text.is_json(text), F.lit(False))
+    found = (
+        within_ranges(records, searched)
+        .groupBy(*LOG_PARTITION)
+        .agg(
+            F.max(offset).alias("log_offset"),
+            F.max_by("log_value", offset).alias("last_value"),
+            F.count("*").alias("n_read"),
+        )
+        .select(
+            *LOG_PARTITION,
+            F.when(is_found, offset).alias("log_offset"),
+            F.when(is_found, text).alias("value_text"),
+            (F.col("n_read") - is_found.cast("long")).alias("failed_before"),
+        )
+    )
     lucky = F.when(present("log_offset"), F.col("log_partition"))
     lowest = F.min(lucky).over(Window.partitionBy("topic"))
     return found.withColumn("is_topic_sample", lowest.eqNullSafe(F.col("log_partition")))
@@ -117,23 +139,3 @@ def hourly_throughput(records: DataFrame) -> DataFrame:
     )
     topic_records = F.sum("record_count").over(Window.partitionBy("topic", "hour_start"))
     return hours.withColumn("topic_share", F.col("record_count") / topic_records)
-
-
-def _first_decodable(records: DataFrame) -> DataFrame:
-    text = strict_text("log_value")
-    decodable = F.when(json_text.is_json(text), text).alias("text")
-    judged = checkpointed(records.select(*LOG_PARTITION, "log_offset", decodable))
-    offset, first = F.col("log_offset"), F.col("first")
-    firsts = judged.groupBy(*LOG_PARTITION).agg(
-        F.min(F.when(present("text"), offset)).alias("first")
-    )
-    return (
-        join_lookup(judged, firsts, LOG_PARTITION)
-        .where(first.isNull() | (offset <= first))
-        .groupBy(*LOG_PARTITION)
-        .agg(
-            F.min(first).alias("log_offset"),
-            F.min("text").alias("value_text"),
-            F.count_if(~present("text")).alias("failed_before"),
-        )
-    )

@@ -1,16 +1,22 @@
 """Read positions in one topic: rows of ``log_partition`` and the ``next_offset`` to read."""
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
-from operator import ge, lt, or_
+from itertools import batched
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from floorpulse.operators.skew import join_lookup
-from floorpulse.schema import READINGS_TOPIC
+from floorpulse.schema import LOG_PARTITION, READINGS_TOPIC
+
+OffsetRanges = Mapping[tuple[str, int], range]
 
 FILTERED_PARTITIONS = 64
+_NO_END = 2**63 - 1
 
 
 def of_topic(records: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
@@ -20,7 +26,8 @@ def of_topic(records: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
 
 def positions_frame(spark: SparkSession, offsets: Mapping[int, int]) -> DataFrame:
     """Positions from a mapping of partition to offset."""
-    return spark.createDataFrame(list(offsets.items()), "log_partition long, next_offset long")
+    columns = [pa.array(side, pa.int64()) for side in (offsets.keys(), offsets.values())]
+    return spark.createDataFrame(pa.table(columns, ["log_partition", "next_offset"]))
 
 
 def end_positions(records: DataFrame) -> DataFrame:
@@ -30,23 +37,54 @@ def end_positions(records: DataFrame) -> DataFrame:
 
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records at or after their partition's position; a partition without one comes whole."""
-    return _bounded(records, positions, ge, unlisted=True)
+    ranges = {(number,): range(start, _NO_END) for number, start in _listed(positions)}
+    return _within(records, ["log_partition"], ranges, keep_unlisted=True)
 
 
 def until_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records before their partition's position; a partition without one gives nothing."""
-    return _bounded(records, positions, lt, unlisted=False)
+    ranges = {(number,): range(-_NO_END, end) for number, end in _listed(positions)}
+    return _within(records, ["log_partition"], ranges)
+
+
+def within_ranges(records: DataFrame, ranges: OffsetRanges) -> DataFrame:
+    """The records in the given offsets of the given partitions."""
+    return _within(records, LOG_PARTITION, ranges)
+
+
+def _listed(positions: DataFrame) -> list[Row]:
+    return positions.select("log_partition", "next_offset").collect()
 
 
-def _bounded(
-    records: DataFrame, positions: DataFrame, compare: Callable, unlisted: bool
+def _within(
+    records: DataFrame,
+    keys: Sequence[str],
+    ranges: Mapping[tuple, range],
+    keep_unlisted: bool = False,
 ) -> DataFrame:
-    """A few positions become a filter, with which the scan can skip files. More are joined."""
-    partition, offset = F.col("log_partition"), F.col("log_offset")
-    listed = dict(positions.select(partition, "next_offset").take(FILTERED_PARTITIONS + 1))
-    if len(listed) > FILTERED_PARTITIONS:
-        joined = join_lookup(records, positions, ["log_partition"], "left")
-        within = F.coalesce(compare(offset, F.col("next_offset")), F.lit(unlisted))
-        return joined.where(within).select(records.columns)
-    ranges = ((partition == number) & compare(offset, bound) for number, bound in listed.items())
-    return records.where(reduce(or_, ranges, ~partition.isin(*listed) & unlisted))
+    """The ranges become a filter, with which the scan can skip files.
+
+    Beyond ``FILTERED_PARTITIONS``, similar ranges share a term, and a join does the exact cut.
+    """
+    offset = F.col("log_offset")
+
+    def is_among(partitions: Collection[tuple]) -> Column:
+        values = ({partition[index] for partition in partitions} for index in range(len(keys)))
+        return reduce(and_, (F.col(key).isin(sorted(own)) for key, own in zip(keys, values)))
+
+    def term(partitions: Collection[tuple]) -> Column:
+        start = min(ranges[partition].start for partition in partitions)
+        stop = max(ranges[partition].stop for partition in partitions)
+        return is_among(partitions) & (offset >= start) & (offset < stop)
+
+    ordered = sorted(ranges, key=lambda key: (ranges[key].start, ranges[key].stop))
+    per_term = max(1, math.ceil(len(ranges) / FILTERED_PARTITIONS))
+    terms = map(term, batched(ordered, per_term))
+    filtered = records.where(reduce(or_, terms, ~is_among(ranges) & keep_unlisted))
+    if per_term == 1:
+        return filtered
+    rows = [(*partition, own.start, own.stop) for partition, own in ranges.items()]
+    bounds = records.sparkSession.createDataFrame(rows, [*keys, "_start", "_stop"])
+    is_inside = (offset >= F.col("_start")) & (offset < F.col("_stop"))
+    joined = join_lookup(filtered, bounds, keys, "left")
+    return joined.where(F.coalesce(is_inside, F.lit(keep_unlisted))).select(records.columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorpulse.operators.positions import of_topic
 from floorpulse.sources.logs import FileLog
-from floorpulse.sources.tables import read_table, spread_small_file, stream_table, table_path
+from floorpulse.sources.tables import read_table, stream_table, table_path
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,18 +18,10 @@ def message_log(data_dir: str) -> FileLog:
 
 
 def topic_records(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    """The log's records of the readings topic, for queries that decode them."""
-    return of_topic(spread_table(spark, data_dir, "log_records", streaming))
+    """The log's records of the readings topic."""
+    return of_topic((stream_table if streaming else read_table)(spark, data_dir, "log_records"))
 
 
 def device_deliveries(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    """The broker's deliveries, for queries that parse their payloads."""
-    return spread_table(spark, data_dir, "device_messages", streaming)
-
-
-def spread_table(
-    spark: SparkSession, data_dir: str, table: str, streaming: bool = False
-) -> DataFrame:
-    """A table for costly work on each row, which all cores share even if it is one small file."""
-    rows = (stream_table if streaming else read_table)(spark, data_dir, table)
-    return spread_small_file(rows, table_path(data_dir, table))
+    """The broker's deliveries."""
+    return (stream_table if streaming else read_table)(spark, data_dir, "device_messages")

@@ -5,19 +5,29 @@ Both kinds are read as records in ``LOG_SCHEMA``. Both are written from *message
 """
 
 import json
+import uuid
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from floorpulse.operators.positions import from_positions, of_topic, positions_frame
+from floorpulse.functions.epochs import DAY
+from floorpulse.operators.positions import (
+    OffsetRanges,
+    from_positions,
+    of_topic,
+    positions_frame,
+    within_ranges,
+)
+from floorpulse.operators.skew import broadcast_if_small
 from floorpulse.schema import LOG_SCHEMA
 from floorpulse.sources.sinks import Sink, parquet_sink
 from floorpulse.sources.storage import Folder
-from floorpulse.sources.tables import spread_small_file, stream_parquet
+from floorpulse.sources.tables import stream_parquet
 
 Start = Literal["earliest", "latest"] | Mapping[int, int]
 
@@ -35,6 +45,8 @@ KAFKA_COLUMNS = {
 # Without this limit one task reads a whole Kafka partition, however busy it is.
 _RECORDS_PER_TASK = 500_000
 _START_FILE = "start.json"
+# Spark's file source ignores files that are this much older than the newest one it has seen.
+_MAX_FILE_AGE = 7 * DAY
 
 
 @dataclass(frozen=True)
@@ -53,6 +65,18 @@ class KafkaLog:
         settings = self._source_settings(subscribePattern="(?!__).*")
         return self._as_records(spark.read.format(self.format).options(**settings).load())
 
+    def read_ranges(self, spark: SparkSession, ranges: OffsetRanges) -> DataFrame:
+        """Some offsets of some partitions. The connector fetches no others, as a filter would."""
+        starts, ends = defaultdict(dict), defaultdict(dict)
+        for (topic, partition), offsets in ranges.items():
+            starts[topic][partition], ends[topic][partition] = offsets.start, offsets.stop
+        settings = self._source_settings(
+            assign=json.dumps({topic: list(partitions) for topic, partitions in starts.items()}),
+            startingOffsets=json.dumps(starts),
+            endingOffsets=json.dumps(ends),
+        )
+        return self._as_records(spark.read.format(self.format).options(**settings).load())
+
     def stream(self, spark: SparkSession, topic: str, start: Start, checkpoint: str) -> DataFrame:
         """A topic's records from ``start`` on. The connector keeps that position by itself."""
         offsets = start if isinstance(start, str) else json.dumps({topic: dict(start)})
@@ -105,6 +129,10 @@ class FileLog:
         """The records of all topics."""
         return spark.read.schema(LOG_SCHEMA).parquet(self.path)
 
+    def read_ranges(self, spark: SparkSession, ranges: OffsetRanges) -> DataFrame:
+        """Some offsets of some partitions."""
+        return within_ranges(self.read(spark), ranges)
+
     def stream(self, spark: SparkSession, topic: str, start: Start, checkpoint: str) -> DataFrame:
         """A topic's records from ``start`` on.
 
@@ -113,15 +141,20 @@ class FileLog:
         """
         progress = Folder(spark, checkpoint)
         if not progress.exists(_START_FILE):
-            progress.publish_text(_START_FILE, json.dumps(self._position_of(spark, start)))
+            found = self._position_of(spark, start, checkpoint)
+            progress.publish_text(_START_FILE, json.dumps(found))
         position = json.loads(progress.read_text(_START_FILE))
 
         records = of_topic(stream_parquet(spark, self.path, LOG_SCHEMA, **self.options), topic)
-        if "after_files" in position:
-            records = records.where(~F.col("_metadata.file_path").isin(position["after_files"]))
-        elif "offsets" in position:
-            records = from_positions(records, positions_frame(spark, dict(position["offsets"])))
-        return spread_small_file(records, self.path)
+        if "history" in position:
+            history = spark.read.schema("file string").parquet(f"{checkpoint}/{position['history']}")
+            recent = records.where(_file_time() >= position["from_second"]).select("*", _file())
+            return recent.join(broadcast_if_small(history), "file", "left_anti").drop("file")
+        if "offsets" in position:
+            return from_positions(records, positions_frame(spark, dict(position["offsets"])))
+        if position:
+            raise ValueError(f"{checkpoint} holds a start position of an unknown kind")
+        return records
 
     def append(self, messages: DataFrame) -> None:
         """Add a batch of messages after the records that are there."""
@@ -137,18 +170,28 @@ class FileLog:
         """A writer that adds a stream of messages, each exactly once."""
         return parquet_sink(self.path).writer(self._as_records(messages))
 
-    def _position_of(self, spark: SparkSession, start: Start) -> dict:
+    def _position_of(self, spark: SparkSession, start: Start, checkpoint: str) -> dict:
         if start == "earliest":
             return {}
         if start == "latest":
-            # Files need not land in the order of their offsets, so the history is named by its
-            # files, which Spark then skips unread. Its column of paths has file:/ for file:///.
-            files = self.read(spark).inputFiles()
-            return {"after_files": [path.replace(":///", ":/", 1) for path in files]}
+            return self._note_history(spark, checkpoint)
         if isinstance(start, Mapping):
             return {"offsets": list(start.items())}
         raise ValueError(f"start must be 'earliest', 'latest' or offsets, not {start!r}")
 
+    def _note_history(self, spark: SparkSession, checkpoint: str) -> dict:
+        """Name the history by its files, since those need not land in the order of their offsets.
+
+        A time rules out the old files, which Spark then skips unread. The recent ones, among
+        which a late file could still turn up, are listed in a table.
+        """
+        listing = spark.read.format("binaryFile").load(self.path)
+        files = listing.select(_file(), _file_time().alias("second"))
+        from_second = (files.agg(F.max("second")).first()[0] or 0) - _MAX_FILE_AGE
+        table = f"history-{uuid.uuid4().hex}"
+        files.where(F.col("second") >= from_second).write.parquet(f"{checkpoint}/{table}")
+        return {"from_second": from_second, "history": table}
+
     def _as_records(self, messages: DataFrame) -> DataFrame:
         return messages.select(
             "topic",
@@ -169,3 +212,11 @@ def open_log(address: str, options: Mapping[str, str] | None = None) -> MessageL
     if address.startswith("kafka://"):
         return KafkaLog(address.removeprefix("kafka://"), options or {})
     return FileLog(address, options or {})
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
+
+
+def _file_time() -> Column:
+    return F.unix_seconds("_metadata.file_modification_time")

@@ -14,9 +14,6 @@ TABLE_SCHEMAS = {
     "topic_subscriptions": schema.SUBSCRIPTION_SCHEMA,
 }
 
-# Files of these sizes are worth a shuffle, yet too small to have a row group for every core.
-_SPREAD_BYTES = range(2**20, 2**27)
-
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
@@ -40,16 +37,3 @@ def stream_parquet(spark: SparkSession, path: str, columns: StructType, **option
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     return spark.readStream.schema(columns).options(**options).parquet(path)
-
-
-def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """A batch or stream read from ``path``, spread over all cores if that is one small file.
-
-    A task reads a whole Parquet row group, and handling JSON costs far more than moving it.
-    Folders and large files are parallel by themselves and are never shuffled.
-    """
-    spark = rows.sparkSession
-    source = Folder(spark, path)
-    if source.is_file() and source.size() in _SPREAD_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows

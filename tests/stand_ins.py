@@ -44,8 +44,13 @@ def _records(options):
 class _BatchReader(DataSourceReader):
     def __init__(self, options):
         self.records = _records(options)
+        if "assign" in options:
+            bounds = (json.loads(options[f"{side}Offsets"]) for side in ("starting", "ending"))
+            self.records = self.records[slice(*(bound["machine-data"]["3"] for bound in bounds))]
+        self.options = {"folder": options["folder"]}
 
     def read(self, partition):
+        _note(self.options, "fetched", [len(self.records)])
         return iter(self.records)
 
 

@@ -63,6 +63,13 @@ def test_the_monitor_reads_kafka_in_batch(spark, kafka):
     assert json.loads(report.first_message) == reading(900)
 
 
+def test_the_monitor_fetches_the_whole_log_only_once(spark, kafka, tmp_path):
+    (tmp_path / "values").write_text("\n".join(map(str, range(1000))))
+    assert monitor_log(spark, kafka).first_message == "999"
+    *tails, whole = sorted(noted(tmp_path, "fetched"))
+    assert whole == 1000 and set(tails) == {60}
+
+
 def test_messages_go_to_kafka_without_a_key(spark, kafka, tmp_path):
     land(tmp_path / "landing", [delivery(1, reading(0, "bridged"))], DELIVERY_SCHEMA)
     source = stream_parquet(spark, f"{tmp_path}/landing", DELIVERY_SCHEMA)

@@ -4,8 +4,9 @@ import logging
 
 from floorpulse.jobs.monitor import monitor_log
 from floorpulse.operators.log_inspection import first_decodable
+from floorpulse.schema import LOG_SCHEMA
 from floorpulse.sources.logs import FileLog
-from tests.builders import land_records, records_frame
+from tests.builders import land, land_records, log_record, records_frame
 from tests.comparing import rows_of
 
 # Values that are corrupted for the tests.
@@ -25,6 +26,13 @@ def test_the_report_names_topics_offsets_and_the_newest_readable_message(spark,
     assert caplog.text.count("does not decode") == len(UNREADABLE)
 
 
+def test_the_sample_reaches_back_across_gaps(spark, tmp_path):
+    places = [(0, 10**power) for power in range(7)] + [(1, 5)]
+    land(tmp_path, [log_record(offset, "{}", number) for number, offset in places], LOG_SCHEMA)
+    sample = monitor_log(spark, FileLog(str(tmp_path)), sample_size=4).sample
+    assert [record[:2] for record in sample] == [(0, 10**6), (1, 5), (0, 10**5), (0, 10**4)]
+
+
 def test_a_missing_target_is_reported_and_not_sampled(spark, tmp_path, caplog):
     land_records(tmp_path, ["{}"], topic="Machine-Data")
     report = monitor_log(spark, FileLog(str(tmp_path)))
