@@ -74,11 +74,18 @@ def lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Each commit's lag behind the end of its partition at that time, and how far it went back.
 
     Commit times and log times are merged into one sequence per partition, where the end of the
-    log is a running maximum of the offsets.
+    log is a running maximum of the offsets. Each record first moves on to the next commit in its
+    minute, or to the minute's end, so the log shrinks to a row per commit and minute at most.
     """
     committed = commits.withColumn("micros", F.unix_micros("committed_at"))
-    moments = (
-        records.select(*LOG_PARTITION, F.unix_micros("log_time").alias("micros"), "log_offset")
+    micros, minute = F.col("micros"), slot("micros", _MICROS_PER_MINUTE).alias("minute")
+    asked = committed.groupBy(*LOG_PARTITION, minute).agg(F.collect_set(micros).alias("asked_at"))
+    logged = records.select(*LOG_PARTITION, F.unix_micros("log_time").alias("micros"), "log_offset")
+    next_commit = F.array_min(F.filter("asked_at", lambda moment: moment >= micros))
+    moved = F.coalesce(next_commit, (F.col("minute") + 1) * _MICROS_PER_MINUTE - 1)
+    moments = checkpointed(
+        join_lookup(logged.select("*", minute), asked, [*LOG_PARTITION, "minute"], "left")
+        .select(*LOG_PARTITION, moved.alias("micros"), "log_offset")
         .unionByName(committed.select(*LOG_PARTITION, "micros"), allowMissingColumns=True)
         .groupBy(*LOG_PARTITION, "micros")
         .agg(F.max("log_offset").alias("offset"), F.bool_or(~present("log_offset")).alias("asked"))

@@ -5,40 +5,28 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from floorpulse.functions.readings import finite, in_range, is_finite, present
 from floorpulse.operators.sequences import machine_points, runs
-from floorpulse.schema import BRIDGE_FIELDS, DEVICE_FIELDS, NORMAL_RANGES, READING_FIELDS, STATUSES
+from floorpulse.operators.skew import top_per_group
+from floorpulse.schema import DEVICE_FIELDS, NORMAL_RANGES, READING_FIELDS, STATUSES
 
 
 def drop_redeliveries(readings: DataFrame) -> DataFrame:
     """The first arrival of each message, with its number of ``copies`` and ``distinct_ids``.
 
     The bridge gives each delivery a new record id, so messages are compared by all the fields
-    that the device sent. Both steps aggregate before their shuffle, however many copies there are.
+    that the device sent, through their SHA-256. Copies are counted on narrow rows. Whole rows move
+    once, and each task sends only its first arrival of a message, however many copies there are.
     """
-    entries = F.sort_array(F.map_entries("gps_coordinates"))
-    arrival = F.struct(
-        F.isnull("processing_timestamp").alias("no_time"),
-        "processing_timestamp",
-        F.isnull("record_id").alias("no_id"),
-        "record_id",
-        "source_topic",
-    )
-    return (
-        readings.withColumn("gps_coordinates", entries)
-        .groupBy(*DEVICE_FIELDS, "record_id")
-        .agg(F.min(arrival).alias("arrival"), F.count("*").alias("copies"))
-        .groupBy(*DEVICE_FIELDS)
-        .agg(
-            F.min("arrival").alias("arrival"),
-            F.sum("copies").alias("copies"),
-            F.count("record_id").alias("distinct_ids"),
-        )
-        .withColumn("gps_coordinates", F.map_from_entries("gps_coordinates"))
-        .withColumns({field: F.col("arrival")[field] for field in BRIDGE_FIELDS})
-        .select(*READING_FIELDS, "copies", "distinct_ids")
+    keyed = readings.select(*READING_FIELDS, _message_digest().alias("message"))
+    counts = keyed.groupBy("message").agg(
+        F.count("*").alias("copies"), F.count_distinct("record_id").alias("distinct_ids")
     )
+    arrival = [*map(F.asc_nulls_last, ("processing_timestamp", "record_id")), "source_topic"]
+    firsts = top_per_group(keyed, ["message"], arrival, 1, "turn")
+    return firsts.join(counts, "message").select(*READING_FIELDS, "copies", "distinct_ids")
 
 
 def split_by_validity(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,3 +82,16 @@ def stuck_runs(
         sensor,
         "point_count",
     )
+
+
+def _message_digest() -> Column:
+    """The same for equal device fields: map entries are sorted, and adding 0 turns -0.0 into 0.0."""
+
+    def canonical(name: str) -> Column:
+        if name == "gps_coordinates":
+            return F.sort_array(F.map_entries(F.transform_values(name, lambda _, value: value + 0)))
+        return F.col(name) + 0 if isinstance(READING_FIELDS[name], DoubleType) else F.col(name)
+
+    text = F.to_json(F.struct(*[canonical(name).alias(name) for name in DEVICE_FIELDS]))
+    # A key that cannot be null spares Spark computing it once more to filter nulls out.
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))

@@ -5,11 +5,13 @@ import re
 
 import pytest
 
+from floorpulse.jobs.archive import KeyedArchive
 from floorpulse.operators.positions import from_positions, positions_frame
+from floorpulse.operators.quality import drop_redeliveries
 from floorpulse.plans.catalog import named_queries
-from floorpulse.plans.inputs import topic_records
+from floorpulse.plans.inputs import archive, topic_records
 from floorpulse.session import overridden
-from tests.builders import land_records, log_record, write_tables
+from tests.builders import log_record, readings_frame, records_frame, write_tables
 
 SEQUENCE_QUERIES = [
     "rolling_temperature_anomalies",
@@ -44,18 +46,50 @@ def test_window_metrics_read_two_columns_of_one_topic_and_shuffle_once(plan_of):
     assert plan.count("cast(log_value") == 1 and "gps_coordinates" not in plan
 
 
-def test_only_a_lone_file_is_shuffled_for_parsing(spark, tmp_path, plan_of):
-    noise = random.Random(0).randbytes(2**21)
-    write_tables(tmp_path, log_records=[log_record(0, noise)])
-    land_records(tmp_path / "folders" / "log_records.parquet", [noise])
-    lone = plan_of(topic_records(spark, str(tmp_path)))
-    assert "Exchange" in lone and "EqualTo(topic,machine-data)" in lone
-    assert "Exchange" not in plan_of(topic_records(spark, f"{tmp_path}/folders"))
+def test_no_size_of_file_is_shuffled_for_parsing(spark, tmp_path, plan_of):
+    write_tables(tmp_path, log_records=[log_record(0, random.Random(0).randbytes(2**21))])
+    assert "Exchange" not in plan_of(topic_records(spark, str(tmp_path)))
 
 
 def test_start_positions_reach_the_scan(spark, sample_dir, plan_of):
     unread = from_positions(topic_records(spark, sample_dir), positions_frame(spark, {2: 17}))
     assert "And(EqualTo(log_partition,2),GreaterThanOrEqual(log_offset,17))" in plan_of(unread)
+    many = positions_frame(spark, dict.fromkeys(range(1000), 17))
+    unread = from_positions(topic_records(spark, sample_dir), many)
+    assert "GreaterThanOrEqual(log_offset,17)" in plan_of(unread)
+
+
+def test_the_search_for_first_records_bounds_every_scan_of_values(spark, plan_of, monkeypatch):
+    frames = type(spark.range(0))
+    collect = frames.collect
+    monkeypatch.setattr(frames, "collect", lambda frame: frame.explain() or collect(frame))
+    scans = re.findall("FileScan.*log_value.*", plan_of("first_decodable_record"))
+    assert len(scans) > 1 and all("LessThan(log_offset" in scan for scan in scans)
+
+
+def test_redelivered_readings_are_shuffled_whole_only_once(spark, sample_dir, plan_of):
+    plan = plan_of(drop_redeliveries(archive(spark, sample_dir)))
+    assert len(re.findall("WindowGroupLimit.*Partial", plan)) == 1
+    assert not re.search("(Exchange|Aggregate|Sort).*error_description", plan)
+    assert plan.count("sha2") == 2
+
+
+def test_a_merge_groups_only_the_contested_readings(spark, tmp_path, plan_of, monkeypatch):
+    table = KeyedArchive(spark, str(tmp_path))
+    table.store(readings_frame(spark, [{"record_id": name} for name in "abcdef"]))
+    written = []
+    monkeypatch.setattr(table.readings, "replace_days", lambda rows, days: written.append(rows))
+    table.merge_log(records_frame(spark, [{"record_id": "a"}]))
+    contested, others = plan_of(written[0]).split("BroadcastHashJoin")
+    assert "FileScan" not in contested
+    assert "FileScan" in others and not re.search("Aggregate|hashpartitioning", others)
+
+
+def test_the_lag_history_scans_the_log_once(spark, plan_of, monkeypatch):
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda frame: frame.explain() or checkpoint(frame))
+    assert len(re.findall("FileScan.*log_records", plan_of("consumer_lag_history"))) == 1
 
 
 @pytest.mark.parametrize("name", SEQUENCE_QUERIES)

@@ -21,6 +21,18 @@ def test_maps_compare_by_their_entries_and_nan_equals_nan(spark):
     assert rows_of(kept, "copies") == [(1,), (1,), (1,), (2,)]
 
 
+def test_the_first_arrival_stays_and_the_sign_of_zero_is_no_difference(spark):
+    arrivals = [(None, "a", 0.0), (5, None, -0.0), (5, "c", 0.0), (5, "b", 0.0), (6, "b", -0.0)]
+    rows = [
+        reading(0, processing_timestamp=at, record_id=name, vibration=x, gps_coordinates={"lat": x})
+        for at, name, x in arrivals
+    ]
+    kept = drop_redeliveries(readings_frame(spark, rows))
+    assert rows_of(kept, "processing_timestamp", "record_id", "copies", "distinct_ids") == [
+        (5, "b", 5, 3)
+    ]
+
+
 def test_deduplicating_again_removes_nothing(readings):
     kept = drop_redeliveries(readings).select(*READING_FIELDS)
     assert set(rows_of(drop_redeliveries(kept), "copies")) == {(1,)}
