@@ -2,9 +2,12 @@
 
 An *occasion* is a location, an error code and a time window. Two machines are linked when they
 share at least two. One outage can put a whole site into an occasion, so pairs of machines never
-become rows. Instead, machines are packed by site into *blocks* of bounded size. A *tile* is two
-blocks with the occasions that they have in common. One task finds a tile's links in bit sets and
-returns a row per machine: its number of partners there, and a member of its group.
+become rows. Occasions of a single machine link nothing and are set aside. Machines whose other
+occasions are the same then form one weighted *node*, so site-wide outages take linear work.
+
+The nodes are packed by site into *blocks* of bounded size. A *tile* is two blocks with the
+occasions that they have in common. One task finds a tile's links in bit sets and returns a row per
+node: its number of partner machines there, and a member of its group.
 """
 
 import sys
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from floorpulse.functions.epochs import slot
 from floorpulse.functions.readings import has_error, present
 from floorpulse.operators.graph import label_groups
+from floorpulse.operators.skew import join_lookup, with_group_values
 from floorpulse.schema import WINDOW_SECONDS
 from floorpulse.sources.storage import checkpointed
 
@@ -25,7 +29,7 @@ from floorpulse.sources.storage import checkpointed
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _OCCASION = ["location", "error_code", "window"]
-# A machine takes up at least this much of a block, which bounds the length of the bit sets.
+# A node takes up at least this much of a block, which bounds the length of the bit sets.
 _LEAST_SIZE = 64
 
 
@@ -34,7 +38,7 @@ def shared_fault_groups(
 ) -> DataFrame:
     """Each erring machine's occasions, directly linked machines, and group of chained links.
 
-    A block is full when its machines have ``block_size`` occasions between them. That sets the
+    A block is full when its nodes have ``block_size`` occasions between them. That sets the
     size of a task and has no effect on the result.
     """
     visits = checkpointed(
@@ -44,28 +48,59 @@ def shared_fault_groups(
         .distinct()
         .withColumn("visit", F.monotonically_increasing_id())
     )
-    machines = checkpointed(_pack_machines(visits, block_size))
+    crowds = with_group_values(visits, _OCCASION, occasion=(F.min, "visit"), last=(F.max, "visit"))
+    shared = checkpointed(
+        crowds.where("occasion < last").select("machine_id", "location", "occasion")
+    )
+    histories = checkpointed(_histories(shared))
+    nodes = checkpointed(_pack_nodes(histories, block_size))
     links = checkpointed(
-        _spread_over_tiles(visits.join(machines.where("occasion_count > 1"), "machine_id"))
+        _spread_over_tiles(shared.join(nodes, "machine_id"))
         .groupBy("low", "high")
         .applyInPandas(_link_tile, "node long, partners long, root long")
     )
-    link_counts = links.groupBy("node").agg(F.sum("partners").alias("link_count"))
-    members = machines.join(link_counts, "node", "left").select(
-        "machine_id", "occasion_count", F.zeroifnull("link_count").alias("link_count"), "node"
+    partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
+    linked = nodes.join(partners, "node", "left").select(
+        "history", "node", (F.zeroifnull("partners") + F.col("weight") - 1).alias("link_count")
+    )
+    members = (
+        visits.groupBy("machine_id")
+        .agg(F.count("*").alias("occasion_count"), (-1 - F.min("visit")).alias("lone_node"))
+        .join(join_lookup(histories, linked, ["history"]), "machine_id", "left")
+        .select(
+            "machine_id",
+            "occasion_count",
+            F.zeroifnull("link_count").alias("link_count"),
+            F.coalesce("node", "lone_node").alias("node"),
+        )
     )
     edges = links.select(F.col("node").alias("a"), F.col("root").alias("b"))
     return label_groups(members, edges, "fault_group", "group_size")
 
 
-def _pack_machines(visits: DataFrame, block_size: int) -> DataFrame:
-    """Give each machine a ``node`` and a ``block`` number; both rise from site to site."""
-    size = F.greatest("occasion_count", F.lit(_LEAST_SIZE))
+def _histories(shared: DataFrame) -> DataFrame:
+    """The machines with enough shared occasions to link, and a 128-bit digest of those."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "occasion")) for seed in (1, 2)]
+    return (
+        shared.groupBy("machine_id")
+        .agg(
+            F.count("*").alias("n_shared"),
+            F.mode("location", True).alias("site"),
+            F.struct(*halves).alias("history"),
+        )
+        .where("n_shared > 1")
+    )
+
+
+def _pack_nodes(histories: DataFrame, block_size: int) -> DataFrame:
+    """Give each history a ``node`` and a ``block`` number; both rise from site to site."""
+    size = F.greatest("n_shared", F.lit(_LEAST_SIZE))
     in_order = Window.partitionBy("range").orderBy("node")
     filled = F.sum(size).over(in_order) - size
+    alike = [F.min(name).alias(name) for name in ("machine_id", "n_shared", "site")]
     return (
-        visits.groupBy("machine_id")
-        .agg(F.count("*").alias("occasion_count"), F.mode("location", True).alias("site"))
+        histories.groupBy("history")
+        .agg(F.count("*").alias("weight"), *alike)
         .orderBy("site", "machine_id")
         .withColumns({"node": F.monotonically_increasing_id(), "range": F.spark_partition_id()})
         .withColumn("block", F.col("range").cast("long") * 2**32 + slot(filled, block_size))
@@ -73,17 +108,15 @@ def _pack_machines(visits: DataFrame, block_size: int) -> DataFrame:
 
 
 def _spread_over_tiles(visits: DataFrame) -> DataFrame:
-    """Each visit once for every block that has another machine at the same occasion."""
+    """Each visit once for every block that has another node at the same occasion."""
     block, other = F.col("block"), F.col("other")
-    occasion = Window.partitionBy(*_OCCASION)
     meetings = (
-        visits.groupBy(*_OCCASION, block)
-        .agg(F.count("*").alias("crowd"), F.min("visit").alias("first_visit"))
-        .withColumn("occasion", F.min("first_visit").over(occasion))
-        .withColumn("blocks", F.collect_list(block).over(occasion))
+        visits.groupBy("occasion", block)
+        .agg(F.count("*").alias("crowd"))
+        .withColumn("blocks", F.collect_list(block).over(Window.partitionBy("occasion")))
     )
     return (
-        visits.join(meetings, [*_OCCASION, "block"])
+        visits.join(meetings, ["occasion", "block"])
         .withColumn("other", F.explode("blocks"))
         .where((other != block) | (F.col("crowd") > 1))
         .select(
@@ -91,13 +124,14 @@ def _spread_over_tiles(visits: DataFrame) -> DataFrame:
             F.greatest(block, other).alias("high"),
             (block < other).alias("is_low"),
             "node",
+            "weight",
             "occasion",
         )
     )
 
 
 def _link_tile(tile: pd.DataFrame) -> pd.DataFrame:
-    """The linked machines of one tile. In a tile of two blocks, only links across them count."""
+    """The linked nodes of one tile. In a tile of two blocks, only links across them count."""
     places, nodes = pd.factorize(tile["node"], sort=True)
     visits = list(zip(places.tolist(), tile["occasion"].tolist()))
     crowds = defaultdict(int)
@@ -116,7 +150,14 @@ def _link_tile(tile: pd.DataFrame) -> pd.DataFrame:
             return ~(1 << place)
         return ~low_block if place < lows else low_block
 
-    partners = [(others & countable(place)).bit_count() for place, others in enumerate(met_twice)]
+    by_weight = defaultdict(int)
+    for place, weight in dict(zip(places.tolist(), tile["weight"].tolist())).items():
+        by_weight[weight] |= 1 << place
+
+    def machines_in(others: int) -> int:
+        return sum(weight * (others & alike).bit_count() for weight, alike in by_weight.items())
+
+    partners = [machines_in(others & countable(place)) for place, others in enumerate(met_twice)]
     linked = pd.DataFrame({"node": nodes, "partners": partners, "root": nodes[_roots(met_twice)]})
     return linked[linked["partners"] > 0]
 

@@ -8,6 +8,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from floorpulse.functions.geo import EARTH_RADIUS_M
+from floorpulse.operators import fault_groups
 from floorpulse.operators.fault_groups import shared_fault_groups
 from floorpulse.operators.graph import connected_components
 from floorpulse.operators.places import proximity_clusters
@@ -101,3 +102,16 @@ def test_fault_groups_with_site_wide_outages(spark, block_size):
             for machine, group in components(attended, links).items()
         ],
     )
+
+
+def test_machines_that_share_only_outages_are_linked_as_one(spark, monkeypatch):
+    rows = [
+        reading(300 * window, f"M-{number}", error_code="E1")
+        for number in range(2000)
+        for window in (0, 1, 2 + number)
+    ]
+    tiled, spread = [], fault_groups._spread_over_tiles
+    monkeypatch.setattr(fault_groups, "_spread_over_tiles", lambda x: tiled.append(x) or spread(x))
+    groups = shared_fault_groups(readings_frame(spark, rows), block_size=640)
+    assert rows_of(groups.drop("machine_id")) == [(3, 1999, "M-0", 2000)] * 2000
+    assert tiled[0].count() == 2
