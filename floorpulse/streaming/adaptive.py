@@ -3,25 +3,27 @@
 A model is the time-decayed mean and variance of each sensor over past five-minute windows. It
 follows slow wear, because old windows fade. There is one per status, and a machine that is
 serviced or moved starts new ones, because its past says little about it then. Every window is
-scored before it is learned from, in event-time order, so batch boundaries don't matter.
+scored before it is learned from, in event-time order, so batch boundaries don't matter. A reading
+that omits its site, service date or status has not changed them, and gets the last known ones.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from floorpulse.functions.epochs import HOUR
 from floorpulse.functions.readings import plausible, present
 from floorpulse.operators.metrics import tumbling
-from floorpulse.operators.sequences import DECAY_REACH, with_decayed_sums
+from floorpulse.operators.sequences import DECAY_REACH, with_decayed_sums, with_nearby
 from floorpulse.schema import LATENESS_SECONDS, NORMAL_RANGES, WINDOW_SECONDS
 from floorpulse.sources.versioned import VersionedTable
 from floorpulse.streaming.event_time import watermarked
 from floorpulse.streaming.table_writers import carrying_writer
 
-MODEL_KEYS = ("machine_id", "location", "last_maintenance_date", "status")
+CONTEXT = ("location", "last_maintenance_date", "status")
+MODEL_KEYS = ("machine_id", *CONTEXT)
 SENSORS = ("temperature", "vibration", "power_consumption_kw", "motor_current_amps")
 MODEL_FIELDS = (*MODEL_KEYS, "timestamp", *SENSORS)
 
@@ -52,25 +54,62 @@ class AdaptiveAnomalyModel:
         self, readings: DataFrame, scores: VersionedTable, models: VersionedTable
     ) -> DataStreamWriter:
         """A writer that appends each closed window's score, and keeps the models in ``models``."""
-        windows = (
+        parts = (
             watermarked(readings.where(present("machine_id")), self.lateness_seconds)
             .groupBy(tumbling(WINDOW_SECONDS), *MODEL_KEYS)
-            .agg(*[F.avg(plausible(sensor)).alias(sensor) for sensor in SENSORS])
-            .select(*MODEL_KEYS, F.unix_seconds("window.start").alias("second"), *SENSORS)
+            .agg(
+                F.max("timestamp").alias("seen_at"),
+                *[F.sum(plausible(sensor)).alias(sensor) for sensor in SENSORS],
+                *[F.count(plausible(sensor)).alias(f"n_{sensor}") for sensor in SENSORS],
+            )
+            .withColumn("second", F.unix_seconds("window.start"))
+            .drop("window")
         )
-        return carrying_writer(windows, self._advance, scores, models)
+        return carrying_writer(parts, self._advance, scores, models)
 
-    def _advance(self, windows: DataFrame, models: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        terms = windows.withColumn("is_new", F.lit(True)).withColumns(
+    def _advance(self, parts: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Carried rows are models, or with ``seen_at`` a machine's last known context."""
+        parts = parts.withColumn("is_new", F.lit(True))
+        if carried is not None:
+            contexts = carried.where(present("seen_at")).drop(*_MOMENTS)
+            parts = parts.unionByName(contexts, allowMissingColumns=True)
+        parts = self._with_known_context(parts)
+        windows = (
+            parts.where("is_new")
+            .groupBy(*MODEL_KEYS, "second", "is_new")
+            .agg(*[F.try_divide(F.sum(name), F.sum(f"n_{name}")).alias(name) for name in SENSORS])
+        )
+        terms = windows.withColumns(
             {
                 f"{sensor}_{moment}": F.pow(sensor, power)
                 for sensor in SENSORS
                 for moment, power in _POWERS.items()
             }
         )
-        if models is not None:
+        if carried is not None:
+            models = carried.where(~present("seen_at")).drop("seen_at")
             terms = terms.unionByName(models, allowMissingColumns=True)
-        return self._score(terms), self._learn(terms)
+        last = F.max(F.struct("seen_at", "second", *CONTEXT)).alias("last")
+        contexts = parts.groupBy("machine_id").agg(last).select("machine_id", "last.*")
+        carry = self._learn(terms).unionByName(contexts, allowMissingColumns=True)
+        return self._score(terms), carry
+
+    def _with_known_context(self, parts: DataFrame) -> DataFrame:
+        """Fill nulls with the next value in the same window, or else with the last one before."""
+
+        def filled(nearby: WindowSpec) -> dict[str, Column]:
+            earlier = nearby.orderBy("seen_at", *CONTEXT).rowsBetween(Window.unboundedPreceding, 0)
+            later = nearby.orderBy(F.desc("seen_at"))
+            columns = {}
+            for name in CONTEXT:
+                upcoming = F.min(F.when(present(name), F.struct("seen_at", "second", name)))
+                upcoming = upcoming.over(later)
+                in_window = F.when(upcoming["second"] == F.col("second"), upcoming[name])
+                columns[name] = F.coalesce(name, in_window, F.last(name, True).over(earlier))
+            return columns
+
+        reach = DECAY_REACH * self.half_life_seconds
+        return with_nearby(parts, ["machine_id"], "second", filled, before=reach, width=8 * reach)
 
     def _score(self, terms: DataFrame) -> DataFrame:
         with_past = with_decayed_sums(

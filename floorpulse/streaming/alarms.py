@@ -13,7 +13,6 @@ from floorpulse.functions.readings import is_finite, present
 from floorpulse.operators.metrics import tumbling
 from floorpulse.operators.sequences import with_previous
 from floorpulse.schema import LATENESS_SECONDS
-from floorpulse.sources.storage import checkpointed
 from floorpulse.sources.versioned import VersionedTable
 from floorpulse.streaming.event_time import watermarked
 from floorpulse.streaming.table_writers import carrying_writer
@@ -52,14 +51,16 @@ def overheat_alarm_writer(
 
 
 def _advance(points: DataFrame, open_alarms: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The transitions among newly settled points, and the points that raised a lasting alarm."""
+    """The transitions among newly settled points, and the points that raised a lasting alarm.
+
+    Both are computed from the cached batch, so a stream that never ends leaves no scratch files.
+    """
     points = points.withColumn("is_new", F.lit(True))
     if open_alarms is not None:
         points = points.unionByName(open_alarms.withColumn("is_new", F.lit(False)))
     in_order = {"keys": ["machine_id"], "order": ["second"], "blocks": [slot("second", DAY)]}
     switched = F.col("hot") != F.ifnull("previous.hot", F.lit(False))
     changes = with_previous(points, columns=["hot"], keep=switched, **in_order).drop("previous")
-    changes = checkpointed(changes)
     transitions = with_previous(changes, columns=["second"], keep=F.col("is_new"), **in_order)
     latest = changes.groupBy("machine_id").agg(
         F.max("second").alias("second"),

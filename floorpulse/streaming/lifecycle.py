@@ -1,7 +1,7 @@
 """Starting, waiting for and stopping the streams that make up one job."""
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
@@ -44,12 +44,13 @@ class StreamGroup(ExitStack):
         self.queries[name] = query
         return query
 
-    def wait(self) -> None:
-        """Return when all streams have ended; raise as soon as one has failed."""
+    def wait(self, meanwhile: Callable[[], None] = lambda: None) -> None:
+        """Call ``meanwhile`` until all streams have ended; raise as soon as one has failed."""
         running = list(self.queries.values())
         while running:
             # An interrupt during a blocking call to Spark would surface as a connection error.
             time.sleep(_POLL_SECONDS)
+            meanwhile()
             for ended in [query for query in running if not query.isActive]:
                 ended.awaitTermination()
                 running.remove(ended)

@@ -1,16 +1,18 @@
 """The processor: from the message log to cleaned readings and closed window metrics."""
 
 import logging
+import time
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from floorpulse.operators.clean import clean, offer_to_sql
 from floorpulse.operators.decode import decode
 from floorpulse.operators.metrics import METRIC_FIELDS
 from floorpulse.schema import LATENESS_SECONDS, LOG_POSITION, READINGS_TOPIC, WINDOW_SECONDS
-from floorpulse.session import overridden
 from floorpulse.sources.logs import MessageLog, Start
 from floorpulse.sources.sinks import Sink, preview_writer
 from floorpulse.streaming.lifecycle import StreamGroup
@@ -19,7 +21,7 @@ from floorpulse.streaming.windows import closed_window_metrics
 logger = logging.getLogger(__name__)
 
 _SINGLE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-_KEEP_ALL_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
+_TALLY_SECONDS = 2
 
 
 @dataclass(frozen=True)
@@ -86,11 +88,11 @@ class Processor:
 
         If an output fails, the others are stopped and the failure is raised.
         """
-        history = {} if continuous else _KEEP_ALL_PROGRESS
-        with overridden(spark, history), StreamGroup(spark, continuous) as group:
+        with StreamGroup(spark, continuous) as group:
             self.start_in(group)
-            group.wait()
-            return _summary(group)
+            tally = _Tally(group.queries.get("metrics"))
+            group.wait(tally.update_if_due)
+            return tally.update()
 
     def start_in(self, group: StreamGroup) -> None:
         """Start the outputs as members of a group, for callers that do their own waiting."""
@@ -112,7 +114,7 @@ class Processor:
             group.start("preview", writer, self.checkpoint, self.preview_every)
 
     def _metrics(self, records: DataFrame) -> DataFrame:
-        counted = records.observe("read", F.count("*").alias("records"))
+        counted = records.observe("read", F.count("*").alias("records_read"))
         readings = decode(counted, METRIC_FIELDS, keep=["log_time"])
         if self.ahead_sink:
             readings = readings.where(~self._is_ahead())
@@ -124,21 +126,33 @@ class Processor:
             self.deduplicate,
         )
         return metrics.observe(
-            "appended", F.count("*").alias("windows"), F.sum("record_count").alias("records")
+            "appended",
+            F.count("*").alias("windows_appended"),
+            F.sum("record_count").alias("records_appended"),
         )
 
     def _is_ahead(self) -> Column:
         return F.col("timestamp") > F.unix_seconds("log_time") + self.max_lead_seconds
 
 
-def _summary(group: StreamGroup) -> RunSummary:
-    if "metrics" not in group.queries:
-        return RunSummary()
-    batches = [progress.observedMetrics for progress in group.queries["metrics"].recentProgress]
+class _Tally:
+    """Adds up a stream's batches as it runs, since Spark remembers only the last hundred."""
 
-    def total(observation: str, column: str) -> int:
-        return sum(batch[observation][column] or 0 for batch in batches if observation in batch)
+    def __init__(self, query: StreamingQuery | None):
+        self._query = query
+        self._totals = Counter()
+        self._next_batch = 0
+        self._updated_at = time.monotonic()
 
-    return RunSummary(
-        total("read", "records"), total("appended", "windows"), total("appended", "records")
-    )
+    def update_if_due(self) -> None:
+        if time.monotonic() - self._updated_at > _TALLY_SECONDS:
+            self.update()
+
+    def update(self) -> RunSummary:
+        self._updated_at = time.monotonic()
+        for progress in self._query.recentProgress if self._query else ():
+            if progress.observedMetrics and progress.batchId >= self._next_batch:
+                self._next_batch = progress.batchId + 1
+                for counts in progress.observedMetrics.values():
+                    self._totals.update({name: n or 0 for name, n in counts.asDict().items()})
+        return RunSummary(**self._totals)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from floorpulse.functions.epochs import DAY, HOUR
 from floorpulse.plans import decoding, live
 from floorpulse.schema import READING_SCHEMA
 from floorpulse.sources.sinks import parquet_sink
+from floorpulse.sources.storage import shared_folder
 from floorpulse.sources.tables import stream_parquet
 from floorpulse.sources.versioned import VersionedTable
 from floorpulse.streaming import sessions, windows
@@ -163,6 +165,35 @@ def test_the_adaptive_model_follows_wear_and_repairs_and_flags_a_spike(spark, tm
     assert_same_rows(rows_of(run_carrying(spark, tmp_path, pieces, writer)), rows_of(at_once))
 
 
-def test_the_adaptive_model_alerts_rarely_on_the_sample_log(spark, sample_dir):
-    scored = live.stream_adaptive_anomaly_model(spark, sample_dir).dropna(subset="score")
+def test_the_adaptive_model_takes_a_null_for_no_change(spark, tmp_path):
+    known = {"vibration": 1.0, "status": "active", "last_maintenance_date": 0}
+    warm_up = [reading(300 * number, **known) for number in range(20)]
+    omitted = {"location": None, "status": None, "last_maintenance_date": None}
+    later = [
+        reading(9000, **omitted, vibration=4.0),
+        reading(9300, **known | {"status": None}),
+        reading(9301, **known),
+        reading(12_000, "M-2"),
+    ]
+    pieces = [[*warm_up, reading(8000, "M-2")], later]
+    scores = run_carrying(spark, tmp_path, pieces, AdaptiveAnomalyModel().writer)
+    own = scores.where("machine_id = 'M-1' AND score IS NOT NULL")
+    assert rows_of(own, "window_start", "location", "status", "is_alert")[-2:] == [
+        (MIDNIGHT + 9000, "Hall", "active", True),
+        (MIDNIGHT + 9300, "Hall", "active", False),
+    ]
+
+
+def test_the_adaptive_model_scores_most_windows_and_alerts_rarely(spark, large_sample_dir):
+    windows = live.stream_adaptive_anomaly_model(spark, large_sample_dir)
+    scored = windows.dropna(subset="score")
+    assert scored.count() > 0.6 * windows.count()
     assert scored.where("is_alert").count() < 0.1 * scored.count()
+
+
+def test_alarm_batches_leave_no_scratch_files(spark, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    pieces = [[reading(HOUR * hour, temperature=(90.0, 60.0)[hour % 2])] for hour in range(4)]
+    assert run_carrying(spark, tmp_path, pieces, overheat_alarm_writer).count() == 3
+    assert set(shared.rglob("*")) <= before
