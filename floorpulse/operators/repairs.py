@@ -22,19 +22,21 @@ _REPAIRS = {
     "single_quotes": (rf"""\G((?:[^"']++|{STRING})*+)'((?:[^"'\\]++|\\[^'])*+)'""", '$1"$2"'),
     "trailing_comma": (rf'\G((?:[^",]++|{STRING}|,(?!{SPACE}[\]}}]))*+),', "$1"),
 }
+_UTF8_SEQUENCE = r"[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
 
 
 def with_repairs(deliveries: DataFrame) -> DataFrame:
     """Add ``repaired_text`` and the ``repairs`` that it took; both are null if they fall short.
 
-    Bytes that are not UTF-8 are read as Latin-1, which counts as the repair ``latin_1``.
+    Bytes that are not UTF-8 are read as Latin-1, which counts as the repair ``latin_1``. If they
+    also hold a valid multi-byte sequence, either reading would garble something, and none is made.
     """
     text, applied = F.col("repaired_text"), F.col("repairs")
-    utf8 = strict_text("payload")
+    utf8, latin_1 = strict_text("payload"), F.decode("payload", "ISO-8859-1")
     attempts = deliveries.withColumns(
         {
             "repairs": F.when(utf8.isNull(), "latin_1"),
-            "repaired_text": F.coalesce(utf8, F.decode("payload", "ISO-8859-1")),
+            "repaired_text": F.coalesce(utf8, F.when(~latin_1.rlike(_UTF8_SEQUENCE), latin_1)),
         }
     )
     for name, (pattern, replacement) in _REPAIRS.items():

@@ -1,6 +1,7 @@
 """Queries over broker deliveries: forwarding, quarantine, routing and schema drift."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floorpulse.operators import audits, deliveries, repairs
 from floorpulse.plans import sql_parts as sql
@@ -58,8 +59,10 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "quarantine")
     inspected = deliveries.inspect_payloads(_subscribed(spark, data_dir))
-    stored(deliveries.accepted(inspected), f"{folder}/accepted")
-    return stored(deliveries.rejected(inspected), f"{folder}/rejected").select(
+    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    inspected.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(folder)
+    kept = spark.read.schema(f"{inspected.schema.toDDL()}, verdict string").parquet(folder)
+    return deliveries.rejected(kept.where("verdict = 'rejected'")).select(
         "delivery_id", "topic", "received_at", "reason", "payload_bytes", "preview"
     )
 
@@ -137,19 +140,24 @@ AUDIT_PAYLOAD_SCHEMA_SQL = f"""
     FROM members GROUP BY 1, 2"""
 
 
-def audit_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_redeliveries(
+    spark: SparkSession, data_dir: str, topic_filter: str | None = None
+) -> DataFrame:
     """How often the broker delivers a message again, at each quality of service.
 
     It shows what the metrics count twice, and how far the senders' resend mark can be trusted.
+    Every delivery counts, unless an MQTT ``topic_filter`` is given.
     """
-    landed = read_table(spark, data_dir, "device_messages")
-    return audits.redeliveries(deliveries.subscribed(landed))
+    landed = device_deliveries(spark, data_dir)
+    if topic_filter is not None:
+        landed = deliveries.subscribed(landed, topic_filter)
+    return audits.redeliveries(landed)
 
 
-AUDIT_REDELIVERIES_SQL = f"""
+AUDIT_REDELIVERIES_SQL = """
     SELECT qos, dup_flag, count(*) AS delivery_count, count(*) FILTER (turn > 1) AS repeat_count,
            repeat_count / delivery_count AS repeat_share
-    FROM (SELECT *, row_number() OVER w AS turn FROM {_INSPECTED}
+    FROM (SELECT *, row_number() OVER w AS turn FROM device_messages
           WINDOW w AS (PARTITION BY topic, payload ORDER BY received_at, delivery_id))
     GROUP BY qos, dup_flag"""
 

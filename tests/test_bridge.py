@@ -31,6 +31,7 @@ REPAIRED = [
     ('{"a": {"b": 1}, ', None, None),
     ('{"a": 1}{"a": 2}', None, None),
     ("[1]", None, None),
+    (b'{"a": "M\xc3\xbcnchen \xfc"}', None, None),
     (b"\x82\xa2\xff", None, None),
     ("", None, None),
 ]
