@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_STEEPEST = 5  # In units of an array's usual slope.
+
 
 class Weights(NamedTuple):
     """The network's parameters. Gates are stacked in the order update, reset, candidate."""
@@ -88,7 +90,10 @@ def gradients(
 
 
 class Optimizer:
-    """Adam with one step size per array, so that rarely seen features move only a little."""
+    """Adam with one step size per array and clipped slopes.
+
+    Both keep a feature that only one hard example has from moving far enough to memorise it.
+    """
 
     def __init__(self, parameters: list[np.ndarray]):
         self._parameters = parameters
@@ -104,8 +109,8 @@ class Optimizer:
         for parameter, momentum, slope, scale in zip(
             self._parameters, self._momenta, slopes, scales
         ):
-            momentum += 0.1 * (slope - momentum)
-            parameter -= float(rate / scale) * momentum
+            momentum += 0.1 * (np.clip(slope / scale, -_STEEPEST, _STEEPEST) - momentum)
+            parameter -= rate * momentum
 
 
 def _both_ways(inputs: np.ndarray) -> np.ndarray:

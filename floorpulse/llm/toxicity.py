@@ -26,6 +26,7 @@ from floorpulse.llm.batches import (
     sliced_udf,
     text_or_empty,
 )
+from floorpulse.llm.minhash import MinHash
 from floorpulse.llm.words import (
     WHOLE_WORD,
     WordCache,
@@ -65,7 +66,8 @@ class Training:
     texts_per_step: int = 64
     windows_per_text: int = 6
     rate: float = 0.02
-    shrinkage: float = 0.5
+    shrinkage: float = 200.0
+    recurrent_decay: float = 2.0
     seed: int = 1
 
 
@@ -142,12 +144,16 @@ def fit(examples: pa.Table, features: pa.Table, training: Training) -> ToxicityM
     model = ToxicityModel(pd.Index(ngram_keys(features)), embeddings, weights)
 
     corpus = _Examples(examples, model)
+    # Features that always come together share their evidence, so a chance n-gram weighs little.
+    embeddings /= corpus.mean_company(len(features))[:, None]
     by_label = [np.flatnonzero((corpus.labels == x) & (corpus.n_windows > 0)) for x in (0, 1)]
     if not (len(features) and all(map(len, by_label))):
         weights.output[:] = 0
         weights.output_bias[:] = 10 if len(by_label[1]) and not len(by_label[0]) else -10
         return model
 
+    # Each step shortens the embeddings, most of all those of features that chance could explain.
+    penalties = training.shrinkage / (1 + features["surprise"].to_numpy()[:, None]) ** 2
     optimizer = recurrent.Optimizer([embeddings, *weights])
     for step in range(training.n_steps):
         texts = np.concatenate([random.choice(x, training.texts_per_step // 2) for x in by_label])
@@ -163,9 +169,10 @@ def fit(examples: pa.Table, features: pa.Table, training: Training) -> ToxicityM
         d_vectors = _summed(d_inputs.transpose(2, 0, 1)[is_word], worst[is_word], len(vectors))
         rate = training.rate * min(1, 2 * (1 - step / training.n_steps))
         optimizer.step([_summed(d_vectors[word], rows, len(embeddings)), *d_weights], rate)
-        # Shrinking every embedding by a fixed length silences those that explain nothing.
         lengths = np.linalg.norm(embeddings, axis=1, keepdims=True)
-        embeddings *= np.maximum(1 - rate * training.shrinkage / (lengths + 1e-9), 0)
+        embeddings *= np.maximum(1 - rate * penalties / (lengths + 1e-9), 0)
+        # Strong feedback could trap the state, and raise an alarm long after harmless words.
+        weights.recurrent[:] *= 1 - rate * training.recurrent_decay
     return model
 
 
@@ -201,6 +208,11 @@ class _Examples:
         self._n_features, self._rows = np.concatenate(counts), np.concatenate(rows)
         self._first_feature = offsets_of(self._n_features)
 
+    def mean_company(self, n_rows: int) -> np.ndarray:
+        """For each feature, how many features the words that have it have on average."""
+        company = np.bincount(self._rows, self._n_features.repeat(self._n_features), n_rows)
+        return np.maximum(company, 1) / np.maximum(np.bincount(self._rows, minlength=n_rows), 1)
+
     def draw_windows(
         self, texts: np.ndarray, most: int, random: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -240,12 +252,14 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     chosen = top_per_group(labelled, ["toxic"], [F.xxhash64("doc_id")], training.max_texts, "rank")
+    # Near copies would make every word of one toxic text look telling, so they count once.
+    family = MinHash(permutations=1).signature(F.col("text"))
     texts = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .where(F.octet_length("text") <= training.max_bytes)
-        .select(F.xxhash64("text", "toxic").alias("order"), "text", "toxic")
-        .distinct()
+        .groupBy(F.xxhash64(family, "toxic").alias("order"), "toxic")
+        .agg(F.min("text").alias("text"))
     )
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("order"))
     fitting = texts.withColumn("so_far", so_far).where(F.col("so_far") <= training.max_bytes)
@@ -254,7 +268,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
 
 
 def _telling_features(sample: DataFrame, training: Training) -> pa.Table:
-    """The words and n-grams whose counts depart most from chance, and their ``leaning``."""
+    """The words and n-grams whose counts cause most ``surprise``, and their ``leaning``."""
     counts = scratch_table(
         map_batches(sample, _count_words, "word string, toxic long, total long")
         .groupBy("word")
@@ -275,7 +289,7 @@ def _telling_features(sample: DataFrame, training: Training) -> pa.Table:
         .agg(F.sum(toxic).alias("toxic"), F.sum(total).alias("total"))
         .orderBy(surprise.desc(), "order", "gram")
         .limit(training.n_features)
-        .select("order", "gram", leaning.alias("leaning"))
+        .select("order", "gram", leaning.alias("leaning"), surprise.alias("surprise"))
         .toArrow()
     )
 
