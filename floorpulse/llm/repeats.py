@@ -47,6 +47,7 @@ _LISTED_WINDOW = np.dtype(
 )
 
 _HOME_BITS = 12  # A home is 4 KiB of a text.
+_SECTION_BITS = 16  # No run or stretch goes on for much more than 64 KiB, even in periodic text.
 _BLOCK_WINDOWS = 1 << 15  # Few enough to stay in the CPU's cache.
 _SUFFIX_ARRAY_BYTES = 1 << 19
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -124,7 +125,9 @@ def _stretches(texts: DataFrame, min_bytes: int, part_bytes: int) -> DataFrame:
         return runs.withColumn("holder", place)
 
     n_bytes = F.col("end") - F.col("start") + min_bytes - 1
-    extents = scratch_table(_merged(shared_postings(texts, postings), "home"), "stretches")
+    section = F.shiftright("start", _SECTION_BITS)
+    shared = shared_postings(texts, postings).withColumn("section", section)
+    extents = scratch_table(_merged(shared, "home", "section"), "stretches")
     crowded = extents.groupBy("home").agg(F.ceil(F.sum(n_bytes) / part_bytes).alias("n_parts"))
     extent = F.struct("home", F.coalesce("n_parts", F.lit(1)).alias("n_parts"), "start", "end")
     by_text = (
@@ -176,7 +179,7 @@ def _merged(ranges: DataFrame, *within: str) -> DataFrame:
 
 
 def _keyed_runs(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Each text's maximal runs of windows with one key, as ranges of their first bytes."""
+    """Each text's runs of windows with one key, as ranges of their first bytes."""
     for batch in sliced(batches, "bytes"):
         data, offsets = byte_layout(batch["bytes"])
         if len(data) < min_bytes:
@@ -189,8 +192,13 @@ def _keyed_runs(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[l
         is_whole = cuts[:-1] < window_ends[text]
         starts, ends, text = cuts[:-1][is_whole], cuts[1:][is_whole], text[is_whole]
         own_keys = keys[np.searchsorted(changes, starts, "right") - 1].view(np.int64)
-        names = [batch[name].take(text) for name in _TEXT]
-        yield [*names, starts - offsets[text], ends - offsets[text], own_keys]
+        starts, ends = starts - offsets[text], ends - offsets[text]
+        # Two runs in a row show that a key is shared, so the second takes in any that follow.
+        streaks = run_starts(text, own_keys, starts >> _SECTION_BITS)
+        firsts = np.flatnonzero(expand(np.diff(streaks, append=len(text)))[1] < 2)
+        lasts = np.append(firsts, len(text))[1:] - 1
+        names = [batch[name].take(text[firsts]) for name in _TEXT]
+        yield [*names, starts[firsts], ends[lasts], own_keys[firsts]]
 
 
 def _key_changes(data: np.ndarray, min_bytes: int) -> list[np.ndarray]:

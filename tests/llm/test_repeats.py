@@ -80,6 +80,11 @@ def test_a_passage_in_most_documents_is_found_in_all(spark):
     assert [row.repeats for row in found] == [spans for spans, _ in expected]
 
 
+def test_an_endless_periodic_text_is_searched_in_sections(spark):
+    [row] = mark_repeats(documents(spark, ["<" + "ab" * 3_000_000 + ">"]), 400).collect()
+    assert row.repeats == [(1, 6_000_001)]
+
+
 def test_cut_texts_keep_whole_characters_and_odd_rows_are_defined(spark):
     shared, twice, once = prose(20, 1), prose(20, 2), prose(20, 3)
     cases = [
