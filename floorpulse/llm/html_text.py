@@ -11,7 +11,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -83,13 +83,18 @@ class Label(Enum):
 
 
 class Block(NamedTuple):
-    """The text between two block boundaries, and what surrounds it."""
+    """The text between two block boundaries, and what surrounds it.
+
+    ``heading`` is the tag of the heading that it is, if any. ``shared_depth`` counts the elements
+    that hold both it and the block before.
+    """
 
     text: str
     link_density: float
-    is_heading: bool
+    heading: str
     in_furniture: bool
     in_article: bool
+    shared_depth: int
 
 
 def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -109,6 +114,8 @@ def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks in page order, with single spaces inside and a blank line between them."""
     blocks = split_blocks(html)
+    if not any(block.in_article for block in blocks):
+        blocks = _with_implied_article(blocks, [judge_alone(block, rules) for block in blocks])
     labels = [judge_alone(block, rules) for block in blocks]
     labels = settle_doubts(blocks, _confined_to_article(blocks, labels))
     return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
@@ -132,7 +139,7 @@ def judge_alone(block: Block, rules: BlockRules) -> Label:
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return Label.GOOD
-    if stop_density >= rules.low_stop_density or block.in_article or block.is_heading:
+    if stop_density >= rules.low_stop_density or block.in_article or block.heading:
         return Label.NEAR_GOOD
     return Label.BAD
 
@@ -156,7 +163,7 @@ def settle_doubts(blocks: list[Block], labels: list[Label]) -> list[Label]:
         good_before = in_article or around[run[0]] is Label.GOOD
         good_after = in_article or around[run[-1] + 2] is Label.GOOD
         near_good = [index for index in run if labels[index] is Label.NEAR_GOOD]
-        openers = near_good + [index for index in run if blocks[index].is_heading]
+        openers = near_good + [index for index in run if blocks[index].heading]
         # A page without any good block has no better text than its near-good blocks.
         has_support = good_before or good_after or Label.GOOD not in labels
         first = run[0] if good_before else min(openers, default=len(labels))
@@ -166,6 +173,25 @@ def settle_doubts(blocks: list[Block], labels: list[Label]) -> list[Label]:
     return settled
 
 
+def _with_implied_article(blocks: list[Block], labels: list[Label]) -> list[Block]:
+    """Take the smallest element around the title and the text that follows it for the article.
+
+    Nothing is implied if a bad block parts the two, if that element holds the whole page, or if it
+    has less than a third of the good text.
+    """
+    title = max((at for at, block in enumerate(blocks) if block.heading == "h1"), default=-1)
+    body = next((at for at in range(title + 1, len(blocks)) if labels[at] is not Label.SHORT), -1)
+    if title < 0 or body < 0 or labels[body] is Label.BAD:
+        return blocks
+    depth = min(block.shared_depth for block in blocks[title + 1 : body + 1])
+    borders = [at for at, block in enumerate(blocks) if block.shared_depth < depth] + [len(blocks)]
+    article = next(range(start, end) for start, end in pairwise(borders) if end > body)
+    good = [len(block.text) * (label is Label.GOOD) for block, label in zip(blocks, labels)]
+    if len(article) == len(blocks) or 3 * sum(good[at] for at in article) < sum(good):
+        return blocks
+    return [block._replace(in_article=at in article) for at, block in enumerate(blocks)]
+
+
 def _confined_to_article(blocks: list[Block], labels: list[Label]) -> list[Label]:
     """Reject what lies outside the marked article, unless that is a mere teaser beside it."""
     judged = list(zip(blocks, labels))
@@ -183,7 +209,7 @@ class _Element:
     tag: str = ""
     is_unseen: bool = False
     is_link: bool = False
-    is_heading: bool = False
+    heading: str = ""
     landmark: int = 0  # 2 within an article, else 1 within the main element.
     furniture: "_Element | None" = field(default=None, repr=False)
     wraps_content: bool = False
@@ -198,22 +224,17 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self._open = [_Element()]
         self._n_open = Counter()
+        self._seen_content = set()
         self._parts: list[tuple[str, _Element]] = []
-        self._all_parts = [self._parts]
+        self._shared_depth = 0
+        self._found: list[tuple[str, float, int, _Element]] = []
 
     def blocks(self) -> list[Block]:
-        found = []
-        for parts in self._all_parts:
-            own = [part for part in parts if not part[1].in_furniture]
-            parts = own if any(text.strip() for text, _ in own) else parts
-            if whole := " ".join("".join(text for text, _ in parts).split()):
-                linked = sum(len(" ".join(text.split())) for text, at in parts if at.is_link)
-                element = next(at for text, at in parts if text.strip())
-                found.append((whole, linked / len(whole), element))
-        best = max((at.landmark for *_, at in found if not at.in_furniture), default=0)
+        self._end_block()
+        best = max((at.landmark for *_, at in self._found if not at.in_furniture), default=0)
         return [
-            Block(text, link_density, at.is_heading, at.in_furniture, 0 < best == at.landmark)
-            for text, link_density, at in found
+            Block(text, link_density, at.heading, at.in_furniture, 0 < best == at.landmark, depth)
+            for text, link_density, depth, at in self._found
         ]
 
     def handle_starttag(self, tag, attrs):
@@ -229,9 +250,9 @@ class _BlockReader(HTMLParser):
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
-        self._close(tag)
         if tag in _BLOCKS and not self._open[-1].is_unseen:
             self._end_block()
+        self._close(tag)
 
     def handle_data(self, data):
         if not self._open[-1].is_unseen:
@@ -248,31 +269,43 @@ class _BlockReader(HTMLParser):
             tag,
             outer.is_unseen or tag in _UNSEEN or _is_hidden(attributes),
             outer.is_link or (tag == "a" and "href" in attributes),
-            outer.is_heading or tag in _HEADINGS,
+            tag if tag in _HEADINGS else outer.heading,
             max(outer.landmark, landmark),
             outer.furniture,
         )
         if tag in _FURNITURE or (tag not in ("html", "body") and _is_furniture(attributes)):
             element.furniture = element
-        if landmark == 1 or (tag == "h1" and outer.landmark):
-            # Whatever its name, an element around the main content is layout, not furniture.
-            element.furniture = None
-            for wrapper in self._open:
-                if wrapper.landmark:
-                    break
-                wrapper.wraps_content = True
+        if (landmark == 1 or (tag == "h1" and outer.landmark)) and not self._n_open["aside"]:
+            self._free_content(element)
         return element
 
+    def _free_content(self, element: _Element) -> None:
+        """Whatever their names, the main element and the titled article lie in no furniture."""
+        if element.tag in self._seen_content:
+            return
+        self._seen_content.add(element.tag)
+        element.furniture = None
+        for wrapper in self._open:
+            wrapper.wraps_content = True
+            if wrapper.landmark == element.landmark:
+                break
+
     def _close(self, tag: str) -> None:
         """Close the innermost element of a kind, and any that were left open inside it."""
         still_open = self._n_open[tag] - 1
         while self._n_open[tag] > still_open >= 0:
             self._n_open[self._open.pop().tag] -= 1
+        self._shared_depth = min(self._shared_depth, len(self._open))
 
     def _end_block(self) -> None:
-        if self._parts:
-            self._parts = []
-            self._all_parts.append(self._parts)
+        parts, self._parts = self._parts, []
+        own = [part for part in parts if not part[1].in_furniture]
+        parts = own if any(text.strip() for text, _ in own) else parts
+        if whole := " ".join("".join(text for text, _ in parts).split()):
+            linked = sum(len(" ".join(text.split())) for text, at in parts if at.is_link)
+            element = next(at for text, at in parts if text.strip())
+            self._found.append((whole, linked / len(whole), self._shared_depth, element))
+            self._shared_depth = len(self._open)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -69,6 +69,21 @@ def test_a_marked_article_is_kept_whole_and_alone():
     assert main_text(page) == f"Pump\n\n{KEYWORDS}\n\nEnd."
 
 
+def test_an_unmarked_article_is_the_element_around_its_title():
+    article = f"<h1>Pump</h1><div>{paragraphs('By Sam', PROSE, KEYWORDS, 'End.')}</div>"
+    page = f"<body>{MENU}<div>{article}</div><div><p>{BRIEF} {BRIEF}</p></div><p>Print</p>"
+    assert main_text(page).split("\n\n") == ["Pump", "By Sam", PROSE, KEYWORDS, "End."]
+    lead = f"<body>{MENU}<div><h1>Pump</h1><p>{BRIEF}</p></div><div>{PROSE}</div>"
+    assert main_text(lead).split("\n\n") == ["Pump", BRIEF, PROSE]
+
+
+def test_teasers_and_comments_are_no_articles():
+    other = f"<article><h1>Other</h1><p>{BRIEF} {BRIEF}</p></article>"
+    own = f'<article class="post comments-open"><h1>Pump</h1><p>{PROSE}</p></article>'
+    page = f'<main><aside>{other}</aside>{own}<div id="comments">{other}</div></main>'
+    assert main_text(page) == f"Pump\n\n{PROSE}"
+
+
 def test_references_white_space_and_open_tags():
     page = """<title>T</title><script>var t="</p>";</script><article><p class=ad>Buy
         <p><b>A&amp;B &lt;i&gt;<br>caf&eacute;&#33;<!-- <p>no --><p> un<i>cut</i>&nbsp;\n x """
