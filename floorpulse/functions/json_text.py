@@ -47,7 +47,7 @@ def without_loose_infinities(text: Column) -> Column:
 
 
 def may_hold_loose_infinity(text: Column) -> Column:
-    """A cheap test that misses none of ``LOOSE_INFINITIES``, even with an escaped sign or letter."""
+    """A cheap test that misses none of ``LOOSE_INFINITIES``, even if it is partly escaped."""
     return reduce(or_, map(text.contains, ("+I", "-IN", r"\u002", r"\u004")))
 
 

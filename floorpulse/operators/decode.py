@@ -114,7 +114,7 @@ def _parse(text: Column, message: StructType) -> Column:
 
 
 def _parse_strictly(text: Column, message: StructType) -> Column:
-    """Parse an object without repeated keys, taking a quoted "+INF" or the like for a wrong type."""
+    """Parse an object without repeated keys, taking a quoted loose infinity for a wrong type."""
     loose = json_text.LOOSE_INFINITIES
 
     def checked(both: Column) -> Column:

@@ -85,7 +85,7 @@ def stuck_runs(
 
 
 def _message_digest() -> Column:
-    """The same for equal device fields: map entries are sorted, and adding 0 turns -0.0 into 0.0."""
+    """The same for equal device fields: maps are sorted, and adding 0 turns -0.0 into 0.0."""
 
     def canonical(name: str) -> Column:
         if name == "gps_coordinates":

@@ -147,7 +147,8 @@ class FileLog:
 
         records = of_topic(stream_parquet(spark, self.path, LOG_SCHEMA, **self.options), topic)
         if "history" in position:
-            history = spark.read.schema("file string").parquet(f"{checkpoint}/{position['history']}")
+            table = f"{checkpoint}/{position['history']}"
+            history = spark.read.schema("file string").parquet(table)
             recent = records.where(_file_time() >= position["from_second"]).select("*", _file())
             return recent.join(broadcast_if_small(history), "file", "left_anti").drop("file")
         if "offsets" in position:
