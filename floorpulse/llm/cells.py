@@ -20,10 +20,12 @@ from floorpulse.llm.batches import (
     from_layout,
     groups,
     map_batches,
+    sliced,
     sliced_udf,
     text_or_empty,
 )
 from floorpulse.llm.count_tree import CountVectors, Similarity
+from floorpulse.llm.postings import shared_postings
 from floorpulse.llm.words import shingle_sets
 from floorpulse.operators.graph import connected_components
 from floorpulse.operators.skew import broadcast_if_small, join_lookup, with_group_values
@@ -91,23 +93,22 @@ def spanning_links(
 
     doc_id, centre = F.col("doc_id"), F.col("centre")
     members = _members(docs, profiles, votes, similarity)
-    blocks = F.when(doc_id == centre, _up_to(F.col("n_blocks")))
-    alone = members.withColumn("block", F.explode(blocks.otherwise(F.array(_own_block("n_blocks")))))
-    first = scratch_table(connected(_gathered(alone.withColumn("label", doc_id), "block")), "links")
+    own_block = F.array(_own_block("n_blocks"))
+    blocks = F.when(doc_id == centre, _up_to(F.col("n_blocks"))).otherwise(own_block)
+    alone = members.withColumn("label", doc_id).withColumn("block", F.explode(blocks))
+    first = scratch_table(connected(_gathered(alone, "block")), "links")
 
     crowd = (
         members.where("n_blocks > 1")
         .join(first, ["home", "doc_id"], "left")
         .withColumn("label", F.coalesce("label", doc_id))
     )
-    is_loose = F.col("label") != centre
-    loads = crowd.groupBy("home").agg(
-        _n_blocks(F.sum(F.when(is_loose, F.col("weight")))).alias("n_loose"),
-        _n_blocks(F.sum(F.when(~is_loose, F.col("weight")))).alias("n_tight"),
-    )
-    n_loose = F.col("n_loose")
+    crowd = _with_block_counts(crowd)
+    if not crowd.where("n_loose > 1").isEmpty():
+        crowd = _with_block_counts(_without_loners(crowd, similarity))
+    is_loose, n_loose = F.col("label") != centre, F.col("n_loose")
     tiles = _tiles(
-        join_lookup(crowd, loads.where(n_loose > 0), ["home"]),
+        crowd,
         F.when(is_loose, _own_block("n_loose")).otherwise(n_loose + _own_block("n_tight")),
         F.when(is_loose, n_loose + F.col("n_tight")).otherwise(n_loose),
     )
@@ -174,6 +175,41 @@ def _members(
     )
 
 
+def _with_block_counts(crowd: DataFrame) -> DataFrame:
+    """The cells that have loose members, with their numbers of loose and of tight blocks."""
+    is_loose, weight = F.col("label") != F.col("centre"), F.col("weight")
+    counts = crowd.groupBy("home").agg(
+        _n_blocks(F.sum(F.when(is_loose, weight))).alias("n_loose"),
+        _n_blocks(F.sum(F.when(is_loose, 0).otherwise(weight))).alias("n_tight"),
+    )
+    return join_lookup(crowd.drop("n_loose", "n_tight"), counts.where("n_loose > 0"), ["home"])
+
+
+def _without_loners(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Thin the cells with several loose blocks, where meeting would take more than linear work.
+
+    All their shingles are counted. A member leaves if too many of its own occur in no other set,
+    by themselves or together with those of its best possible partner. That settles the documents
+    that have only a passage or a template in common.
+    """
+
+    def one_per_row(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in sliced(batches, "shingles"):
+            data, offsets = byte_layout(batch["shingles"])
+            yield [batch["doc_id"].to_numpy().repeat(np.diff(offsets) // 8), data.view(np.int64)]
+
+    sets = scratch_table(crowd.where("n_loose > 1").select("doc_id", "shingles").distinct(), "sets")
+    shared = shared_postings(sets, lambda x: map_batches(x, one_per_row, "holder long, key long"))
+    counts = scratch_table(shared.groupBy(F.col("holder").alias("doc_id")).count(), "shared-counts")
+    size, n_shared, percent = F.length("shingles") / 8, F.zeroifnull("count"), similarity.percent
+    # Sets that link differ in at most (100 - percent) / (100 + percent) of their summed sizes.
+    slack = (100 - percent) * size - (100 + percent) * (size - n_shared)
+    counted = crowd.join(counts, "doc_id", "left")
+    best = counted.groupBy("home").agg(F.max(slack).alias("best_slack"))
+    may_link = similarity.reached(n_shared, size, n_shared) & (slack + F.col("best_slack") >= 0)
+    return join_lookup(counted, best, ["home"]).where((F.col("n_loose") == 1) | may_link)
+
+
 def _n_blocks(load: Column) -> Column:
     return F.ceil(load / _BLOCK_SHINGLES)
 

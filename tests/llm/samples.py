@@ -23,7 +23,8 @@ def prose(n_words: int, seed: int) -> str:
     """Words of random letters, which no other seed repeats."""
     choose = random.Random(seed)
     letters = "abcdefghijklmnopqrstuvwxyzé"
-    return " ".join("".join(choose.choices(letters, k=choose.randint(2, 9))) for _ in range(n_words))
+    words = (choose.choices(letters, k=choose.randint(2, 9)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def edited(text: str, n_edits: int, seed: int) -> str:

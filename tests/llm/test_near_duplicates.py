@@ -65,11 +65,22 @@ def test_classes_are_exact_however_cells_are_split(spark, monkeypatch, similarit
     assert sorted(map(tuple, found)) == plain_classes(CORPUS, similarity)
 
 
+def test_a_tight_family_and_a_common_passage_take_linear_work(spark, monkeypatch):
+    family = [edited(prose(200, 1), 1, seed) for seed in range(300)]
+    quoting = [f"{prose(150, 2)} {prose(30 + seed % 20, seed)}" for seed in range(300, 600)]
+    tiles, gather = [], cells._gathered
+    monkeypatch.setattr(cells, "_BLOCK_SHINGLES", 8192)
+    monkeypatch.setattr(cells, "_gathered", lambda *given: tiles.append(given[0]) or gather(*given))
+    found = sorted(jaccard_join.similarity_classes(documents(spark, family + quoting)).collect())
+    assert [row.component_id for row in found] == [0] * 300 + list(range(300, 600))
+    assert sum(rows.count() for rows in tiles) < 3 * len(found)
+
+
 def test_pairs_and_copies_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(cells, "_BLOCK_SHINGLES", 8192)
     rows = jaccard_join.similar_pairs(documents(spark, CORPUS)).collect()
     original = {row.a: row.b for row in rows if row.is_copy}
-    links = {frozenset(original.get(x, x) for x in ids) for ids in plain_links(CORPUS, Similarity())}
+    links = {frozenset(map(original.get, ids, ids)) for ids in plain_links(CORPUS, Similarity())}
     assert all(shingle_set(CORPUS[a], 5) == shingle_set(CORPUS[b], 5) for a, b in original.items())
     assert sorted([row.a, row.b] for row in rows if not row.is_copy) == sorted(
         sorted(link) for link in links if len(link) == 2

@@ -75,4 +75,5 @@ def test_the_samples_digests_are_the_librarys(spark, sample_dir, library):
         return doc.doc_id, len(ids), *(hashlib.sha256(part).hexdigest() for part in contents)
 
     found = queries.sentence_piece_digests(spark, sample_dir).collect()
-    assert sorted(map(tuple, found)) == sorted(map(digests, read_corpus(spark, sample_dir).collect()))
+    docs = read_corpus(spark, sample_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(map(digests, docs))
