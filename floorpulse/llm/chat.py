@@ -4,18 +4,23 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import batched, chain, groupby
+from itertools import batched, chain, compress, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorpulse.llm.batches import map_batches, sliced, text_or_empty
+from floorpulse.llm.batches import map_batches, text_or_empty
+from floorpulse.operators.sequences import with_previous
+from floorpulse.operators.skew import broadcast_if_small
+from floorpulse.sources.storage import checkpointed
 
 START = "start"
 
-_TURNS_PER_BLOCK = 1024
+_TURN = ("conv_id", "turn", "role")
+_BLOCK_BITS = 12
+_TURNS_AT_ONCE = 256
 _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, is_valid boolean"""
 
@@ -89,22 +94,17 @@ class ChatTemplate:
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Three segments for each row of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """Format each row of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``segment`` (from 0), ``role``, ``text``, ``loss`` and ``in_order``; a
-    conversation's texts in that order are its formatted text. ``in_order`` is false for a turn
-    that the state machine does not allow. Such a turn is formatted all the same, and the machine
-    goes on in the state that the role leads to. After an undeclared role nobody may speak.
+    Returns ``conv_id``, ``turn``, ``role``, ``segments`` and ``in_order``. A segment is a ``text``
+    and its ``loss`` flag; a conversation's segments, with its rows sorted by ``turn_order()``, are
+    its formatted text. ``in_order`` is false for the turns that ``order_faults`` finds, which are
+    formatted all the same.
 
-    A null text or role counts as empty. Null turn numbers come last, ties go by role and text,
-    and repeated rows are repeated turns. Rows without ``conv_id`` form one conversation. Further
-    columns are ignored.
+    A null text or role counts as empty, and repeated rows are repeated turns. Rows without
+    ``conv_id`` form one conversation. Further columns are ignored.
     """
     role, roles = F.col("role"), template.roles
-    state = F.when(F.col("position") == 0, START).otherwise(
-        _lookup({name: declared.leads_to for name, declared in roles.items()}, "previous_role")
-    )
-    speaks_in = _lookup({name: list(declared.speaks_in) for name, declared in roles.items()})
     opening, closing = map(F.lit, template.other_role)
     header = F.coalesce(
         _lookup({name: declared.header for name, declared in roles.items()}),
@@ -113,60 +113,88 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     loss = role.isin([name for name, declared in roles.items() if declared.loss])
     parts = [
         (header, F.lit(False)),
-        (template.escape(F.col("text")), loss),
+        (template.escape(text_or_empty()), loss),
         (F.lit(template.end_of_turn), loss & F.lit(template.loss_on_end)),
     ]
-    segments = [
-        F.struct(
-            (F.col("position") * len(parts) + index).alias("segment"),
-            role,
-            text.alias("text"),
-            is_learned.alias("loss"),
-        )
-        for index, (text, is_learned) in enumerate(parts)
-    ]
-    in_order = F.coalesce(F.array_contains(speaks_in, state), F.lit(False))
-    return _in_sequence(turns).select(
-        "conv_id", F.inline(F.array(*segments)), in_order.alias("in_order")
+    segments = F.array(*(F.struct(text.alias("text"), flag.alias("loss")) for text, flag in parts))
+
+    faults = order_faults(turns, template).select(F.struct(*_TURN).alias("fault"))
+    faults = broadcast_if_small(checkpointed(faults))
+    return (
+        turns.select("conv_id", "turn", text_or_empty("role").alias("role"), "text")
+        .join(faults, F.struct(*_TURN) == F.col("fault"), "left")
+        .select(*_TURN, segments.alias("segments"), F.isnull("fault").alias("in_order"))
     )
 
 
-def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def order_faults(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """The ``conv_id``, ``turn`` and ``role`` that the state machine rejects, and its ``state``.
+
+    After a fault the machine goes on in the state that the role leads to; after an undeclared role
+    nobody may speak. A state thus follows from the turn before, and even an endless conversation
+    is checked in parallel blocks. Rows with the same turn and role are judged together.
+    """
+    leads_to = {name: role.leads_to for name, role in template.roles.items()}
+    speaks_in = _lookup({name: list(role.speaks_in) for name, role in template.roles.items()})
+    state = F.when(F.isnull("previous"), START).otherwise(_lookup(leads_to, "previous.role"))
+    may_repeat = F.array_contains(speaks_in, _lookup(leads_to))
+    is_allowed = F.array_contains(speaks_in, state) & ((F.col("count") == 1) | may_repeat)
+
+    place = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    steps = turns.groupBy("conv_id", "turn", text_or_empty("role").alias("role")).count()
+    faults = with_previous(
+        steps.withColumn("place", place),
+        ["conv_id"],
+        order=["place", "role"],
+        columns=["role"],
+        blocks=[F.shiftright("place", _BLOCK_BITS)],
+        keep=~is_allowed.eqNullSafe(True),
+    )
+    return faults.select(*_TURN, state.alias("state"))
+
+
+def turn_order() -> list[Column]:
+    """How formatted turns are sorted: null turn numbers last, and ties by role and text."""
+    return [F.col("conv_id"), F.asc_nulls_last("turn"), F.col("role"), F.col("segments")]
+
+
+def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Audit formatted conversations: what a reader of the text and of the loss mask would find.
 
     ``turns_sha256`` covers each turn's role and text, a line feed after both. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the mask. A digest has to see its input in
-    order, so each conversation streams through one task, which holds a turn at a time.
+    order, so each conversation streams through one task, which holds a few turns at a time.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         rows = chain.from_iterable(
-            zip(*batch.to_pydict().values()) for batch in sliced(batches, "text")
+            zip(*batch.slice(start, _TURNS_AT_ONCE).to_pydict().values())
+            for batch in batches
+            for start in range(0, len(batch), _TURNS_AT_ONCE)
         )
         found = ((key, *_digest(own, template)) for key, own in groupby(rows, itemgetter(0)))
         for some in batched(found, 4096):
             yield list(map(list, zip(*some)))
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    columns = F.col("conv_id").cast("long"), "text", "loss", "in_order"
+    ordered = formatted.repartition("conv_id").sortWithinPartitions(turn_order())
+    columns = F.col("conv_id").cast("long"), "in_order", "segments.text", "segments.loss"
     return map_batches(ordered.select(*columns), digests, _DIGESTS)
 
 
-def _digest(segments: Iterable[tuple], template: ChatTemplate) -> tuple:
+def _digest(rows: Iterable[tuple], template: ChatTemplate) -> tuple:
     turns, learned = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     is_valid = True
 
     def texts() -> Iterator[str]:
         nonlocal loss_chars, formatted_chars, is_valid
-        for _, text, loss, in_order in segments:
-            formatted_chars += len(text)
+        for _, in_order, segments, losses in rows:
+            formatted_chars += sum(map(len, segments))
             is_valid &= in_order
-            if loss:
-                plain = template.unescape(text)
-                loss_chars += len(plain)
-                learned.update(plain.encode())
-            yield text
+            for text in map(template.unescape, compress(segments, losses)):
+                loss_chars += len(text)
+                learned.update(text.encode())
+            yield "".join(segments)
 
     for role, text in template.read_turns(texts()):
         n_turns += 1
@@ -174,43 +202,6 @@ def _digest(segments: Iterable[tuple], template: ChatTemplate) -> tuple:
     return n_turns, turns.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, is_valid
 
 
-def _in_sequence(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``position`` and ``previous_role``.
-
-    Turns are ordered in blocks, and only a summary row per block meets the rest of its
-    conversation, so an endless conversation is spread over many tasks.
-    """
-    last = 2**63 - 1
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(last))
-    rows = turns.select(
-        "conv_id",
-        turn.alias("turn"),
-        F.call_function("div", turn, F.lit(_TURNS_PER_BLOCK)).alias("block"),
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    )
-    blocks = Window.partitionBy("conv_id").orderBy("block")
-    carried = (
-        rows.groupBy("conv_id", "block")
-        .agg(F.count("*").alias("size"), F.max(F.struct("turn", "role")).alias("last"))
-        .select(
-            F.col("conv_id").alias("of_conversation"),
-            F.col("block").alias("of_block"),
-            (F.sum("size").over(blocks) - F.col("size")).alias("turns_before"),
-            F.lag("last.role").over(blocks).alias("role_before"),
-        )
-    )
-    within = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    is_own = F.col("conv_id").eqNullSafe(F.col("of_conversation"))
-    return rows.join(carried, is_own & (F.col("block") == F.col("of_block"))).select(
-        "conv_id",
-        "role",
-        "text",
-        (F.col("turns_before") + F.row_number().over(within) - 1).alias("position"),
-        F.coalesce(F.lag("role").over(within), "role_before").alias("previous_role"),
-    )
-
-
 def _lookup(values: Mapping[str, object], key: str = "role") -> Column:
     entries = F.create_map(*map(F.lit, chain.from_iterable(values.items())))
     return F.try_element_at(entries, F.col(key))

@@ -7,19 +7,24 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from floorpulse.llm.chat import START, ChatTemplate, Role, format_chats, read_back
+from floorpulse.llm.chat import START, ChatTemplate, Role, format_chats, read_back, turn_order
 
 TURN_COLUMNS = "conv_id long, turn long, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
 
 
-def segments_of(spark, rows, template=ChatTemplate()):
-    turns = spark.createDataFrame(rows, TURN_COLUMNS).withColumn("position", F.lit("clash"))
-    return format_chats(turns, template).orderBy("conv_id", "segment").collect()
+def formatted(spark, rows, template=ChatTemplate()):
+    clashing = {name: F.lit("clash") for name in ("place", "count", "fault", "segments")}
+    turns = spark.createDataFrame(rows, TURN_COLUMNS).withColumns(clashing)
+    return format_chats(turns, template).orderBy(turn_order()).collect()
+
+
+def segments_of(turns):
+    return [segment for turn in turns for segment in turn.segments]
 
 
 def test_only_the_assistants_words_are_learned_from(spark):
-    segments = segments_of(spark, [(1, 9, "assistant", "Hello."), (1, 2, "user", "Hi")])
+    segments = segments_of(formatted(spark, [(1, 9, "assistant", "Hello."), (1, 2, "user", "Hi")]))
     assert [(row.text, row.loss) for row in segments] == [
         ("### User: ", False),
         ("Hi", False),
@@ -33,12 +38,12 @@ def test_only_the_assistants_words_are_learned_from(spark):
 def test_the_state_machine_flags_turns_out_of_order(spark):
     cases = {"suaua": "+++++", "a": "-", "uua": "+-+", "uasu": "++-+", "uaau": "++-+", "uta": "+--"}
     rows = [
-        (conv_id, 700 * turn, ROLES[letter], "x")
+        (conv_id, 3000 * turn, ROLES[letter], "x")
         for conv_id, letters in enumerate(cases)
         for turn, letter in enumerate(letters)
     ]
     flags = defaultdict(str)
-    for row in segments_of(spark, rows)[::3]:
+    for row in formatted(spark, rows):
         flags[row.conv_id] += "+" if row.in_order else "-"
     assert list(flags.values()) == list(cases.values())
 
@@ -51,8 +56,8 @@ def test_no_text_or_role_can_forge_a_turn(spark):
         return "".join(choose.choices(parts, k=choose.randrange(7)))
 
     turns = [(choose.choice(["user", "assistant", forged()]), forged()) for _ in range(3000)]
-    segments = segments_of(spark, [(1, index, *turn) for index, turn in enumerate(turns)])
-    assert [row.segment for row in segments] == list(range(9000))
+    segments = segments_of(formatted(spark, [(1, at, *turn) for at, turn in enumerate(turns)]))
+    assert len(segments) == 9000
     assert not any(control in row.text for row in segments[1::3] for control in template.controls)
     assert list(template.read_turns(["".join(row.text for row in segments)])) == turns
 
@@ -82,8 +87,9 @@ def test_another_template_is_only_a_declaration(spark):
         controls=("<|",),
         loss_on_end=True,
     )
-    segments = segments_of(spark, [(1, 0, "bot", "<|end|>"), (1, 1, "bot", "b")], template)
+    turns = formatted(spark, [(1, 0, "bot", "<|end|>"), (1, 0, "bot", "b")], template)
+    segments = segments_of(turns)
     assert "".join(row.text for row in segments if row.loss) == r"<\|end|><|end|>b<|end|>"
-    assert all(row.in_order for row in segments)
+    assert all(turn.in_order for turn in turns)
     with pytest.raises(ValueError, match="no control string"):
         ChatTemplate(end_of_turn="\n")
