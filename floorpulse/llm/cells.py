@@ -1,8 +1,8 @@
 """From documents that share keys to classes of verified near duplicates.
 
-A *cell* holds the documents that voted for one home (see ``postings``). Their shingle sets travel
-there once, and ``count_tree`` joins them inside a task, so no list of candidate pairs is ever
-shuffled. A cell that is too large for a task is dealt into blocks, which meet two at a time.
+A *cell* holds the documents of like size that voted for one home (see ``postings``). Their shingle
+sets travel there once, and ``count_tree`` joins them inside a task, so no list of candidate pairs
+is ever shuffled. A cell that is too large for a task is dealt into blocks, which meet in pairs.
 """
 
 from collections.abc import Iterator
@@ -138,13 +138,17 @@ def _members(
 
     # The more of a document's keys lead to a home, the more central it is there.
     centrality = F.struct(F.col("count") / F.col("n_shingles"), "doc_id")
+    # Sizes go by powers of four. A set also joins the class of the smallest set it could link with.
+    sizes = F.col("n_shingles") * similarity.percent / 100, F.col("n_shingles")
+    size_classes = F.sequence(*(F.floor(F.log2(size) / 2) for size in sizes))
     placements = scratch_table(
         votes.groupBy(F.col("holder").alias("doc_id"), "home")
         .count()
         .join(profiles, "doc_id")
+        .withColumn("size_class", F.explode(size_classes))
         .select(
             "doc_id",
-            "home",
+            F.xxhash64("home", "size_class").alias("home"),
             F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"),
             centrality.alias("centrality"),
         ),

@@ -176,7 +176,7 @@ def _dealt(table: DataFrame, is_query: bool, query_block: Column, row_block: Col
 
 
 def _own_block(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_blocks)).cast("int")
 
 
 def _every_block(n_blocks: int) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from floorpulse.functions.evaluation import let
 from floorpulse.llm.batches import (
     byte_layout,
     expand,
@@ -84,13 +85,7 @@ def mark_repeats(docs: DataFrame, min_bytes: int, part_bytes: int = 1 << 20) ->
 
 def kept_bytes(spans: Column) -> Column:
     """The bytes of ``text`` outside of ascending spans. They may hold parts of characters."""
-    content = text_or_empty().cast("binary")
-    pieces = F.zip_with(
-        F.array_prepend(spans["end"], 0),
-        F.array_append(spans["start"], F.length(content)),
-        lambda start, end: F.substring(content, start + 1, end - start).cast("string"),
-    )
-    return F.concat_ws("", pieces).cast("binary")
+    return let(text_or_empty().cast("binary"), lambda content: _outside(content, spans))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
@@ -98,22 +93,32 @@ def remove_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
 
     A character that is only partly repeated stays, so the text remains valid UTF-8.
     """
-    content = text_or_empty().cast("binary")
 
-    def starts_character(position: Column) -> Column:
-        return ~F.substring(content, position + 1, 1).between(b"\x80", b"\xbf")
+    def cut(content: Column) -> Column:
+        def starts_character(position: Column) -> Column:
+            return ~F.substring(content, position + 1, 1).between(b"\x80", b"\xbf")
 
-    def boundary(position: Column, direction: int) -> Column:
-        nearby = F.array(*(position + direction * step for step in range(4)))
-        return F.coalesce(F.get(F.filter(nearby, starts_character), 0), position)
+        def boundary(position: Column, direction: int) -> Column:
+            nearby = F.array(*(position + direction * step for step in range(4)))
+            return F.coalesce(F.get(F.filter(nearby, starts_character), 0), position)
 
-    def narrowed(span: Column) -> Column:
-        start, end = boundary(span["start"], 1), boundary(span["end"], -1)
-        return F.struct(start.alias("start"), end.alias("end"))
+        def narrowed(span: Column) -> Column:
+            start, end = boundary(span["start"], 1), boundary(span["end"], -1)
+            return F.struct(start.alias("start"), end.alias("end"))
 
-    kept = kept_bytes(F.transform("repeats", narrowed)).cast("string")
-    text = F.when(F.size("repeats") > 0, kept).otherwise(F.col("text"))
-    return mark_repeats(docs, min_bytes).withColumn("text", text)
+        return _outside(content, F.transform("repeats", narrowed)).cast("string")
+
+    text = F.when(F.size("repeats") > 0, let(text_or_empty().cast("binary"), cut))
+    return mark_repeats(docs, min_bytes).withColumn("text", F.coalesce(text, "text"))
+
+
+def _outside(content: Column, spans: Column) -> Column:
+    pieces = F.zip_with(
+        F.array_prepend(spans["end"], 0),
+        F.array_append(spans["start"], F.length(content)),
+        lambda start, end: F.substring(content, start + 1, end - start).cast("string"),
+    )
+    return F.concat_ws("", pieces).cast("binary")
 
 
 def _stretches(texts: DataFrame, min_bytes: int, part_bytes: int) -> DataFrame:
@@ -124,6 +129,13 @@ def _stretches(texts: DataFrame, min_bytes: int, part_bytes: int) -> DataFrame:
         place = F.shiftleft("doc_id", 24).bitwiseOR(F.shiftright("start", _HOME_BITS))
         return runs.withColumn("holder", place)
 
+    def cut_out(content: Column) -> Column:
+        def with_bytes(extent: Column) -> Column:
+            size = extent["end"] - extent["start"] + min_bytes - 1
+            return extent.withField("bytes", F.substring(content, extent["start"] + 1, size))
+
+        return F.transform("extents", with_bytes)
+
     n_bytes = F.col("end") - F.col("start") + min_bytes - 1
     section = F.shiftright("start", _SECTION_BITS)
     shared = shared_postings(texts, postings).withColumn("section", section)
@@ -137,15 +149,9 @@ def _stretches(texts: DataFrame, min_bytes: int, part_bytes: int) -> DataFrame:
     )
     return (
         texts.join(broadcast_if_small(scratch_table(by_text, "stretches")), _TEXT)
-        .select(*_TEXT, "bytes", F.inline("extents"))
-        .select(
-            *_TEXT,
-            "start",
-            "home",
-            "n_parts",
-            F.pmod(F.xxhash64(*_TEXT, "start"), "n_parts").alias("part"),
-            F.substring("bytes", F.col("start") + 1, n_bytes).alias("bytes"),
-        )
+        .select(*_TEXT, F.inline(let(F.col("bytes"), cut_out)))
+        .withColumn("part", F.pmod(F.xxhash64(*_TEXT, "start"), "n_parts"))
+        .drop("end")
     )
 
 
