@@ -8,6 +8,7 @@ of each length, and the number tells a piece its place in the plan.
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from math import isqrt
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from floorpulse.sources.storage import scratch_table
 
-_PIECES_PER_SALT = 100_000
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_bin", "first_bin", "first_offset")
 
 
@@ -137,8 +137,12 @@ def _slots(patterns: Iterator[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked_by_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number each length's rows from 0 as ``rank``. A frequent length is split by a salt."""
-    n_salts = [-(-count // _PIECES_PER_SALT) for count in histogram.values()]
+    """Number each length's rows from 0 as ``rank``.
+
+    A length is split by a salt. Both the salts and the rows of a salt grow only with the square
+    root of its count, so a length that holds most rows overloads no task.
+    """
+    n_salts = [isqrt(count) // 2 + 1 for count in histogram.values()]
     salts = F.broadcast(_long_table(rows, {"length": list(histogram), "n_salts": n_salts}))
     row_hash = F.xxhash64("row")
     salted = rows.join(salts, "length", "left").select(

@@ -60,8 +60,7 @@ def test_the_plan_beats_taking_the_longest_that_fits():
     assert sum(pattern.n_bins for pattern in patterns) == 2 * 10**9
 
 
-def test_a_dominant_length_is_numbered_across_salts(spark, monkeypatch):
-    monkeypatch.setattr(packing, "_PIECES_PER_SALT", 20)
+def test_a_dominant_length_is_numbered_across_salts(spark):
     length = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 50 + 1)
     pieces = spark.range(600).withColumns({"length": length, "offset": F.lit("old")})
     pieces = pieces.withColumns({name: F.lit(name) for name in ("rank", "salt", "row")})
