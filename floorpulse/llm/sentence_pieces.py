@@ -8,7 +8,7 @@ new chunks and one whole text are checked against the sentencepiece library.
 import codecs
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -103,14 +103,8 @@ class PieceModel:
     def decode(self, encoded: pa.Array) -> pa.Array:
         """The text of each row of binary ids. A byte that is not valid UTF-8 becomes U+FFFD."""
         data, offsets = byte_layout(encoded)
-        ids, offsets = data.view(ID_TYPE), offsets // ID_BYTES
-        surfaces, ends = byte_layout(self._surfaces.take(ids))
-        rows = np.split(ids, offsets[1:-1])
-        spelled = from_layout(surfaces, ends[offsets]).to_pylist()
-        texts = [
-            text[self._has_added_space(row) :].decode(errors=_EACH_BAD_BYTE)
-            for row, text in zip(rows, spelled)
-        ]
+        rows = np.split(data.view(ID_TYPE), offsets[1:-1] // ID_BYTES)
+        texts = list(map(self._decode_row, rows))
         _require_same(texts[0], self._library.decode(rows[0].tolist()) or "")
         return pa.array(texts, pa.large_string())
 
@@ -155,6 +149,14 @@ class PieceModel:
                 ids += [self._byte_ids[byte] for byte in piece.encode()]
         return ids
 
+    def _decode_row(self, ids: np.ndarray) -> str:
+        data, ends = byte_layout(self._surfaces.take(ids))
+        # A control id spells nothing, but no character's bytes reach across it.
+        cuts = [0, *ends[1:][ends[1:] == ends[:-1]].tolist(), len(data)]
+        parts = (data[start:end].tobytes() for start, end in pairwise(cuts))
+        text = "".join(part.decode(errors=_EACH_BAD_BYTE) for part in parts)
+        return text[self._has_added_space(ids) :]
+
     def _has_added_space(self, ids: np.ndarray) -> bool:
         """Whether the first visible piece begins with the space that encoding puts in front."""
         library = self._library

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -46,6 +46,7 @@ def test_any_text_is_encoded_as_the_library_does(model, library, texts):
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.integers(0, 31_999) | st.integers(0, 262) | st.sampled_from([1, 198, 172])))
+@example([197, 1, 131])
 def test_any_ids_are_decoded_as_the_library_does(model, library, ids):
     rows = pa.array([packed_ids([1]), packed_ids(ids)])
     assert model.decode(rows).to_pylist() == ["", library.decode(ids) or ""]
