@@ -144,7 +144,9 @@ def _ranked_by_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFram
     """
     n_salts = [isqrt(count) // 2 + 1 for count in histogram.values()]
     salts = F.broadcast(_long_table(rows, {"length": list(histogram), "n_salts": n_salts}))
-    row_hash = F.xxhash64("row")
+    fields = rows.schema["row"].dataType
+    hashable = [field.name for field in fields if "map<" not in field.dataType.simpleString()]
+    row_hash = F.xxhash64(*(F.col("row")[name] for name in hashable))
     salted = rows.join(salts, "length", "left").select(
         "length", "row", F.coalesce(F.pmod(row_hash, "n_salts"), row_hash).alias("salt")
     )

@@ -64,6 +64,7 @@ def test_a_dominant_length_is_numbered_across_salts(spark):
     length = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 50 + 1)
     pieces = spark.range(600).withColumns({"length": length, "offset": F.lit("old")})
     pieces = pieces.withColumns({name: F.lit(name) for name in ("rank", "salt", "row")})
+    pieces = pieces.withColumn("tags", F.create_map(F.lit("kind"), "id"))
     placed = sorted(packing.pack(pieces, 50).collect())
     assert [(row.id, row.rank, row.salt) for row in placed] == [
         (index, "rank", "salt") for index in range(600)
