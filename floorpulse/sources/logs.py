@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from floorpulse.functions.epochs import DAY
+from floorpulse.functions.epochs import HOUR
 from floorpulse.operators.positions import (
     OffsetRanges,
     from_positions,
@@ -45,8 +45,8 @@ KAFKA_COLUMNS = {
 # Without this limit one task reads a whole Kafka partition, however busy it is.
 _RECORDS_PER_TASK = 500_000
 _START_FILE = "start.json"
-# Spark's file source ignores files that are this much older than the newest one it has seen.
-_MAX_FILE_AGE = 7 * DAY
+# How long after its last change a file may still turn up in the folder and count as new.
+_LANDING_SECONDS = HOUR
 
 
 @dataclass(frozen=True)
@@ -188,7 +188,8 @@ class FileLog:
         """
         listing = spark.read.format("binaryFile").load(self.path)
         files = listing.select(_file(), _file_time().alias("second"))
-        from_second = (files.agg(F.max("second")).first()[0] or 0) - _MAX_FILE_AGE
+        newest = files.agg(F.least(F.max("second"), F.unix_timestamp())).first()[0]
+        from_second = newest - _LANDING_SECONDS
         table = f"history-{uuid.uuid4().hex}"
         files.where(F.col("second") >= from_second).write.parquet(f"{checkpoint}/{table}")
         return {"from_second": from_second, "history": table}

@@ -1,7 +1,9 @@
 """The processor across batches, stops and failures."""
 
 import logging
+import os
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -78,6 +80,19 @@ def test_latest_takes_a_new_file_even_if_its_offsets_lie_behind_the_history(spar
     assert windows(spark, processor) == [(300, 1)]
 
 
+def test_latest_keeps_the_names_of_old_files_out_of_its_plan(spark, processor):
+    for second in range(20):
+        land_records(processor.log.path, [reading(second)])
+    files = sorted(Path(processor.log.path).glob("*.parquet"))
+    files[0].write_text("corrupted for the test, so that reading it would fail")
+    os.utime(files[0], (0, files[0].stat().st_mtime - 7200))
+    processor = replace(processor, start="latest")
+    assert processor.run(spark).records_read == 0
+    records = processor.log.stream(spark, processor.topic, "latest", processor.checkpoint)
+    plan = records._jdf.queryExecution().analyzed().toString()
+    assert not any(file.name in plan for file in files)
+
+
 def test_explicit_offsets_and_topic(spark, processor):
     land_records(processor.log.path, [reading(0), reading(300), reading(1200)], topic="other")
     feed(spark, replace(processor, topic="other", start={0: 1}), reading(0))
