@@ -71,7 +71,10 @@ def without_copies(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
 def all_links(
     docs: DataFrame, profiles: DataFrame, votes: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Every similar pair ``a`` < ``b`` of documents, each the ``holder`` of a vote for one home."""
+    """Every similar pair ``a`` < ``b`` of documents, each the ``holder`` of a vote for one home.
+
+    ``profiles`` tell each document's ``n_shingles``, and ``n_votes``: the most that it can cast.
+    """
     members = _members(docs, profiles, votes, similarity)
     tiles = _tiles(members, _own_block("n_blocks"), F.col("n_blocks"))
     return map_batches(tiles, partial(_pairs, similarity), "a long, b long").distinct()
@@ -136,8 +139,8 @@ def _members(
         tokens, offsets = shingle_sets(texts, similarity.shingle_words)
         return from_layout(tokens, offsets * tokens.itemsize)
 
-    # The more of a document's keys lead to a home, the more central it is there.
-    centrality = F.struct(F.col("count") / F.col("n_shingles"), "doc_id")
+    # The more of its votes go to a home, the more central a document is; a lot decides ties.
+    centrality = F.struct(F.col("count") / F.col("n_votes"), F.xxhash64("doc_id", "home"), "doc_id")
     # Sizes go by powers of four. A set also joins the class of the smallest set it could link with.
     sizes = F.col("n_shingles") * similarity.percent / 100, F.col("n_shingles")
     size_classes = F.sequence(*(F.floor(F.log2(size) / 2) for size in sizes))

@@ -71,7 +71,7 @@ def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's summary, the ``keys`` that its prefix is among, and how many are ``n_spare``."""
+    """Each set's summary and ``keys``, of which ``n_votes`` are its prefix and the rest spare."""
     ordered_percent = min(100 - similarity.percent + _SPARE_PERCENT, 100)
     highest_ordered = 2**64 * ordered_percent // 100 - 2**63 - 1
 
@@ -83,11 +83,12 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
         n_keys = np.bincount(text[is_key], minlength=len(texts))
         columns = cells.summarize_sets(tokens, offsets) | {
             "keys": pa.ListArray.from_arrays(offsets_of(n_keys), tokens[is_key]),
+            "n_votes": n_prefix,
             "n_spare": n_keys - n_prefix,
         }
         return pa.record_batch(columns).to_struct_array()
 
-    columns = f"{cells.SET_SUMMARY}, keys array<long>, n_spare int"
+    columns = f"{cells.SET_SUMMARY}, keys array<long>, n_votes int, n_spare int"
     found = sliced_udf(profile, columns, streamed=True)(text_or_empty())
     rows = docs.select(F.col("doc_id").cast("long"), found.alias("profile"))
     return scratch_table(rows.select("doc_id", "profile.*"), "profiles")

@@ -86,7 +86,8 @@ def near_duplicates(
     with the defaults, one pair in twenty million at 0.8.
     """
     hasher = MinHash(similarity.shingle_words, n_bands * band_size)
-    profiles = profiled(docs, similarity, signature=hasher.signature(F.col("text")))
+    signature = hasher.signature(F.col("text"))
+    profiles = profiled(docs, similarity, signature=signature, n_votes=F.lit(n_bands))
 
     def band_postings(rows: DataFrame) -> DataFrame:
         keys = F.explode(hasher.bands(F.col("signature"), band_size))

@@ -20,7 +20,7 @@ from floorpulse.llm.batches import expand, groups, map_batches
 from floorpulse.operators.skew import top_per_group
 from floorpulse.sources.storage import scratch_table
 
-_FIRST_ROUND = 64
+_FIRST_STEP = 64
 _ROUNDING = 1e-9  # A share of the squared norms that is far above any rounding error in a bound.
 
 
@@ -98,7 +98,7 @@ def best_candidates(query: Points, rows: Points, k: int) -> tuple[np.ndarray, np
     waiting = np.argsort(-caps)
     waiting = waiting[rows.ids[waiting] != query.ids]
     ids, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-    n_scored, step = 0, max(k, _FIRST_ROUND)
+    n_scored, step = 0, max(k, _FIRST_STEP)
     while len(waiting):
         taken, waiting = waiting[:step], waiting[step:]
         found = rows.vectors[taken] @ query.vectors

@@ -67,7 +67,8 @@ def test_classes_are_exact_however_cells_are_split(spark, monkeypatch, similarit
 
 def test_a_tight_family_and_a_common_passage_take_linear_work(spark, monkeypatch):
     family = [edited(prose(200, 1), 1, seed) for seed in range(300)]
-    quoting = [f"{prose(150, 2)} {prose(30 + seed % 20, seed)}" for seed in range(300, 600)]
+    quoting = [f"{prose(150, 2)} {prose(30 + seed % 20, seed)}" for seed in range(300, 599)]
+    quoting.append(prose(140, 1))
     tiles, gather = [], cells._gathered
     monkeypatch.setattr(cells, "_BLOCK_SHINGLES", 8192)
     monkeypatch.setattr(cells, "_gathered", lambda *given: tiles.append(given[0]) or gather(*given))
