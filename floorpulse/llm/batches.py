@@ -15,7 +15,10 @@ from pyspark.sql.types import DataType
 
 from floorpulse.session import is_local
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
+
+_BATCH_BYTES = 4_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -38,11 +41,12 @@ def sliced_udf(
         for values in batches:
             for start, end in bounded_ranges(byte_lengths(values)):
                 yield function(values[start:end]).cast(arrow_type)
+            release_memory()
 
     def by_batch(values: pa.Array) -> pa.Array:
         return pa.chunked_array(by_slice([values]), arrow_type).combine_chunks()
 
-    _let_local_workers_import(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(by_slice if streamed else by_batch, spark_type)
 
 
@@ -59,8 +63,9 @@ def map_batches(
         for columns in function(batches):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=fields)
+        release_memory()
 
-    _let_local_workers_import(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(as_batches, spark_type)
 
 
@@ -146,12 +151,24 @@ def enclosed(values: pa.Array, before: bytes, after: bytes) -> pa.Array:
     return pc.binary_join_element_wise(prefix, values.cast(pa.large_binary()), suffix, nothing)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A reused worker would keep both Arrow's peak and numpy's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
-def _let_local_workers_import(spark: SparkSession) -> None:
-    """Give a local session's workers this package. On a cluster it has to be installed."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ask for small batches, unless the session has chosen a size, and pass on this package.
+
+    A batch is held both by the JVM and by Python, and Spark's default is 64 MB. Only a local
+    session's workers can be given the package; on a cluster it has to be installed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     environment = spark.sparkContext.environment
     root = str(Path(__file__).resolve().parents[2])
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)

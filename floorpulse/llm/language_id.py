@@ -64,8 +64,7 @@ class LanguageModel:
 
     def _mean_log_frequencies(self, texts: pa.Array) -> np.ndarray:
         words, offsets = letter_words(texts)
-        values, rows = self._cache.distinct(words)
-        scores = np.frombuffer(b"".join(values), np.float32).reshape(-1, len(self.languages))
+        scores, rows = self._cache.vectors(words, len(self.languages))
         return _means(scores, rows, np.repeat(np.arange(len(texts)), np.diff(offsets)), len(texts))
 
     @cached_property

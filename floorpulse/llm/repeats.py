@@ -242,11 +242,11 @@ def _search_homes(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     """Search whole parts of homes, as many together as make a suffix array worth its overhead."""
     parts, size = [], 0
     for part in groups(batches, ["home", "part"]):
-        parts.append(part)
-        size += part["bytes"].nbytes
-        if size >= _SUFFIX_ARRAY_BYTES:
+        if parts and size + part["bytes"].nbytes > _SUFFIX_ARRAY_BYTES:
             yield from _search(pa.concat_batches(parts), min_bytes)
             parts, size = [], 0
+        parts.append(part)
+        size += part["bytes"].nbytes
     if parts:
         yield from _search(pa.concat_batches(parts), min_bytes)
 

@@ -5,15 +5,16 @@ new spellings of a slur are still recognised. A text is as toxic as its worst wi
 known only for whole texts, so training also corrects each text's worst window.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorpulse.llm import recurrent
@@ -21,6 +22,7 @@ from floorpulse.llm.batches import (
     expand,
     map_batches,
     offsets_of,
+    release_memory,
     run_starts,
     sliced,
     sliced_udf,
@@ -35,9 +37,7 @@ from floorpulse.llm.words import (
     ngram_keys,
     ngrams,
 )
-from floorpulse.operators.skew import top_per_group
-from floorpulse.session import fixed_partitions
-from floorpulse.sources.storage import scratch_table
+from floorpulse.sources.storage import checkpointed, scratch_table
 
 WINDOW_WORDS = 128
 WINDOW_STRIDE = 96
@@ -46,6 +46,7 @@ _ORDERS = (WHOLE_WORD, 4, 5, 6, 7, 8)
 _NO_WORD = -1
 _PRIOR_COUNT = 10
 _WINDOWS_AT_ONCE = 512
+_SAMPLE_TASKS = 12  # Enough for the bounded sample, on any cluster.
 
 
 @dataclass(frozen=True)
@@ -82,8 +83,7 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability for each text's worst window; 0 for a text without letters."""
         words, offsets = letter_words(texts)
-        values, numbers = self._cache.distinct(words)
-        vectors = np.frombuffer(b"".join(values), np.float32).reshape(-1, self.embeddings.shape[1])
+        vectors, numbers = self._cache.vectors(words, self.embeddings.shape[1])
         windows, text = overlapping_windows(numbers, offsets)
         scores = np.zeros(len(texts))
         np.maximum.at(scores, text, recurrent.sigmoid(self.logits(vectors, windows)))
@@ -99,11 +99,13 @@ class ToxicityModel:
 
     def features(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The known features of words, as ascending indexes of words and rows of embeddings."""
-        word, keys = map(np.concatenate, zip(*keyed_ngrams(words, _ORDERS)))
-        rows = self.keys.get_indexer(keys)
-        known = np.flatnonzero(rows >= 0)
-        known = known[word[known].argsort(kind="stable")]
-        return word[known], rows[known]
+        known = []
+        for word, keys in keyed_ngrams(words, _ORDERS):
+            rows = self.keys.get_indexer(keys)
+            known.append((word[rows >= 0], rows[rows >= 0]))
+        word, rows = map(np.concatenate, zip(*known))
+        ascending = word.argsort(kind="stable")
+        return word[ascending], rows[ascending]
 
     @cached_property
     def _cache(self) -> WordCache:
@@ -121,7 +123,9 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     are found, the model gives every text with a letter the one label seen, or else 0.
     """
     sample = _sample(docs, labels, training)
-    return fit(sample.orderBy("order").toArrow(), _telling_features(sample, training), training)
+    model = fit(sample.orderBy("order").toArrow(), _telling_features(sample, training), training)
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -194,19 +198,22 @@ class _Examples:
     """The windows of the training texts, and the features of the words in them."""
 
     def __init__(self, examples: pa.Table, model: ToxicityModel):
-        words, offsets = letter_words(examples["text"].combine_chunks())
-        encoded = words.dictionary_encode()
-        self._windows, text = overlapping_windows(encoded.indices.to_numpy(), offsets)
-        self.labels = examples["toxic"].to_numpy().astype(np.float32)
-        self.n_windows = np.bincount(text, minlength=len(examples))
+        none, n_spellings = np.empty(0, np.int32), 0
+        parts = [(none.reshape(0, WINDOW_WORDS), none, none, none)]
+        for batch in sliced(examples.to_batches(), "text"):
+            words, offsets = letter_words(batch["text"])
+            encoded = words.dictionary_encode()
+            windows, text = overlapping_windows(encoded.indices.to_numpy() + n_spellings, offsets)
+            word, rows = model.features(encoded.dictionary.to_pylist())
+            n_windows = np.bincount(text, minlength=len(batch))
+            n_features = np.bincount(word, minlength=len(encoded.dictionary))
+            parts.append([part.astype(np.int32) for part in (windows, n_windows, n_features, rows)])
+            n_spellings += len(n_features)
+        columns = map(np.concatenate, zip(*parts))
+        self._windows, self.n_windows, self._n_features, self._rows = columns
         self._first_window = offsets_of(self.n_windows)
-        counts, rows = [np.empty(0, int)], [np.empty(0, int)]
-        for some in batched(encoded.dictionary.to_pylist(), 20_000):
-            word, own_rows = model.features(list(some))
-            counts.append(np.bincount(word, minlength=len(some)))
-            rows.append(own_rows)
-        self._n_features, self._rows = np.concatenate(counts), np.concatenate(rows)
         self._first_feature = offsets_of(self._n_features)
+        self.labels = examples["toxic"].to_numpy().astype(np.float32)
 
     def mean_company(self, n_rows: int) -> np.ndarray:
         """For each feature, how many features the words that have it have on average."""
@@ -243,34 +250,47 @@ def _summed(rows: np.ndarray, owners: np.ndarray, n_owners: int) -> np.ndarray:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The stored ``text``, ``toxic`` label and ``order`` of the training examples."""
-    labelled = (
+    """The ``text``, ``toxic`` label and random ``order`` of the training examples."""
+    toxic, order = F.col("toxic"), F.col("order")
+    chosen = F.broadcast(_chosen_labels(docs, labels, training.max_texts))
+    # Near copies would make every word of one toxic text look telling, so they count once.
+    family = MinHash(permutations=1).signature(F.col("text"))
+    texts = scratch_table(
+        docs.select("doc_id", text_or_empty().alias("text"))
+        .join(chosen, "doc_id")
+        .where(F.octet_length("text") <= training.max_bytes)
+        .groupBy(F.xxhash64(family, toxic).alias("order"), toxic)
+        .agg(F.min("text").alias("text")),
+        "toxicity-sample",
+    )
+    fits = F.lit(False)
+    for label in (0, 1):
+        sizes = texts.where(toxic == label).select(order, F.octet_length("text"))
+        first = sizes.orderBy(order).take(training.max_texts)
+        if n_fitting := bisect_right([*accumulate(size for _, size in first)], training.max_bytes):
+            fits |= (toxic == label) & (order <= first[n_fitting - 1].order)
+    return texts.where(fits)
+
+
+def _chosen_labels(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """About ``most`` labelled documents of each kind, drawn by a hash of their ids."""
+    labelled = checkpointed(
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    chosen = top_per_group(labelled, ["toxic"], [F.xxhash64("doc_id")], training.max_texts, "rank")
-    # Near copies would make every word of one toxic text look telling, so they count once.
-    family = MinHash(permutations=1).signature(F.col("text"))
-    texts = (
-        docs.select("doc_id", text_or_empty().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .where(F.octet_length("text") <= training.max_bytes)
-        .groupBy(F.xxhash64(family, "toxic").alias("order"), "toxic")
-        .agg(F.min("text").alias("text"))
-    )
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("order"))
-    fitting = texts.withColumn("so_far", so_far).where(F.col("so_far") <= training.max_bytes)
-    n_files = min(fixed_partitions(docs.sparkSession), 16)
-    return scratch_table(fitting.drop("so_far").repartition(n_files), "toxicity-sample")
+    counts = dict(labelled.groupBy("toxic").count().collect())
+    n_alike = F.when(F.col("toxic") == 1, counts.get(1, 1)).otherwise(counts.get(0, 1))
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), n_alike) < most).limit(3 * most)
 
 
 def _telling_features(sample: DataFrame, training: Training) -> pa.Table:
     """The words and n-grams whose counts cause most ``surprise``, and their ``leaning``."""
+    spread = sample.repartition(_SAMPLE_TASKS)
     counts = scratch_table(
-        map_batches(sample, _count_words, "word string, toxic long, total long")
+        map_batches(spread, _count_words, "word string, toxic long, total long")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")),
         "toxicity-counts",
@@ -287,6 +307,7 @@ def _telling_features(sample: DataFrame, training: Training) -> pa.Table:
         counts.select(toxic, total, F.inline(ngrams(F.col("word"), _ORDERS)))
         .groupBy("order", "gram")
         .agg(F.sum(toxic).alias("toxic"), F.sum(total).alias("total"))
+        .coalesce(_SAMPLE_TASKS)
         .orderBy(surprise.desc(), "order", "gram")
         .limit(training.n_features)
         .select("order", "gram", leaning.alias("leaning"), surprise.alias("surprise"))

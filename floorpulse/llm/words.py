@@ -1,7 +1,6 @@
 """Words, character n-grams and word shingles of many texts at once."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -141,29 +140,37 @@ class WordCache:
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], capacity: int = 500_000):
         self._compute = compute
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
-
-    def distinct(self, words: pa.Array) -> tuple[list[bytes], np.ndarray]:
-        """The values of the distinct words, and each word's index among them."""
-        encoded = words.dictionary_encode()
-        spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
-        values = list(map(self._known.get, spellings))
-        missing = [index for index, value in enumerate(values) if value is None]
-        if len(self._known) + len(missing) > self._capacity:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        if missing:
-            new = spellings[missing].tolist()
-            for index, word, value in zip(missing, new, self._compute(new), strict=True):
-                values[index] = self._known[word] = value
-        return values, encoded.indices.to_numpy()
+        self._words = pa.array([], pa.large_string())
+        self._values = pa.array([], pa.large_binary())
 
     def joined(self, words: pa.Array, offsets: np.ndarray) -> pa.Array:
         """For each text, the values of its words end to end."""
-        values, indexes = self.distinct(words)
-        data, value_offsets = byte_layout(pa.array(values, pa.large_binary()).take(indexes))
+        values, rows = self._look_up(words)
+        data, value_offsets = byte_layout(values.take(rows))
         return from_layout(data, value_offsets[offsets])
 
+    def vectors(self, words: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The values as rows of ``width`` single-precision numbers, and each word's row."""
+        values, rows = self._look_up(words)
+        return byte_layout(values)[0].view(np.float32).reshape(-1, width), rows
+
+    def _look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        if len(self._words) > self._capacity:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            older = slice(self._capacity // 2)
+            self._words, self._values = self._words[older], self._values[older]
+        encoded = words.dictionary_encode()
+        wanted = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(encoded.dictionary), -1)
+        rows[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = encoded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        if len(new):
+            values = pa.array(self._compute(new.to_pylist()), pa.large_binary())
+            self._words = pa.concat_arrays([self._words, new])
+            self._values = pa.concat_arrays([self._values, values])
+        return self._values, rows[encoded.indices.to_numpy()]
+
 
 def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     continues = np.concatenate([[False], inside])

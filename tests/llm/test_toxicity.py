@@ -74,6 +74,15 @@ def test_odd_rows_get_a_score_of_their_own(spark, model):
     assert scores(spark, model, []) == []
 
 
+def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
+    texts = ["x" * (1000 if n % 2 else 10) + f" {n:04}" for n in range(1000)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(1000)], LABEL_COLUMNS)
+    monkeypatch.setattr(toxicity, "fit", lambda examples, *_: examples["toxic"].to_numpy())
+    bounds = toxicity.Training(max_texts=50, max_bytes=10_100)
+    n_short, n_long = np.bincount(toxicity.train(documents(spark, texts), labels, bounds))
+    assert 30 < n_short <= 50 and n_long == 10
+
+
 @pytest.mark.parametrize("labels, expected", [([], 0), ([(0, 0)], 0), ([(0, 1)], 1)])
 def test_one_label_or_none_gives_a_constant(spark, labels, expected):
     table = spark.createDataFrame(labels, LABEL_COLUMNS)
