@@ -53,9 +53,20 @@ _SAMPLE_TASKS = 12  # Enough for the bounded sample, on any cluster.
 class Training:
     """How the network is fitted.
 
-    It sees a sample of at most ``max_texts`` distinct texts and ``max_bytes`` of whole texts per
-    label. Embeddings are learned for the ``n_features`` words and n-grams that say most about the
-    label; all others have a zero input.
+    Attributes:
+        max_texts: The most distinct texts of each label in the training sample.
+        max_bytes: The most bytes, of whole texts, of each label in that sample.
+        n_features: How many words and n-grams get an embedding: those that say most about the
+            label. All others have a zero input.
+        n_inputs: The length of an embedding.
+        n_hidden: The length of the state in each direction.
+        n_steps: The number of gradient steps.
+        texts_per_step: The texts of a step, half of them toxic.
+        windows_per_text: Among how many of a text's windows a step looks for the worst.
+        rate: The step size, which falls to zero over the second half of the steps.
+        shrinkage: How fast the embeddings of doubtful features fade.
+        recurrent_decay: How fast the weights from state to state fade.
+        seed: Fixes the initial weights and the draws.
     """
 
     max_texts: int = 4000
