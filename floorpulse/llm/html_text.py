@@ -202,7 +202,7 @@ def _confined_to_article(blocks: list[Block], labels: list[Label]) -> list[Label
     return [label if block.in_article else Label.BAD for block, label in judged]
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     """An open element, with what it inherits from those around it."""
 
@@ -231,6 +231,8 @@ class _BlockReader(HTMLParser):
 
     def blocks(self) -> list[Block]:
         self._end_block()
+        if not self._seen_content:
+            self._free_titled_wrapper()
         best = max((at.landmark for *_, at in self._found if not at.in_furniture), default=0)
         return [
             Block(text, link_density, at.heading, at.in_furniture, 0 < best == at.landmark, depth)
@@ -290,6 +292,16 @@ class _BlockReader(HTMLParser):
             if wrapper.landmark == element.landmark:
                 break
 
+    def _free_titled_wrapper(self) -> None:
+        """A form or named element that holds the title and most of the text is the page itself."""
+        sizes = Counter()
+        for text, *_, at in self._found:
+            sizes[at.furniture] += len(text)
+        total = sizes.total()
+        for wrapper in {at.furniture for *_, at in self._found if at.heading == "h1"} - {None}:
+            if wrapper.tag not in _FURNITURE - {"form"} and 2 * sizes[wrapper] > total:
+                wrapper.wraps_content = True
+
     def _close(self, tag: str) -> None:
         """Close the innermost element of a kind, and any that were left open inside it."""
         still_open = self._n_open[tag] - 1

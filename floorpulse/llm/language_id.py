@@ -118,8 +118,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     has learned nothing. Other columns pass through unless they are named like the results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    judge = sliced_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
-    return docs.withColumn("score", judge(text_or_empty())).withColumns(
+    guess = sliced_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+    return docs.withColumn("score", guess(text_or_empty())).withColumns(
         {"lang_pred": F.col("score.lang_pred"), "score": F.col("score.score")}
     )
 

@@ -77,6 +77,11 @@ def test_an_unmarked_article_is_the_element_around_its_title():
     assert main_text(lead).split("\n\n") == ["Pump", BRIEF, PROSE]
 
 
+@pytest.mark.parametrize("opening", ["form", 'div class="sidebar-left"'])
+def test_a_wrapper_around_the_whole_page_is_no_furniture(opening):
+    assert main_text(f"<{opening}>{MENU}<h1>Pump</h1><p>{PROSE}</p>") == f"Pump\n\n{PROSE}"
+
+
 def test_teasers_and_comments_are_no_articles():
     other = f"<article><h1>Other</h1><p>{BRIEF} {BRIEF}</p></article>"
     own = f'<article class="post comments-open"><h1>Pump</h1><p>{PROSE}</p></article>'
