@@ -59,10 +59,10 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "quarantine")
     inspected = deliveries.inspect_payloads(_subscribed(spark, data_dir))
-    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    inspected.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(folder)
-    kept = spark.read.schema(f"{inspected.schema.toDDL()}, verdict string").parquet(folder)
-    return deliveries.rejected(kept.where("verdict = 'rejected'")).select(
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    inspected.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    kept = spark.read.schema(f"{inspected.schema.toDDL()}, outcome string").parquet(folder)
+    return deliveries.rejected(kept.where("outcome = 'rejected'")).select(
         "delivery_id", "topic", "received_at", "reason", "payload_bytes", "preview"
     )
 
