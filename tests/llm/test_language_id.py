@@ -1,13 +1,20 @@
 """Language identification: backoff, odd rows and held-out accuracy."""
 
 import math
+from collections import Counter, defaultdict
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from floorpulse.llm import queries
 from floorpulse.llm.corpus import read_corpus
 from floorpulse.llm.language_id import identify, learn_languages
+from floorpulse.llm.words import WHOLE_WORD, ngram_keys
+from floorpulse.session import overridden
 from tests.llm.samples import documents
 
 TRAINING_COLUMNS = "lang string, text string"
@@ -24,6 +31,31 @@ def model(spark):
     return learn_languages(spark.createDataFrame(rows, TRAINING_COLUMNS), min_share=1e-3)
 
 
+def plain_shares(rows, max_order):
+    """The share of every word and n-gram in its language and order, counted without Spark."""
+    counts = defaultdict(Counter)
+    for lang, text in rows:
+        for word in regex.findall(r"[\p{L}\p{M}]+", (text or "").lower()):
+            padded = f" {word} "
+            counts[lang, WHOLE_WORD][padded] += 1
+            for order in range(1, max_order + 1):
+                starts = range(len(padded) - order + 1)
+                counts[lang, order].update(padded[start : start + order] for start in starts)
+    return [
+        {"lang": lang, "order": order, "gram": gram, "share": count / grams.total()}
+        for (lang, order), grams in counts.items()
+        if lang is not None
+        for gram, count in grams.items()
+    ]
+
+
+def shuffled_rows(plan):
+    """How many rows the shuffles of an executed physical plan have written."""
+    own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(index)) for index in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
 def test_a_known_word_is_scored_by_its_own_frequency(model):
     assert model.languages == ["de", "en"]
     assert model.score_words(["the"])[0] == pytest.approx([math.log(1e-3), math.log(2 / 4)])
@@ -36,6 +68,41 @@ def test_an_unknown_word_is_scored_by_its_longest_known_ngrams(model):
     assert by_one[0] == pytest.approx((2 * math.log(8 / 26) + math.log(1 / 26)) / 3)
 
 
+@pytest.mark.parametrize("max_order, min_share", [(0, 0.125), (1, 0.01), (2, 0.125), (5, 0.02)])
+def test_the_model_equals_a_plain_count_on_odd_rows(spark, max_order, min_share):
+    rows = [
+        *[("en", "A a aaaaaaa I the other, the thing")] * 2,
+        ("de", "Größe\u2028die 𐐨𐐩x e\u0301 日本語 die"),
+        ("", "o o u"),
+        ("de", None),
+        ("de", ""),
+        ("no words", "12 €"),
+        (None, "the die"),
+    ]
+    learned = learn_languages(spark.createDataFrame(rows, TRAINING_COLUMNS), max_order, min_share)
+    entries = [entry for entry in plain_shares(rows, max_order) if entry["share"] > min_share]
+    keys = ngram_keys(pa.Table.from_pylist(entries))
+    assert learned.languages == ["", "de", "en"]
+    assert set(learned.keys) == set(keys.tolist())
+
+    expected = np.full_like(learned.log_frequencies, min_share)
+    for row, entry in zip(learned.keys.get_indexer(keys), entries):
+        expected[row, learned.languages.index(entry["lang"])] = entry["share"]
+    assert np.array_equal(learned.log_frequencies, np.log(expected))
+
+
+def test_rare_words_are_not_shuffled_again_once_they_are_counted(spark, monkeypatch):
+    rare = ["".join(letters) for letters in product("ab", repeat=13)]
+    docs = spark.createDataFrame([("en", " ".join(rare))], TRAINING_COLUMNS)
+    collected, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda own: collected.append(own) or to_arrow(own))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, settings):
+        learn_languages(docs, min_share=0.01)
+    [entries] = collected
+    assert 0 < shuffled_rows(entries._jdf.queryExecution().executedPlan()) < len(rare) / 4
+
+
 def test_whole_texts_are_judged_and_those_without_letters_are_undetermined(spark, model):
     cases = {
         None: "und",
