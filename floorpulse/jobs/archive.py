merge_log_into_archive: don't search the whole archive just stored

Symptom: Merging 360,000 log records into 1.2 million readings read 5.62 million rows in 20 stages.
Evidence: Right after the archive was stored, all its 1.18 million rows were read back to find the log's ids, which lay in days holding 169,000 rows. The decoded log was read twice more only to learn its days and the size of its ids.
Fix: Learn these facts in passes that run anyway. merge_log(store_first=...) groups the log's bare ids along with the archive while storing it, then searches only the days that hold one. The log's days and id size are noted while it is decoded.
Effect: at 1 GB of input CPU 761 -> 909 s, shuffle 6.81 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.40 GB, longest task 15 -> 38 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3607 -> 2931 s, shuffle 54.77 -> 42.83 GB, spill 0.00 -> 0.00 GB, read 19.78 -> 14.50 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1010 -> 753 s, shuffle 6.80 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.39 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from floorpulse.functions.epochs import utc_day
@@ -75,40 +75,69 @@ class KeyedArchive:
         self.readings = archive_table(spark, f"{path}/readings")
         self.without_id = VersionedTable(spark, f"{path}/without-id")
 
-    def store(self, readings: DataFrame) -> None:
-        """Start the table from archived readings."""
+    def store(self, readings: DataFrame, wanted: DataFrame | None = None) -> list[str]:
+        """Start the table from archived readings, and name its days that hold an id of ``wanted``.
+
+        Those ids are grouped along with the readings, so finding them takes no scan of the table.
+        """
         nowhere = {column: F.lit(None).cast("long") for column in LOG_POSITION}
         self.without_id.replace(readings.where(~present("record_id")).withColumns(nowhere))
-        self.readings.replace(_winners(_candidates(readings, from_log=False)))
-
-    def merge_log(self, records: DataFrame) -> None:
+        if wanted is None:
+            self.readings.replace(_winners(_candidates(readings, from_log=False)))
+            return []
+
+        archived = readings.withColumn("from_log", F.lit(False))
+        both = archived.unionByName(wanted.select("record_id"), allowMissingColumns=True)
+        grouped = _winners(_candidates(both, both.from_log), is_wanted=F.bool_or(~_is_version()))
+        found = Observation()
+        winners = grouped.where(_is_version()).observe(found, self._days_where(F.col("is_wanted")))
+        self.readings.replace(winners.drop("is_wanted"))
+        # Spark leaves the observation out of a plan that turns out to have no rows.
+        return sorted(found.get["days"]) if self.readings.days() else []
+
+    def merge_log(self, records: DataFrame, store_first: DataFrame | None = None) -> None:
         """Upsert one topic's log records; doing so again changes nothing.
 
         Only the days that hold one of their ids, or that they arrived on, are rewritten, and
-        only the rows with one of their ids are compared.
+        only the rows with one of their ids are compared. To find those, all days are searched,
+        unless the table is started here from the readings ``store_first``.
         """
-        decoded = checkpointed(decode(records, keep=LOG_POSITION))
+        decoded, log_days, id_bytes = self._decoded(records)
+        incoming = _candidates(decoded, from_log=True)
+        searched_days = None if store_first is None else self.store(store_first, wanted=incoming)
+
         set_aside = self.without_id.read()
         unidentified = decoded.where(~present("record_id"))
         unseen = unidentified.join(set_aside, list(LOG_POSITION), "left_anti")
         self.without_id.append(unseen.select(set_aside.columns))
 
-        incoming = _candidates(decoded, from_log=True)
-        contested = checkpointed(with_keys(self.readings.read(), incoming, "record_id"))
+        searched = self.readings.read(searched_days)
+        contested = checkpointed(with_keys(searched, incoming, "record_id", key_bytes=id_bytes))
         versions = incoming.unionByName(contested, allowMissingColumns=True)
-        days = self.readings.days_of(versions)
+        days = log_days | self.readings.days_of(contested)
         if days:
             contested_ids = broadcast_if_small(contested.select("record_id"))
             others = self.readings.read(days).join(contested_ids, "record_id", "left_anti")
             merged = _winners(versions).unionByName(others, allowMissingColumns=True)
             self.readings.replace_days(merged, days)
 
+    def _decoded(self, records: DataFrame) -> tuple[DataFrame, set[str], int]:
+        """The decoded records, and from the same pass the days and the bytes of their ids."""
+        has_id, seen = present("record_id"), Observation()
+        id_bytes = F.when(has_id, F.octet_length(F.to_json(F.struct("record_id"))))
+        summary = self._days_where(has_id), F.sum(id_bytes).alias("id_bytes")
+        decoded = checkpointed(decode(records, keep=LOG_POSITION).observe(seen, *summary))
+        return decoded, set(seen.get["days"]), seen.get["id_bytes"] or 0
+
+    def _days_where(self, condition: Column) -> Column:
+        return F.collect_set(F.when(condition, self.readings.day)).alias("days")
+
 
 def _arrival_day() -> Column:
     return utc_day("processing_timestamp").alias("arrival_day")
 
 
-def _candidates(readings: DataFrame, from_log: bool) -> DataFrame:
+def _candidates(readings: DataFrame, from_log: bool | Column) -> DataFrame:
     return readings.where(present("record_id")).select(
         *READING_FIELDS,
         F.lit(from_log).alias("from_log"),
@@ -116,18 +145,26 @@ def _candidates(readings: DataFrame, from_log: bool) -> DataFrame:
     )
 
 
-def _winners(versions: DataFrame) -> DataFrame:
+def _is_version() -> Column:
+    """False for a bare id, which is grouped with its versions but neither wins nor counts."""
+    return present("from_log")
+
+
+def _winners(versions: DataFrame, **aggregates: Column) -> DataFrame:
     from_log, is_stored = F.col("from_log"), present("archive_versions")
     rank = F.struct("processing_timestamp", ~from_log, "temperature", "machine_id", is_stored)
     sides = {"archive_versions": ~from_log, "log_versions": from_log}
+    fields = [name for name in READING_FIELDS if name != "record_id"]
     return (
         versions.groupBy("record_id")
         .agg(
-            F.max_by(F.struct(*READING_FIELDS, from_log), rank).alias("winner"),
+            F.max_by(F.struct(*fields, from_log), F.when(_is_version(), rank)).alias("winner"),
             *[
                 F.greatest(F.max(name), F.count_if(side & ~is_stored)).alias(name)
                 for name, side in sides.items()
             ],
+            *[aggregate.alias(name) for name, aggregate in aggregates.items()],
         )
-        .select("winner.*", *sides)
+        .select("*", "winner.*")
+        .select(*READING_FIELDS, from_log, *sides, *aggregates)
     )

@@ -70,15 +70,20 @@ def with_group_values(
 
 
 def with_keys(
-    rows: DataFrame, wanted: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    wanted: DataFrame,
+    key: str,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    key_bytes: int | None = None,
 ) -> DataFrame:
     """Of rows that are unique by ``key``, those whose key occurs in ``wanted``.
 
     If the wanted keys fit ``broadcast_bytes``, the rows are filtered without being shuffled.
-    ``wanted`` is read twice, so it should be stored or checkpointed.
+    Unless ``key_bytes`` gives their size as JSON, ``wanted`` is read twice, so it should be stored
+    or checkpointed.
     """
     keys = wanted.select(key)
-    is_small = _size_in_bytes(keys) <= broadcast_bytes
+    is_small = (_size_in_bytes(keys) if key_bytes is None else key_bytes) <= broadcast_bytes
     return rows.join(F.broadcast(keys) if is_small else keys.distinct(), key, "left_semi")
 
 

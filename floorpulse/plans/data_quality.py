@@ -17,8 +17,7 @@ def merge_log_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     Replays add nothing, and a correction with a later arrival time replaces the stored reading.
     """
     table = KeyedArchive(spark, run_folder(spark, "keyed-archive"))
-    table.store(archive(spark, data_dir))
-    table.merge_log(topic_records(spark, data_dir))
+    table.merge_log(topic_records(spark, data_dir), store_first=archive(spark, data_dir))
     action = F.when(F.col("archive_versions") == 0, "inserted").when(F.col("from_log"), "updated")
     return table.readings.read().select(
         "record_id",

@@ -45,6 +45,11 @@ class VersionedTable:
         date = day.cast("string") if self._dated else F.lit(None)
         self._day = F.coalesce(date, F.lit(UNDATED))
 
+    @property
+    def day(self) -> Column:
+        """The day to which a row belongs, named as in ``days``."""
+        return self._day
+
     def exists(self) -> bool:
         """Whether anything was written yet, if only an empty table."""
         return self._current().schema is not None

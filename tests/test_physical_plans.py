@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from floorpulse.functions.epochs import DAY
 from floorpulse.jobs.archive import KeyedArchive
 from floorpulse.operators.positions import from_positions, positions_frame
 from floorpulse.operators.quality import drop_redeliveries
@@ -85,6 +86,21 @@ def test_a_merge_groups_only_the_contested_readings(spark, tmp_path, plan_of, mo
     assert "FileScan" in others and not re.search("Aggregate|hashpartitioning", others)
 
 
+def test_a_merge_into_a_new_archive_searches_only_the_days_with_logged_ids(
+    spark, tmp_path, monkeypatch
+):
+    archived = [{"record_id": str(day), "processing_timestamp": day * DAY} for day in range(3)]
+    logged = [log_record(0, {"record_id": "1", "processing_timestamp": 9 * DAY})]
+    write_tables(tmp_path, sensor_readings=archived, log_records=logged)
+    frames, files = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(
+        frames, "checkpoint", lambda frame: files.extend(frame.inputFiles()) or checkpoint(frame)
+    )
+    assert named_queries()["merge_log_into_archive"](spark, str(tmp_path)).count() == 3
+    assert set(re.findall("table_day=([^/]+)", " ".join(files))) == {"1970-01-02"}
+
+
 def test_the_lag_history_scans_the_log_once(spark, plan_of, monkeypatch):
     frames = type(spark.range(0))
     checkpoint = frames.checkpoint

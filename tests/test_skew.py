@@ -59,6 +59,14 @@ def test_a_few_wanted_keys_filter_a_table_before_its_shuffle(spark, rows, capsys
         assert "Broadcast" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("key_bytes, is_broadcast", [(0, True), (skew.BROADCAST_BYTES + 1, False)])
+def test_keys_of_known_size_are_not_read_to_measure_them(spark, capsys, key_bytes, is_broadcast):
+    unreadable = spark.range(1).select(F.raise_error("read").cast("long").alias("id"))
+    with overridden(spark, FIXED_SHUFFLES):
+        skew.with_keys(spark.range(9), unreadable, "id", key_bytes=key_bytes).explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10, skew.BROADCAST_BYTES])
 def test_without_keys_equals_an_anti_join(spark, rows, broadcast_bytes):
     known = spark.createDataFrame([(0,), (0,), (7,), (None,)], "key long")

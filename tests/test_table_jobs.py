@@ -100,6 +100,36 @@ def test_a_merge_corrects_by_id_and_survives_failure_and_replay(spark, tmp_path,
     assert set(READING_FIELDS) < set(table.readings.read().columns)
 
 
+@pytest.mark.parametrize("n_archived, n_logged", [(8, 8), (0, 8), (2, 8), (8, 0)])
+def test_storing_and_merging_in_one_call_equals_two_calls(spark, tmp_path, n_archived, n_logged):
+    def versions(ids, arrivals):
+        return [{"record_id": own, "processing_timestamp": at} for own, at in zip(ids, arrivals)]
+
+    archived = versions([None, None, "", *"aabcc"], [0, 0, -1, 0, DAY, None, 2 * DAY, 2 * DAY])
+    logged = versions([None, None, "", *"aabdd"], [0, 0, None, 3 * DAY, 3 * DAY, 4 * DAY, 0, 0])
+    readings = readings_frame(spark, archived[:n_archived])
+    records = records_frame(spark, logged[:n_logged])
+    at_once, in_turn = (KeyedArchive(spark, f"{tmp_path}/{name}") for name in ("one", "two"))
+    at_once.merge_log(records, store_first=readings)
+    in_turn.store(readings)
+    in_turn.merge_log(records)
+
+    assert at_once.readings.read().schema == in_turn.readings.read().schema
+    assert rows_of(at_once.readings.read()) == rows_of(in_turn.readings.read())
+    assert rows_of(at_once.without_id.read()) == rows_of(in_turn.without_id.read())
+
+
+def test_a_failed_first_merge_leaves_the_stored_archive(spark, tmp_path, monkeypatch):
+    table = KeyedArchive(spark, str(tmp_path))
+    records = records_frame(spark, [{"record_id": name} for name in "ab"])
+    monkeypatch.setattr(table.readings, "replace_days", storage_outage)
+    with pytest.raises(OSError):
+        table.merge_log(records, store_first=readings_frame(spark, [{"record_id": "a"}] * 2))
+    stored = table.readings.read()
+    assert stored.columns == [*READING_FIELDS, "from_log", "archive_versions", "log_versions"]
+    assert rows_of(stored, "record_id", *stored.columns[-3:]) == [("a", False, 2, 0)]
+
+
 def test_expiry_and_compaction_keep_every_other_row_in_fewer_files(spark, tmp_path):
     table = archive_table(spark, str(tmp_path))
     arrivals = [MIDNIGHT - 1, MIDNIGHT, MIDNIGHT, None]
