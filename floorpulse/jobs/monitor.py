@@ -13,6 +13,9 @@ from floorpulse.sources.storage import checkpointed
 
 logger = logging.getLogger(__name__)
 
+# Ranges of up to so many offsets in all hold few enough records for one small task.
+_KEPT_OFFSETS = 20_000
+
 
 @dataclass(frozen=True)
 class LogReport:
@@ -68,11 +71,18 @@ def monitor_log(
 
 
 def _tails(spark: SparkSession, log: MessageLog, extents: list[Row], size: int) -> DataFrame:
-    """At least the last ``size`` records of each partition; across gaps the read is widened."""
+    """At least the last ``size`` records of each partition; across gaps the read is widened.
+
+    Short ranges are fetched once and kept in a single partition, where they are counted, ranked
+    and sampled without a shuffle. Long ones could hold much of the log, so they are not copied.
+    """
     whole = {extent[:2]: range(extent.first_offset, extent.end_offset) for extent in extents}
     ranges = {key: offsets[-2 * size :] for key, offsets in whole.items()}
     while True:
         tails = log.read_ranges(spark, ranges)
+        if sum(own.stop - own.start for own in ranges.values()) <= _KEPT_OFFSETS:
+            # A checkpoint forgets its partitioning; the coalesce tells Spark again.
+            tails = checkpointed(tails.repartition(1)).coalesce(1)
         counts = {row[:2]: row[2] for row in tails.groupBy(*LOG_PARTITION).count().collect()}
         short = [key for key in ranges if counts.get(key, 0) < size and ranges[key] != whole[key]]
         if not short:

@@ -70,6 +70,12 @@ def test_the_monitor_fetches_the_whole_log_only_once(spark, kafka, tmp_path):
     assert whole == 1000 and set(tails) == {60}
 
 
+def test_the_monitor_fetches_the_newest_records_only_once(spark, kafka, tmp_path):
+    (tmp_path / "values").write_text("\n".join(map(str, range(100))))
+    assert len(monitor_log(spark, kafka).sample) == 30
+    assert sorted(noted(tmp_path, "fetched")) == [60, 100]
+
+
 def test_messages_go_to_kafka_without_a_key(spark, kafka, tmp_path):
     land(tmp_path / "landing", [delivery(1, reading(0, "bridged"))], DELIVERY_SCHEMA)
     source = stream_parquet(spark, f"{tmp_path}/landing", DELIVERY_SCHEMA)

@@ -2,8 +2,9 @@
 
 import logging
 
+from floorpulse.jobs import monitor
 from floorpulse.jobs.monitor import monitor_log
-from floorpulse.operators.log_inspection import first_decodable
+from floorpulse.operators.log_inspection import first_decodable, tail_sample
 from floorpulse.schema import LOG_SCHEMA
 from floorpulse.sources.logs import FileLog
 from tests.builders import land, land_records, log_record, records_frame
@@ -33,6 +34,24 @@ def test_the_sample_reaches_back_across_gaps(spark, tmp_path):
     assert [record[:2] for record in sample] == [(0, 10**6), (1, 5), (0, 10**5), (0, 10**4)]
 
 
+def test_the_sample_equals_that_of_the_whole_log_despite_odd_records(spark, tmp_path):
+    values = [*UNREADABLE, "", "{}"] * 20
+    records = [log_record(3 * place, value, place % 2) for place, value in enumerate(values)]
+    land(tmp_path, records + records[:70], LOG_SCHEMA)
+    log = FileLog(str(tmp_path))
+    expected = tail_sample(log.read(spark)).orderBy("tail_rank", "log_partition").take(30)
+    assert monitor_log(spark, log).sample == expected
+
+
+def test_a_wide_gap_does_not_make_the_monitor_copy_the_log(spark, tmp_path, monkeypatch):
+    land(tmp_path, [log_record(offset, "{}") for offset in (*range(500), 10**5)], LOG_SCHEMA)
+    copied = []
+    monkeypatch.setattr(monitor, "checkpointed", lambda rows: copied.append(rows.count()) or rows)
+    sample = monitor_log(spark, FileLog(str(tmp_path))).sample
+    assert [record.log_offset for record in sample] == [10**5, *range(499, 470, -1)]
+    assert max(copied) == 1
+
+
 def test_a_missing_target_is_reported_and_not_sampled(spark, tmp_path, caplog):
     land_records(tmp_path, ["{}"], topic="Machine-Data")
     report = monitor_log(spark, FileLog(str(tmp_path)))
